@@ -37,7 +37,7 @@ def bronze_ingest(spark: SparkSession, raw_dir: str, lake: str | None = None, as
     """Land the five raw tables in bronze, one folder per date, and report rows per table and day.
 
     Raw tables are read with their declared schemas; rows read equal rows written
-    (the count is observed on each write and kept in its commit record).
+    (each count is read from the stored copy and kept in its commit record).
     """
     run = Run(spark, raw_dir, lake, as_of)
     land_feed(run)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlake.sources import schemas
@@ -75,24 +75,23 @@ class Lake:
         mode: str = "overwrite",
         fmt: str = "parquet",
         path: str | None = None,
-    ) -> int:
-        """Write ``df`` as a table and return the number of rows written.
+    ) -> int | None:
+        """Write ``df`` as a table; return the rows the replaced table now holds (None for appends).
 
-        The row count is observed on the write itself, so it costs no second pass.
-        Partitioned writes are rebalanced on the partition columns first: each output
-        folder gets few files, and adaptive execution splits an oversized day instead
-        of leaving it to one task.
+        The count is read back from the stored files (Parquet answers it from file
+        footers), not by running the plan twice.  Partitioned writes are rebalanced
+        on the partition columns first: each output folder gets few files, and
+        adaptive execution splits an oversized day instead of leaving it to one task.
         """
         target = path or self.path(layer, table)
-        observation = Observation(f"rows_{layer}_{table}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        if partition_by:
-            observed = observed.hint("rebalance", *partition_by)
-        writer = observed.write.mode(mode).format(fmt)
+        out = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = out.write.mode(mode).format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
-        return int(observation.get.get("rows", 0))
+        if mode != "overwrite":
+            return None
+        return self.spark.read.format(fmt).schema(df.schema).load(target).count()
 
     def write_day(self, df: DataFrame, layer: str, table: str, day_column: str, day: dt.date) -> int:
         """Replace one day's partition of a date-partitioned table, leaving other days as they are.
