@@ -23,6 +23,21 @@ from memberlake.sources import schemas
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Partitioned outputs estimated below this size are spread over the session's
+# default parallelism by a plain hash repartition (adaptive execution would
+# coalesce a rebalance of so little data into one task writing every folder);
+# larger ones use a rebalance, which adaptive execution splits where one day
+# holds too much data.
+SMALL_WRITE_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's optimizer estimate of ``df``'s size (the statistic behind broadcast choices), if known."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
 
 def utc_now_text() -> str:
     """Commit time as ISO-8601 UTC text with microseconds, e.g. 2025-06-02T04:10:12.000000Z."""
@@ -35,6 +50,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Frames read in this run, by path: one file listing per table, dropped on rewrite.
+        self._reads: dict[tuple, DataFrame] = {}
 
     # ---- layout -------------------------------------------------------------------
     def path(self, layer: str, table: str) -> str:
@@ -52,10 +69,21 @@ class Lake:
 
     # ---- reads --------------------------------------------------------------------
     def read(self, layer: str, table: str, fmt: str = "parquet", schema=None) -> DataFrame:
-        reader = self.spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(self.path(layer, table))
+        return self.read_path(self.path(layer, table), fmt, schema)
+
+    def read_path(self, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+        """A stored table; repeated reads in one run share one file listing."""
+        key = (path, fmt, schema.json() if schema is not None else None)
+        if key not in self._reads:
+            reader = self.spark.read.format(fmt)
+            if schema is not None:
+                reader = reader.schema(schema)
+            self._reads[key] = reader.load(path)
+        return self._reads[key]
+
+    def _forget(self, path: str) -> None:
+        for key in [k for k in self._reads if k[0] == path or k[0].startswith(path + "/") or path.startswith(k[0] + "/")]:
+            del self._reads[key]
 
     def exists(self, path: str) -> bool:
         """True when ``path`` exists on the lake's file system."""
@@ -84,14 +112,21 @@ class Lake:
         adaptive execution splits an oversized day instead of leaving it to one task.
         """
         target = path or self.path(layer, table)
-        out = df.hint("rebalance", *partition_by) if partition_by else df
+        out = df
+        if partition_by:
+            size = estimated_bytes(df)
+            if size is not None and size < SMALL_WRITE_BYTES:
+                out = df.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
+            else:
+                out = df.hint("rebalance", *partition_by)
         writer = out.write.mode(mode).format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
+        self._forget(target)
         if mode != "overwrite":
             return None
-        return self.spark.read.format(fmt).schema(df.schema).load(target).count()
+        return self.read_path(target, fmt, df.schema).count()
 
     def write_day(self, df: DataFrame, layer: str, table: str, day_column: str, day: dt.date) -> int:
         """Replace one day's partition of a date-partitioned table, leaving other days as they are.
