@@ -15,13 +15,8 @@ from memberlake.sources import bronze, schemas
 
 
 def _report_days(run: Run, tables) -> DataFrame:
-    """Rows per table and date, counted from the stored bronze copies."""
-    frames = [
-        bronze.read_bronze(run.lake, t).groupBy(F.col(bronze.DAY_COLUMN).alias("partition_date")).agg(
-            F.count(F.lit(1)).alias("row_count")
-        ).select(F.lit(t).alias("table_name"), "partition_date", "row_count")
-        for t in tables
-    ]
+    """Rows per table and date of the landed input (bronze holds exactly these rows)."""
+    frames = [bronze.rows_per_day(t, run.raw[t]) for t in tables]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

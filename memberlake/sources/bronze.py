@@ -45,8 +45,22 @@ def bronze_schema(table: str):
 
 
 def land(lake: Lake, table: str, raw: DataFrame) -> int:
-    """Replace the bronze copy of ``table`` with ``raw``, one folder per date, then commit it."""
-    return lake.write_and_commit(to_bronze(table, raw), "bronze", table, partition_by=(DAY_COLUMN,))
+    """Replace the bronze copy of ``table`` with ``raw``, one folder per date, then commit it.
+
+    Bronze keeps every row, so the committed count is the input's, which a Parquet
+    source answers from file footers without listing the many date folders again.
+    """
+    lake.write(to_bronze(table, raw), "bronze", table, partition_by=(DAY_COLUMN,), count=False)
+    rows = raw.count()
+    lake.commit("bronze", table, rows)
+    return rows
+
+
+def rows_per_day(table: str, raw: DataFrame) -> DataFrame:
+    """(table_name, partition_date, row_count) of a raw table as bronze lays it out."""
+    return to_bronze(table, raw).groupBy(F.col(DAY_COLUMN).alias("partition_date")).agg(
+        F.count(F.lit(1)).alias("row_count")
+    ).select(F.lit(table).alias("table_name"), "partition_date", "row_count")
 
 
 def read_bronze(lake: Lake, table: str) -> DataFrame:

@@ -34,7 +34,7 @@ SMALL_WRITE_BYTES = 256 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int | None:
     """Spark's optimizer estimate of ``df``'s size (the statistic behind broadcast choices), if known."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 
@@ -103,8 +103,12 @@ class Lake:
         mode: str = "overwrite",
         fmt: str = "parquet",
         path: str | None = None,
+        count: bool = True,
     ) -> int | None:
-        """Write ``df`` as a table; return the rows the replaced table now holds (None for appends).
+        """Write ``df`` as a table; return the rows the replaced table now holds.
+
+        Returns None for appends and when ``count`` is false (callers that know the
+        count more cheaply, e.g. from their input, skip listing the output again).
 
         The count is read back from the stored files (Parquet answers it from file
         footers), not by running the plan twice.  Partitioned writes are rebalanced
@@ -124,7 +128,7 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
         self._forget(target)
-        if mode != "overwrite":
+        if mode != "overwrite" or not count:
             return None
         return self.read_path(target, fmt, df.schema).count()
 
