@@ -10,17 +10,17 @@ from memberlake.plans import approx
 
 def approx_daily_active_members(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Distinct active members per day, estimated within a few percent."""
-    return approx.approx_daily_active_members(Run(spark, raw_dir, lake, as_of).checkins)
+    return approx.approx_daily_active_members(Run(spark, raw_dir, lake, as_of).checkin_days)
 
 
 def approx_monthly_active_members(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Distinct active members per month number, estimated within a few percent."""
-    return approx.approx_monthly_active_members(Run(spark, raw_dir, lake, as_of).checkins)
+    return approx.approx_monthly_active_members(Run(spark, raw_dir, lake, as_of).checkin_days)
 
 
 def approx_buyers_per_product(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Distinct buyers per product, estimated within a few percent."""
-    return approx.approx_buyers_per_product(Run(spark, raw_dir, lake, as_of).retail)
+    return approx.approx_buyers_per_product(Run(spark, raw_dir, lake, as_of).retail_days)
 
 
 def duration_percentiles(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
@@ -30,4 +30,4 @@ def duration_percentiles(spark: SparkSession, raw_dir: str, lake: str | None = N
 
 def frequent_visitors_approx(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Members with an outsized share of valid check-ins, found in one bounded-memory pass."""
-    return approx.frequent_visitors(Run(spark, raw_dir, lake, as_of).checkins)
+    return approx.frequent_visitors(Run(spark, raw_dir, lake, as_of).checkin_days)

@@ -63,6 +63,19 @@ class Run:
     def retail_purchases(self) -> DataFrame:
         return silver.silver_retail_purchases(self.raw.retail)
 
+    # ---- daily roll-ups of valid activity, built before the member join --------------
+    @cached_property
+    def checkin_days(self) -> DataFrame:
+        return silver.checkin_days(self.raw.checkins, self.members)
+
+    @cached_property
+    def usage_days(self) -> DataFrame:
+        return silver.usage_days(self.raw.facility_usage, self.members)
+
+    @cached_property
+    def retail_days(self) -> DataFrame:
+        return silver.retail_days(self.raw.retail, self.members)
+
     # ---- publishing -----------------------------------------------------------------
     def publish(self, df: DataFrame, layer: str, table: str, partition_by=()) -> DataFrame:
         """Replace a lake table with ``df``, record its commit, and return the stored rows.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from memberlake.jobs.common import Run
 from memberlake.jobs.silver import refresh_silver
 from memberlake.plans import gold as plans
+from memberlake.plans import silver
 from memberlake.plans.silver import MEMBER_COLUMNS
 
 
@@ -21,76 +22,76 @@ def _publish(run: Run, table: str, df: DataFrame) -> DataFrame:
 def checkin_behavior(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Per member with a valid check-in: visit span, counts, weekday/weekend split, tenure, rate."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "checkin_behavior", plans.checkin_behavior(run.checkins, run.as_of))
+    return _publish(run, "checkin_behavior", plans.checkin_behavior(run.checkin_days, run.as_of))
 
 
 def member_retention(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Every member with recency, visit rate and activity and cancellation flags."""
     run = Run(spark, raw_dir, lake, as_of)
-    table = plans.member_retention(run.members, run.checkins, run.cancellations, run.as_of)
+    table = plans.member_retention(run.members, run.checkin_days, run.cancellations, run.as_of)
     return _publish(run, "member_retention", table)
 
 
 def features_churn(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Per-member churn features: demographics, age band, label flags, check-in activity."""
     run = Run(spark, raw_dir, lake, as_of)
-    behavior = plans.checkin_behavior(run.checkins, run.as_of)
-    retention = plans.member_retention(run.members, run.checkins, run.cancellations, run.as_of)
+    behavior = plans.checkin_behavior(run.checkin_days, run.as_of)
+    retention = plans.member_retention(run.members, run.checkin_days, run.cancellations, run.as_of)
     return _publish(run, "features_churn", plans.features_churn(run.members, behavior, retention))
 
 
 def monthly_active_members(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Distinct checked-in members per month number."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "monthly_active_members", plans.monthly_active_members(run.checkins))
+    return _publish(run, "monthly_active_members", plans.monthly_active_members(run.checkin_days))
 
 
 def most_popular_amenities(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Check-ins per month number and class."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "most_popular_amenities", plans.most_popular_amenities(run.checkins))
+    return _publish(run, "most_popular_amenities", plans.most_popular_amenities(run.checkin_days))
 
 
 def facility_usage_by_demo(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Facility visits per facility, gender and age band."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "facility_usage_by_demo", plans.facility_usage_by_demo(run.facility_usage, run.members))
+    return _publish(run, "facility_usage_by_demo", plans.facility_usage_by_demo(run.usage_days, run.members))
 
 
 def facility_usage_by_time(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Facility visits per facility, weekday name and hour."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "facility_usage_by_time", plans.facility_usage_by_time(run.facility_usage))
+    return _publish(run, "facility_usage_by_time", plans.facility_usage_by_time(run.usage_days))
 
 
 def retail_revenue_by_demo(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per product, gender and age band."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_by_demo", plans.retail_revenue_by_demo(run.retail, run.members))
+    return _publish(run, "retail_revenue_by_demo", plans.retail_revenue_by_demo(run.retail_days, run.members))
 
 
 def retail_revenue_daily(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per day."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_daily", plans.retail_revenue_daily(run.retail))
+    return _publish(run, "retail_revenue_daily", plans.retail_revenue_daily(run.retail_days))
 
 
 def retail_revenue_by_product(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per product."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_by_product", plans.retail_revenue_by_product(run.retail))
+    return _publish(run, "retail_revenue_by_product", plans.retail_revenue_by_product(run.retail_days))
 
 
 def retail_revenue_by_member(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per member."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_by_member", plans.retail_revenue_by_member(run.retail))
+    return _publish(run, "retail_revenue_by_member", plans.retail_revenue_by_member(run.retail_days))
 
 
 def retail_revenue_by_day_product(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per day and product."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_by_day_product", plans.retail_revenue_by_day_product(run.retail))
+    return _publish(run, "retail_revenue_by_day_product", plans.retail_revenue_by_day_product(run.retail_days))
 
 
 GOLD_TABLES = (
@@ -123,32 +124,32 @@ def refresh_gold(run: Run) -> list[tuple[str, str, int]]:
         return lake.read("silver", name)
 
     members = silver_table("members").select(*MEMBER_COLUMNS)
-    checkins = silver_table("checkins")
-    usage = silver_table("facility_usage")
-    retail = silver_table("retail")
     cancellations = silver_table("cancellations")
+    checkin_days = silver.checkin_days_of(silver_table("checkins"))
+    usage_days = silver.usage_days_of(silver_table("facility_usage"))
+    retail_days = silver.retail_days_of(silver_table("retail"))
 
     counts: list[tuple[str, str, int]] = []
 
     def write(table: str, df: DataFrame) -> None:
         counts.append(("gold", table, lake.write_and_commit(df, "gold", table)))
 
-    write("checkin_behavior", plans.checkin_behavior(checkins, run.as_of))
-    write("member_retention", plans.member_retention(members, checkins, cancellations, run.as_of))
+    write("checkin_behavior", plans.checkin_behavior(checkin_days, run.as_of))
+    write("member_retention", plans.member_retention(members, checkin_days, cancellations, run.as_of))
     write(
         "features_churn",
         plans.features_churn(members, lake.read("gold", "checkin_behavior"), lake.read("gold", "member_retention")),
     )
-    write("monthly_active_members", plans.monthly_active_members(checkins))
-    write("most_popular_amenities", plans.most_popular_amenities(checkins))
-    write("facility_usage_by_demo", plans.facility_usage_by_demo(usage, members))
-    write("facility_usage_by_time", plans.facility_usage_by_time(usage))
-    write("retail_revenue_by_demo", plans.retail_revenue_by_demo(retail, members))
-    write("retail_revenue_by_day_product", plans.retail_revenue_by_day_product(retail))
+    write("monthly_active_members", plans.monthly_active_members(checkin_days))
+    write("most_popular_amenities", plans.most_popular_amenities(checkin_days))
+    write("facility_usage_by_demo", plans.facility_usage_by_demo(usage_days, members))
+    write("facility_usage_by_time", plans.facility_usage_by_time(usage_days))
+    write("retail_revenue_by_demo", plans.retail_revenue_by_demo(retail_days, members))
+    write("retail_revenue_by_day_product", plans.retail_revenue_by_day_product(retail_days))
     by_day_product = lake.read("gold", "retail_revenue_by_day_product")
     write("retail_revenue_daily", plans.daily_from_day_product(by_day_product))
     write("retail_revenue_by_product", plans.product_from_day_product(by_day_product))
-    write("retail_revenue_by_member", plans.retail_revenue_by_member(retail))
+    write("retail_revenue_by_member", plans.retail_revenue_by_member(retail_days))
     order = {name: i for i, name in enumerate(GOLD_TABLES)}
     return sorted(counts, key=lambda row: order[row[1]])
 

@@ -18,12 +18,13 @@ from memberlake.sources.schemas import FACT_IDS, FEED_TABLES
 # ---- engagement -------------------------------------------------------------------------
 def daily_active_members(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Distinct members with a valid check-in per day."""
-    return insights.daily_active_members(Run(spark, raw_dir, lake, as_of).checkins)
+    return insights.daily_active_members(Run(spark, raw_dir, lake, as_of).checkin_days)
 
 
 def dedupe_checkins(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid check-ins with one row per member, class and day."""
-    return insights.dedupe_checkins(Run(spark, raw_dir, lake, as_of).checkins)
+    run = Run(spark, raw_dir, lake, as_of)
+    return insights.dedupe_checkins(run.raw.checkins, run.members)
 
 
 LATEST_CHECKINS_SQL = """
@@ -46,77 +47,77 @@ def latest_checkins(spark: SparkSession, raw_dir: str, lake: str | None = None,
 def attendance_streaks(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Longest and current runs of consecutive check-in days per member."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.attendance_streaks(run.checkins, run.as_of)
+    return insights.attendance_streaks(run.checkin_days, run.as_of)
 
 
 def rolling_attendance(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Weekly check-ins per member with a four-week moving average."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.rolling_attendance(run.checkins, run.as_of)
+    return insights.rolling_attendance(run.checkin_days, run.as_of)
 
 
 def onboarding_lag(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """How soon members of each plan make their first valid check-in."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.onboarding_lag(run.members, run.checkins)
+    return insights.onboarding_lag(run.members, run.checkin_days)
 
 
 def class_duration_stats(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Attendance and duration statistics per class."""
-    return insights.class_duration_stats(Run(spark, raw_dir, lake, as_of).checkins)
+    return insights.class_duration_stats(Run(spark, raw_dir, lake, as_of).checkin_days)
 
 
 def facility_utilization_daily(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Visits, visitors, minutes and busiest hour per facility and day."""
-    return insights.facility_utilization_daily(Run(spark, raw_dir, lake, as_of).facility_usage)
+    return insights.facility_utilization_daily(Run(spark, raw_dir, lake, as_of).usage_days)
 
 
 def member_activity_daily(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Per member and day: check-ins, facility visits, purchases and spend."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.member_activity_daily(run.checkins, run.facility_usage, run.retail)
+    return insights.member_activity_daily(run.checkin_days, run.usage_days, run.retail_days)
 
 
 # ---- revenue ------------------------------------------------------------------------------
 def retail_revenue_by_plan(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue, buyers and revenue per member for each plan."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.retail_revenue_by_plan(run.members, run.retail)
+    return insights.retail_revenue_by_plan(run.members, run.retail_days)
 
 
 def top_spenders(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """The 100 members with the highest valid retail spend."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.top_spenders(gold.retail_revenue_by_member(run.retail))
+    return insights.top_spenders(gold.retail_revenue_by_member(run.retail_days))
 
 
 def top_classes_by_month(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """The three most attended classes of each calendar month, ties included."""
-    return insights.top_classes_by_month(Run(spark, raw_dir, lake, as_of).checkins)
+    return insights.top_classes_by_month(Run(spark, raw_dir, lake, as_of).checkin_days)
 
 
 def co_purchase_pairs(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Product pairs bought by one member on one day."""
-    return insights.co_purchase_pairs(Run(spark, raw_dir, lake, as_of).retail)
+    return insights.co_purchase_pairs(Run(spark, raw_dir, lake, as_of).retail_days)
 
 
 def weekly_revenue_change(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Weekly revenue per product and its change against the week before."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.weekly_revenue_change(run.retail, run.as_of)
+    return insights.weekly_revenue_change(run.retail_days, run.as_of)
 
 
 def weekly_sales_forecast(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Linear-trend forecast of each product's weekly revenue for the next four weeks."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.weekly_sales_forecast(run.retail, run.as_of)
+    return insights.weekly_sales_forecast(run.retail_days, run.as_of)
 
 
 # ---- members and churn ----------------------------------------------------------------------
 def member_ltv(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Retail spend to date and per 30 days of tenure for every member."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.member_ltv(run.members, run.retail, run.cancellations, run.as_of)
+    return insights.member_ltv(run.members, run.retail_days, run.cancellations, run.as_of)
 
 
 def churn_cohorts(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
@@ -139,13 +140,15 @@ def cancellation_reasons(spark: SparkSession, raw_dir: str, lake: str | None = N
 def member_360(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """One profile row per member: retention, facility use, spend and cancellation."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.member_360(run.members, run.checkins, run.facility_usage, run.retail, run.cancellations, run.as_of)
+    return insights.member_360(
+        run.members, run.checkin_days, run.usage_days, run.retail_days, run.cancellations, run.as_of
+    )
 
 
 def inactive_members(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Members neither cancelled nor seen in the last 30 days."""
     run = Run(spark, raw_dir, lake, as_of)
-    retention = gold.member_retention(run.members, run.checkins, run.cancellations, run.as_of)
+    retention = gold.member_retention(run.members, run.checkin_days, run.cancellations, run.as_of)
     return insights.inactive_members(retention)
 
 

@@ -45,3 +45,26 @@ def enrich(
     right = dim.select(F.col(key).alias("__key"), *columns)
     joined = facts.join(right, facts[key] == right["__key"], how)
     return joined.drop("__key")
+
+
+def valid_rollup(
+    facts: DataFrame,
+    members: DataFrame,
+    event_date: Column,
+    day: str,
+    keys: Sequence[Column | str],
+    aggregates: Sequence[Column],
+    key: str = "member_id",
+    start: str = "join_date",
+) -> DataFrame:
+    """Aggregate facts per (member, day, keys), then keep the groups valid for the member.
+
+    Validity (known member, day on or after joining) depends only on the member and
+    the day, so rolling up first gives the same totals as validating every row.  The
+    roll-up combines on the map side and is shuffled on (member, day, keys), which
+    spreads a member who owns a large share of all rows over many tasks; the join
+    and any per-member step after it then see at most one row per day and key for
+    that member, however many events it has.
+    """
+    rolled = facts.where(F.col(key) > 0).groupBy(F.col(key), event_date.alias(day), *keys).agg(*aggregates)
+    return valid_activity(rolled, members, F.col(day), key=key, start=start)

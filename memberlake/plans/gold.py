@@ -1,8 +1,10 @@
 """Gold layer: the twelve reporting tables built from silver.
 
-Aggregates are algebraic (count, sum, min, max, one distinct count), so Spark
-combines them on the map side before any shuffle: a member who owns a large share
-of all activity adds a few partial rows per task, not a hot partition.  Per-member
+Reports read daily roll-ups of valid activity (per member, day and category; see
+:mod:`memberlake.plans.silver`), never single events.  Roll-ups are built before
+the member join, so a member who owns a large share of all activity reaches every
+member-keyed shuffle, join and per-member aggregate as one row per day and
+category.  Aggregates are algebraic and combine on the map side; per-member
 statistics are aggregated before they are joined to members.
 """
 
@@ -20,20 +22,22 @@ from memberlake.plans.silver import MEMBER_COLUMNS
 ACTIVE_WINDOW_DAYS = 30  # a member is active with a check-in at most this many days ago
 
 
-def checkin_behavior(checkins: DataFrame, as_of: dt.date) -> DataFrame:
+def checkin_behavior(days: DataFrame, as_of: dt.date) -> DataFrame:
     """Per member with a valid check-in: visit span, counts, weekday/weekend split, rate.
 
-    ``days_active`` runs from the first check-in to ``as_of`` (no +1, negative for
-    future-dated rows); the weekly rate is NULL when it is 0.
+    ``days`` is the check-in roll-up per member, day and class
+    (:func:`memberlake.plans.silver.checkin_days`).  ``days_active`` runs from the
+    first check-in to ``as_of`` (no +1, negative for future-dated rows); the weekly
+    rate is NULL when it is 0.
     """
     weekend = is_weekend("checkin_date")
-    stats = checkins.groupBy("member_id").agg(
+    stats = days.groupBy("member_id").agg(
         F.min("checkin_date").alias("first_checkin_date"),
         F.max("checkin_date").alias("last_checkin_date"),
-        F.count(F.lit(1)).alias("total_checkins"),
+        F.sum("checkins").cast("long").alias("total_checkins"),
         F.count_distinct("checkin_date").alias("active_days"),
-        F.count_if(~weekend).alias("weekday_checkins"),
-        F.count_if(weekend).alias("weekend_checkins"),
+        F.coalesce(F.sum(F.when(~weekend, F.col("checkins"))), F.lit(0)).cast("long").alias("weekday_checkins"),
+        F.coalesce(F.sum(F.when(weekend, F.col("checkins"))), F.lit(0)).cast("long").alias("weekend_checkins"),
     )
     days_active = F.datediff(F.lit(as_of), F.col("first_checkin_date"))
     return stats.select(
@@ -49,15 +53,20 @@ def checkin_behavior(checkins: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def member_retention(
-    members: DataFrame, checkins: DataFrame, cancellations: DataFrame, as_of: dt.date
-) -> DataFrame:
-    """Every member with recency, weekly rate, a 30-day activity flag and a cancellation flag."""
-    stats = checkins.groupBy("member_id").agg(
+def member_checkin_stats(days: DataFrame) -> DataFrame:
+    """First and last check-in date and the number of check-ins per member."""
+    return days.groupBy("member_id").agg(
         F.min("checkin_date").alias("first_checkin_date"),
         F.max("checkin_date").alias("last_checkin_date"),
-        F.count(F.lit(1)).alias("total_checkins"),
+        F.sum("checkins").cast("long").alias("total_checkins"),
     )
+
+
+def member_retention(
+    members: DataFrame, days: DataFrame, cancellations: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Every member with recency, weekly rate, a 30-day activity flag and a cancellation flag."""
+    stats = member_checkin_stats(days)
     cancelled = cancellations.select("member_id", F.lit(1).alias("__cancelled"))
     joined = enrich(members.select(*MEMBER_COLUMNS), stats, ["first_checkin_date", "last_checkin_date", "total_checkins"])
     joined = enrich(joined, cancelled, ["__cancelled"])
@@ -110,67 +119,73 @@ def features_churn(members: DataFrame, behavior: DataFrame, retention: DataFrame
     )
 
 
-def monthly_active_members(checkins: DataFrame) -> DataFrame:
+def monthly_active_members(days: DataFrame) -> DataFrame:
     """Distinct members with a check-in per month number (the same month of different years merged)."""
-    return checkins.groupBy(F.month("checkin_date").alias("month")).agg(
+    return days.groupBy(F.month("checkin_date").alias("month")).agg(
         F.count_distinct("member_id").alias("monthly_active_members")
     )
 
 
-def most_popular_amenities(checkins: DataFrame) -> DataFrame:
+def most_popular_amenities(days: DataFrame) -> DataFrame:
     """Check-ins per month number and class as stored."""
-    return checkins.groupBy(F.month("checkin_date").alias("month"), "class_name").agg(
-        F.count(F.lit(1)).alias("checkin_count")
+    return days.groupBy(F.month("checkin_date").alias("month"), "class_name").agg(
+        F.sum("checkins").cast("long").alias("checkin_count")
     )
 
 
-def facility_usage_by_demo(usage: DataFrame, members: DataFrame) -> DataFrame:
-    """Visits per facility, gender (as stored) and age band of the visiting member."""
-    rows = enrich(usage.select("member_id", "facility"), members, ["gender", "age"])
+def facility_usage_by_demo(usage_days: DataFrame, members: DataFrame) -> DataFrame:
+    """Visits per facility, gender (as stored) and age band of the visiting member.
+
+    The roll-up is summed per member and facility before the member join, so the
+    join carries one row per member and facility.
+    """
+    per_member = usage_days.groupBy("member_id", "facility").agg(F.sum("visits").alias("__visits"))
+    rows = enrich(per_member, members, ["gender", "age"])
     return rows.groupBy(
         F.col("facility").alias("facility_type"), "gender", age_group("age").alias("age_group")
-    ).agg(F.count(F.lit(1)).alias("usage_count"))
+    ).agg(F.sum("__visits").cast("long").alias("usage_count"))
 
 
-def facility_usage_by_time(usage: DataFrame) -> DataFrame:
+def facility_usage_by_time(usage_days: DataFrame) -> DataFrame:
     """Visits per facility, weekday name and hour of the (zone-free) start time."""
-    return usage.groupBy(
+    return usage_days.groupBy(
         F.col("facility").alias("facility_type"),
         day_name("facility_usage_date").alias("day_of_week"),
-        F.hour("timestamp").alias("hour"),
-    ).agg(F.count(F.lit(1)).alias("usage_count"))
+        F.col("hour").cast("int").alias("hour"),
+    ).agg(F.sum("visits").cast("long").alias("usage_count"))
 
 
-def retail_revenue_by_demo(retail: DataFrame, members: DataFrame) -> DataFrame:
+def retail_revenue_by_demo(retail_days: DataFrame, members: DataFrame) -> DataFrame:
     """Revenue per product, gender and age band of the buying member."""
-    rows = enrich(retail.select("member_id", "product_name", "price"), members, ["gender", "age"])
+    per_member = retail_days.groupBy("member_id", "product_name").agg(F.sum("revenue").alias("__revenue"))
+    rows = enrich(per_member, members, ["gender", "age"])
     return rows.groupBy("product_name", "gender", age_group("age").alias("age_group")).agg(
-        money(F.sum("price")).alias("total_revenue")
+        money(F.sum("__revenue")).alias("total_revenue")
     )
 
 
-def retail_revenue_by_day_product(retail: DataFrame) -> DataFrame:
+def retail_revenue_by_day_product(retail_days: DataFrame) -> DataFrame:
     """Revenue per sale date and product; the finest revenue grain, the others roll up from it."""
-    return retail.groupBy(F.to_date("timestamp").alias("purchase_date"), "product_name").agg(
-        money(F.sum("price")).alias("daily_product_revenue")
+    return retail_days.groupBy(F.col("retail_date").alias("purchase_date"), "product_name").agg(
+        money(F.sum("revenue")).alias("daily_product_revenue")
     )
 
 
-def retail_revenue_daily(retail: DataFrame) -> DataFrame:
+def retail_revenue_daily(retail_days: DataFrame) -> DataFrame:
     """Revenue per sale date."""
-    return retail.groupBy(F.to_date("timestamp").alias("purchase_date")).agg(
-        money(F.sum("price")).alias("daily_revenue")
+    return retail_days.groupBy(F.col("retail_date").alias("purchase_date")).agg(
+        money(F.sum("revenue")).alias("daily_revenue")
     )
 
 
-def retail_revenue_by_product(retail: DataFrame) -> DataFrame:
+def retail_revenue_by_product(retail_days: DataFrame) -> DataFrame:
     """Revenue per product as stored."""
-    return retail.groupBy("product_name").agg(money(F.sum("price")).alias("product_revenue"))
+    return retail_days.groupBy("product_name").agg(money(F.sum("revenue")).alias("product_revenue"))
 
 
-def retail_revenue_by_member(retail: DataFrame) -> DataFrame:
+def retail_revenue_by_member(retail_days: DataFrame) -> DataFrame:
     """Revenue per member with at least one valid sale."""
-    return retail.groupBy("member_id").agg(money(F.sum("price")).alias("member_revenue"))
+    return retail_days.groupBy("member_id").agg(money(F.sum("revenue")).alias("member_revenue"))
 
 
 def daily_from_day_product(by_day_product: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Analyses beyond the standing reports: engagement, revenue, churn and member profiles.
 
-All inputs are silver tables.  Wherever a per-member series is expanded (weeks,
-streak runs) its length is bounded by the calendar span, never by the number of
-events, and every per-key window holds at most one row per day or week.
+Inputs are the daily roll-ups of valid activity (see :mod:`memberlake.plans.silver`)
+or, where single events matter, silver rows.  Wherever a per-member series is
+expanded (weeks, streak runs) its length is bounded by the calendar span, never
+by the number of events, and every per-key window holds at most one row per day
+or week.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from memberlake.functions import month_start, months_between_starts, money, week
 from memberlake.operators.joins import enrich
 from memberlake.operators.keyed import first_per_key, ranked_top
 from memberlake.plans.gold import member_retention
+from memberlake.plans.silver import silver_checkins
 
 def _zero_money():
     """0.00 in the money type."""
@@ -23,16 +26,26 @@ def _zero_money():
 
 
 # ---- engagement --------------------------------------------------------------------
-def daily_active_members(checkins: DataFrame) -> DataFrame:
-    """Distinct members with a check-in per day."""
-    return checkins.groupBy(F.col("checkin_date").alias("activity_date")).agg(
+def daily_active_members(days: DataFrame) -> DataFrame:
+    """Distinct members with a check-in per day, from the check-in roll-up."""
+    return days.groupBy(F.col("checkin_date").alias("activity_date")).agg(
         F.count_distinct("member_id").alias("active_members")
     )
 
 
-def dedupe_checkins(checkins: DataFrame) -> DataFrame:
-    """One check-in per (member, class as stored, day): the lowest check-in id."""
-    return first_per_key(checkins, ["member_id", "class_name", "checkin_date"], [F.col("checkin_id").asc()])
+def dedupe_checkins(checkins: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """One check-in per (member, class as stored, day): the lowest check-in id.
+
+    Given silver rows, keeps the first of each group.  Given raw rows and the member
+    table, de-duplicates first (a shuffle on member, class and day) and validates
+    after, which is equivalent because validity depends only on member and day.
+    """
+    if members is None:
+        return first_per_key(checkins, ["member_id", "class_name", "checkin_date"], [F.col("checkin_id").asc()])
+    first = first_per_key(
+        checkins.where(F.col("member_id") > 0), ["member_id", "class_name", "timestamp"], [F.col("checkin_id").asc()]
+    )
+    return silver_checkins(first, members)
 
 
 def latest_checkins(checkins: DataFrame, n: int = 50) -> DataFrame:
@@ -40,13 +53,13 @@ def latest_checkins(checkins: DataFrame, n: int = 50) -> DataFrame:
     return ranked_top(checkins, [F.col("checkin_date").desc(), F.col("checkin_id").asc()], n)
 
 
-def attendance_streaks(checkins: DataFrame, as_of: dt.date) -> DataFrame:
+def attendance_streaks(days: DataFrame, as_of: dt.date) -> DataFrame:
     """Per member: longest run of consecutive check-in days (earliest on ties) and the run ending on ``as_of``.
 
     Days are made distinct first, so a member contributes at most one row per
     calendar day to the window that numbers them.
     """
-    days = checkins.select("member_id", "checkin_date").distinct()
+    days = days.select("member_id", "checkin_date").distinct()
     position = F.row_number().over(Window.partitionBy("member_id").orderBy("checkin_date"))
     islands = days.withColumn("__island", F.date_sub("checkin_date", position))
     runs = islands.groupBy("member_id", "__island").agg(
@@ -73,7 +86,7 @@ def _week_grid(keys: DataFrame, first_week: str, last_week: dt.date) -> DataFram
     return keys.withColumn("week_start", F.explode(weeks)).drop(first_week)
 
 
-def rolling_attendance(checkins: DataFrame, as_of: dt.date, weeks: int = 16, span: int = 4) -> DataFrame:
+def rolling_attendance(days: DataFrame, as_of: dt.date, weeks: int = 16, span: int = 4) -> DataFrame:
     """Per member and week: check-ins and the mean over that week and up to ``span - 1`` earlier ones.
 
     Covers the ``weeks`` Monday-based weeks ending with the week of ``as_of``; each
@@ -82,9 +95,9 @@ def rolling_attendance(checkins: DataFrame, as_of: dt.date, weeks: int = 16, spa
     """
     last_week = _monday(as_of)
     first_day = last_week - dt.timedelta(days=7 * (weeks - 1))
-    in_range = checkins.where(F.col("checkin_date").between(F.lit(first_day), F.lit(as_of)))
+    in_range = days.where(F.col("checkin_date").between(F.lit(first_day), F.lit(as_of)))
     weekly = in_range.groupBy("member_id", week_start("checkin_date").alias("week_start")).agg(
-        F.count(F.lit(1)).alias("week_checkins")
+        F.sum("checkins").cast("long").alias("week_checkins")
     )
     starts = weekly.groupBy("member_id").agg(F.min("week_start").alias("__first"))
     grid = _week_grid(starts, "__first", last_week)
@@ -95,9 +108,9 @@ def rolling_attendance(checkins: DataFrame, as_of: dt.date, weeks: int = 16, spa
     return series.withColumn("avg_4_weeks", F.avg("week_checkins").over(trailing).cast("double"))
 
 
-def onboarding_lag(members: DataFrame, checkins: DataFrame) -> DataFrame:
+def onboarding_lag(members: DataFrame, days: DataFrame) -> DataFrame:
     """Per plan: members, members with a check-in, mean days to the first one, and how many within a week."""
-    firsts = checkins.groupBy("member_id").agg(F.min("checkin_date").alias("__first"))
+    firsts = days.groupBy("member_id").agg(F.min("checkin_date").alias("__first"))
     joined = enrich(members.where(F.col("join_date").isNotNull()).select("member_id", "plan", "join_date"), firsts, ["__first"])
     lag = F.datediff("__first", "join_date")
     return joined.groupBy("plan").agg(
@@ -108,23 +121,31 @@ def onboarding_lag(members: DataFrame, checkins: DataFrame) -> DataFrame:
     )
 
 
-def class_duration_stats(checkins: DataFrame) -> DataFrame:
-    """Attendance and duration statistics per class as stored."""
-    return checkins.groupBy("class_name").agg(
-        F.count(F.lit(1)).alias("checkins"),
+def class_duration_stats(days: DataFrame) -> DataFrame:
+    """Attendance and duration statistics per class as stored, from the check-in roll-up."""
+    stats = days.groupBy("class_name").agg(
+        F.sum("checkins").cast("long").alias("checkins"),
         F.count_distinct("member_id").alias("members"),
-        F.min("duration_mins").alias("min_duration"),
-        F.max("duration_mins").alias("max_duration"),
-        F.avg("duration_mins").cast("double").alias("avg_duration"),
-        F.sum("duration_mins").cast("long").alias("total_minutes"),
+        F.min("min_duration").alias("min_duration"),
+        F.max("max_duration").alias("max_duration"),
+        F.sum("minutes").cast("long").alias("total_minutes"),
+    )
+    return stats.select(
+        "class_name",
+        "checkins",
+        "members",
+        "min_duration",
+        "max_duration",
+        (F.col("total_minutes") / F.col("checkins")).cast("double").alias("avg_duration"),
+        "total_minutes",
     )
 
 
-def facility_utilization_daily(usage: DataFrame) -> DataFrame:
+def facility_utilization_daily(usage_days: DataFrame) -> DataFrame:
     """Per facility and day: visits, distinct visitors, minutes and the busiest hour (earliest on ties)."""
     day = F.col("facility_usage_date").alias("usage_date")
-    hourly = usage.groupBy("facility", day, F.hour("timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("duration_mins").alias("__minutes")
+    hourly = usage_days.groupBy("facility", day, "hour").agg(
+        F.sum("visits").alias("__n"), F.sum("minutes").alias("__minutes")
     )
     busiest = F.min(F.struct((-F.col("__n")).alias("neg"), F.col("hour").alias("hour")))
     per_day = hourly.groupBy("facility", "usage_date").agg(
@@ -132,7 +153,7 @@ def facility_utilization_daily(usage: DataFrame) -> DataFrame:
         F.sum("__minutes").cast("long").alias("minutes"),
         busiest.alias("__busiest"),
     )
-    visitors = usage.groupBy("facility", day).agg(F.count_distinct("member_id").alias("visitors"))
+    visitors = usage_days.groupBy("facility", day).agg(F.count_distinct("member_id").alias("visitors"))
     joined = per_day.join(visitors, ["facility", "usage_date"], "inner")
     return joined.select(
         "facility",
@@ -144,25 +165,25 @@ def facility_utilization_daily(usage: DataFrame) -> DataFrame:
     )
 
 
-def member_activity_daily(checkins: DataFrame, usage: DataFrame, retail: DataFrame) -> DataFrame:
+def member_activity_daily(checkin_days: DataFrame, usage_days: DataFrame, retail_days: DataFrame) -> DataFrame:
     """Per member and day: check-ins, facility visits, purchases and spend.
 
-    Each source is aggregated to (member, day) on its own, then the three are
-    stacked and summed: no full outer join, and every shuffle carries partial sums.
+    The three daily roll-ups are stacked and summed per (member, day): no full outer
+    join, and every shuffle carries partial sums.
     """
     zero = F.lit(0).cast("long")
     parts = [
-        checkins.groupBy("member_id", F.col("checkin_date").alias("activity_date")).agg(
-            F.count(F.lit(1)).alias("checkins"), zero.alias("facility_visits"), zero.alias("purchases"),
-            _zero_money().alias("spend"),
+        checkin_days.select(
+            "member_id", F.col("checkin_date").alias("activity_date"), F.col("checkins").cast("long").alias("checkins"),
+            zero.alias("facility_visits"), zero.alias("purchases"), _zero_money().alias("spend"),
         ),
-        usage.groupBy("member_id", F.col("facility_usage_date").alias("activity_date")).agg(
-            zero.alias("checkins"), F.count(F.lit(1)).alias("facility_visits"), zero.alias("purchases"),
-            _zero_money().alias("spend"),
+        usage_days.select(
+            "member_id", F.col("facility_usage_date").alias("activity_date"), zero.alias("checkins"),
+            F.col("visits").cast("long").alias("facility_visits"), zero.alias("purchases"), _zero_money().alias("spend"),
         ),
-        retail.groupBy("member_id", F.col("retail_date").alias("activity_date")).agg(
-            zero.alias("checkins"), zero.alias("facility_visits"), F.count(F.lit(1)).alias("purchases"),
-            money(F.sum("price")).alias("spend"),
+        retail_days.select(
+            "member_id", F.col("retail_date").alias("activity_date"), zero.alias("checkins"), zero.alias("facility_visits"),
+            F.col("purchases").cast("long").alias("purchases"), money(F.col("revenue")).alias("spend"),
         ),
     ]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -175,9 +196,9 @@ def member_activity_daily(checkins: DataFrame, usage: DataFrame, retail: DataFra
 
 
 # ---- revenue -------------------------------------------------------------------------
-def retail_revenue_by_plan(members: DataFrame, retail: DataFrame) -> DataFrame:
+def retail_revenue_by_plan(members: DataFrame, retail_days: DataFrame) -> DataFrame:
     """Per plan: members, buyers, revenue (0.00 without sales) and revenue per member."""
-    spend = retail.groupBy("member_id").agg(money(F.sum("price")).alias("__spend"))
+    spend = retail_days.groupBy("member_id").agg(money(F.sum("revenue")).alias("__spend"))
     joined = enrich(members.select("member_id", "plan"), spend, ["__spend"])
     per_plan = joined.groupBy("plan").agg(
         F.count(F.lit(1)).alias("members"),
@@ -192,23 +213,23 @@ def top_spenders(by_member: DataFrame, n: int = 100) -> DataFrame:
     return ranked_top(by_member, [F.col("member_revenue").desc(), F.col("member_id").asc()], n)
 
 
-def top_classes_by_month(checkins: DataFrame, top: int = 3) -> DataFrame:
+def top_classes_by_month(days: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` most attended classes of each calendar month; equal counts share a rank."""
-    counts = checkins.groupBy(
+    counts = days.groupBy(
         F.year("checkin_date").alias("year"), F.month("checkin_date").alias("month"), "class_name"
-    ).agg(F.count(F.lit(1)).alias("checkin_count"))
+    ).agg(F.sum("checkins").cast("long").alias("checkin_count"))
     rank = F.dense_rank().over(Window.partitionBy("year", "month").orderBy(F.col("checkin_count").desc()))
     return counts.withColumn("class_rank", rank.cast("int")).where(F.col("class_rank") <= top)
 
 
-def co_purchase_pairs(retail: DataFrame) -> DataFrame:
+def co_purchase_pairs(retail_days: DataFrame) -> DataFrame:
     """Pairs of products bought by one member on one day, with basket counts and support.
 
     Baskets are first reduced to their sorted product sets and identical sets are
     counted, so pairs are expanded once per distinct basket composition, weighted
     by how many baskets share it, never once per basket.
     """
-    baskets = retail.groupBy("member_id", "retail_date").agg(
+    baskets = retail_days.groupBy("member_id", "retail_date").agg(
         F.array_sort(F.collect_set("product_name")).alias("items")
     )
     compositions = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("__baskets"))
@@ -233,13 +254,13 @@ def _monday(day: dt.date) -> dt.date:
     return day - dt.timedelta(days=day.weekday())
 
 
-def weekly_revenue_change(retail: DataFrame, as_of: dt.date, weeks: int = 16) -> DataFrame:
+def weekly_revenue_change(retail_days: DataFrame, as_of: dt.date, weeks: int = 16) -> DataFrame:
     """Per product and Monday week: revenue (0.00 if none), previous week's revenue and the change."""
     last_week = _monday(as_of)
     first_week = last_week - dt.timedelta(days=7 * (weeks - 1))
-    in_range = retail.where(F.col("retail_date").between(F.lit(first_week), F.lit(as_of)))
+    in_range = retail_days.where(F.col("retail_date").between(F.lit(first_week), F.lit(as_of)))
     weekly = in_range.groupBy("product_name", week_start("retail_date").alias("week_start")).agg(
-        money(F.sum("price")).alias("revenue")
+        money(F.sum("revenue")).alias("revenue")
     )
     products = in_range.select("product_name").distinct().withColumn("__first", F.lit(first_week))
     grid = _week_grid(products, "__first", last_week)
@@ -253,7 +274,7 @@ def weekly_revenue_change(retail: DataFrame, as_of: dt.date, weeks: int = 16) ->
     return with_prev.select("product_name", "week_start", "revenue", "prev_revenue", change.alias("change"), pct.alias("pct_change"))
 
 
-def weekly_sales_forecast(retail: DataFrame, as_of: dt.date, days: int = 100, horizon: int = 4) -> DataFrame:
+def weekly_sales_forecast(retail_days: DataFrame, as_of: dt.date, days: int = 100, horizon: int = 4) -> DataFrame:
     """Per product, a least-squares linear trend of weekly revenue and its next ``horizon`` weeks.
 
     Uses the ``days`` days ending on ``as_of``; week 0 is the Monday week holding the
@@ -263,9 +284,9 @@ def weekly_sales_forecast(retail: DataFrame, as_of: dt.date, days: int = 100, ho
     week0 = _monday(first_day)
     last_week = _monday(as_of)
     n_weeks = (last_week - week0).days // 7 + 1
-    in_range = retail.where(F.col("retail_date").between(F.lit(first_day), F.lit(as_of)))
+    in_range = retail_days.where(F.col("retail_date").between(F.lit(first_day), F.lit(as_of)))
     weekly = in_range.groupBy("product_name", week_start("retail_date").alias("week_start")).agg(
-        F.sum("price").cast("double").alias("revenue")
+        F.sum("revenue").cast("double").alias("revenue")
     )
     products = in_range.select("product_name").distinct().withColumn("__first", F.lit(week0))
     grid = _week_grid(products, "__first", last_week)
@@ -287,9 +308,9 @@ def weekly_sales_forecast(retail: DataFrame, as_of: dt.date, days: int = 100, ho
 
 
 # ---- members and churn -----------------------------------------------------------------
-def member_ltv(members: DataFrame, retail: DataFrame, cancellations: DataFrame, as_of: dt.date) -> DataFrame:
+def member_ltv(members: DataFrame, retail_days: DataFrame, cancellations: DataFrame, as_of: dt.date) -> DataFrame:
     """Per member: retail spend to date and spend per 30 days of tenure (at least one day)."""
-    spend = retail.groupBy("member_id").agg(money(F.sum("price")).alias("__spend"))
+    spend = retail_days.groupBy("member_id").agg(money(F.sum("revenue")).alias("__spend"))
     joined = enrich(members.select("member_id", "join_date"), spend, ["__spend"])
     joined = enrich(joined, cancellations, ["cancellation_date"])
     tenure_end = F.coalesce(F.col("cancellation_date"), F.lit(as_of))
@@ -356,20 +377,20 @@ def cancellation_reasons(cancellations: DataFrame) -> DataFrame:
 
 def member_360(
     members: DataFrame,
-    checkins: DataFrame,
-    usage: DataFrame,
-    retail: DataFrame,
+    checkin_days: DataFrame,
+    usage_days: DataFrame,
+    retail_days: DataFrame,
     cancellations: DataFrame,
     as_of: dt.date,
 ) -> DataFrame:
     """One profile row per member: attendance, facility use, spend and cancellation."""
-    retention = member_retention(members, checkins, cancellations, as_of).select(
+    retention = member_retention(members, checkin_days, cancellations, as_of).select(
         "member_id", "plan", "join_date", "total_checkins", "last_checkin_date", "active_in_last_30_days", "is_cancelled"
     )
-    visits = usage.groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("__visits"), F.sum("duration_mins").cast("long").alias("__minutes")
+    visits = usage_days.groupBy("member_id").agg(
+        F.sum("visits").alias("__visits"), F.sum("minutes").cast("long").alias("__minutes")
     )
-    spend = retail.groupBy("member_id").agg(money(F.sum("price")).alias("__spend"))
+    spend = retail_days.groupBy("member_id").agg(money(F.sum("revenue")).alias("__spend"))
     joined = enrich(retention, visits, ["__visits", "__minutes"])
     joined = enrich(joined, spend, ["__spend"])
     joined = enrich(joined, cancellations, ["cancellation_date", "reason"])

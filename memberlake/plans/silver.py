@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlake.operators.joins import valid_activity
+from memberlake.operators.joins import valid_activity, valid_rollup
 from memberlake.operators.keyed import first_per_key
-from memberlake.sources.schemas import require_columns
+from memberlake.sources.schemas import MONEY, require_columns
 
 MIN_VISIT_MINUTES = 10  # facility visits of this many minutes or fewer are noise
 MIN_SILVER_PRICE = 1  # sales at or below this price are not revenue in silver
@@ -70,9 +70,18 @@ def silver_cancellations(cancellations: DataFrame, members: DataFrame) -> DataFr
     """One cancellation per member: the earliest valid request, lowest id on ties.
 
     Validation comes first, so a request made before joining never hides a later
-    valid one.
+    valid one.  Requests are first reduced to the lowest id per member and day (a
+    shuffle on both), so a member with very many requests reaches the member join
+    with at most one row per day.
     """
-    valid = valid_activity(cancellations, members, F.col("timestamp"))
+    first_of_day = F.min(F.struct("cancel_id", "reason"))
+    per_day = (
+        cancellations.where(F.col("member_id") > 0)
+        .groupBy("member_id", "timestamp")
+        .agg(first_of_day.alias("__first"))
+        .select("member_id", "timestamp", F.col("__first.cancel_id").alias("cancel_id"), F.col("__first.reason").alias("reason"))
+    )
+    valid = valid_activity(per_day, members, F.col("timestamp"))
     earliest = first_per_key(valid, ["member_id"], [F.col("timestamp").asc(), F.col("cancel_id").asc()])
     return earliest.select(
         "cancel_id",
@@ -109,3 +118,75 @@ def silver_retail_purchases(retail: DataFrame, min_price: float = MIN_PURCHASE_P
 
 
 PURCHASES_LAYOUT = ("product_name", "year", "month")
+
+
+# ---- daily roll-ups of valid activity --------------------------------------------------
+# Reports below member grain never need single events, only counts and sums per
+# member, day and a category.  Building them from raw facts rolls up first and
+# validates after (see ``valid_rollup``); building them from stored silver rows
+# (already valid) is a plain aggregation.  Both give the same columns.
+
+CHECKIN_DAY_COLUMNS = ["member_id", "checkin_date", "class_name", "checkins", "minutes", "min_duration", "max_duration"]
+USAGE_DAY_COLUMNS = ["member_id", "facility_usage_date", "facility", "hour", "visits", "minutes"]
+RETAIL_DAY_COLUMNS = ["member_id", "retail_date", "product_name", "purchases", "revenue"]
+
+
+def _checkin_aggregates():
+    return [
+        F.count(F.lit(1)).alias("checkins"),
+        F.sum("duration_mins").cast("long").alias("minutes"),
+        F.min("duration_mins").alias("min_duration"),
+        F.max("duration_mins").alias("max_duration"),
+    ]
+
+
+def _usage_aggregates():
+    return [F.count(F.lit(1)).alias("visits"), F.sum("duration_mins").cast("long").alias("minutes")]
+
+
+def _retail_aggregates():
+    return [F.count(F.lit(1)).alias("purchases"), F.sum("price").cast(MONEY).alias("revenue")]
+
+
+def checkin_days(checkins: DataFrame, members: DataFrame) -> DataFrame:
+    """Valid check-ins per member, day and class (count, minutes, shortest, longest) from raw rows."""
+    rolled = valid_rollup(checkins, members, F.to_date("timestamp"), "checkin_date", ["class_name"], _checkin_aggregates())
+    return rolled.select(*CHECKIN_DAY_COLUMNS)
+
+
+def checkin_days_of(silver_checkins: DataFrame) -> DataFrame:
+    """The same roll-up from stored silver check-ins."""
+    return silver_checkins.groupBy("member_id", "checkin_date", "class_name").agg(*_checkin_aggregates())
+
+
+def usage_days(usage: DataFrame, members: DataFrame, min_minutes: int = MIN_VISIT_MINUTES) -> DataFrame:
+    """Valid facility visits per member, day, facility and start hour (visits, minutes) from raw rows."""
+    long_enough = usage.where(F.col("duration_mins") > min_minutes)
+    rolled = valid_rollup(
+        long_enough,
+        members,
+        F.to_date("timestamp"),
+        "facility_usage_date",
+        ["facility", F.hour("timestamp").alias("hour")],
+        _usage_aggregates(),
+    )
+    return rolled.select(*USAGE_DAY_COLUMNS)
+
+
+def usage_days_of(silver_usage: DataFrame) -> DataFrame:
+    """The same roll-up from stored silver facility usage."""
+    return silver_usage.groupBy(
+        "member_id", "facility_usage_date", "facility", F.hour("timestamp").alias("hour")
+    ).agg(*_usage_aggregates())
+
+
+def retail_days(retail: DataFrame, members: DataFrame, min_price: float = MIN_SILVER_PRICE) -> DataFrame:
+    """Valid sales per member, day and product (purchases, exact revenue) from raw rows."""
+    priced = retail.where(F.col("price") > F.lit(min_price))
+    rolled = valid_rollup(priced, members, F.to_date("timestamp"), "retail_date", ["product_name"], _retail_aggregates())
+    return rolled.select(*RETAIL_DAY_COLUMNS)
+
+
+def retail_days_of(silver_retail: DataFrame) -> DataFrame:
+    """The same roll-up from stored silver retail."""
+    return silver_retail.groupBy("member_id", "retail_date", "product_name").agg(*_retail_aggregates())
