@@ -202,3 +202,9 @@ def price_mismatch_report(spark: SparkSession, raw_dir: str, lake: str | None =
     """Sales whose charged price differs from the catalog's list price."""
     run = Run(spark, raw_dir, lake, as_of)
     return quality.price_mismatch_report(run.raw.retail, run.raw.product_catalog)
+
+
+def category_revenue(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
+    """Valid retail revenue per catalog category, matched by normalised till code."""
+    run = Run(spark, raw_dir, lake, as_of)
+    return quality.category_revenue(run.retail, run.raw.product_catalog)

@@ -205,3 +205,19 @@ def price_mismatch_report(retail: DataFrame, catalog: DataFrame) -> DataFrame:
         "list_price",
         (F.col("price") - F.col("list_price")).cast("decimal(7,2)").alias("difference"),
     )
+
+
+def category_revenue(retail: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Valid sales and revenue per catalog category, matching each sale by its normalised till code.
+
+    ``retail`` holds silver (valid) sales.  Sales whose code matches no catalog entry
+    (or has none) fall into a NULL category, so the categories add up to all revenue.
+    The catalog is a small fixed table; Spark's size check decides whether to
+    broadcast it.
+    """
+    codes = catalog.select(F.col("sku").alias("__sku"), "category")
+    keyed = retail.select(normalize_sku_column("sku").alias("__code"), "price")
+    joined = keyed.join(codes, keyed["__code"] == codes["__sku"], "left")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("price").cast("decimal(16,2)").alias("revenue")
+    )

@@ -36,6 +36,7 @@ JOBS = {
     "normalize_sku": insights.normalize_sku,
     "parse_timestamps": insights.parse_timestamps,
     "price_mismatch_report": insights.price_mismatch_report,
+    "category_revenue": insights.category_revenue,
 }
 
 
