@@ -73,27 +73,39 @@ def money(total: ColumnOrName) -> Column:
     return _col(total).cast(MONEY)
 
 
-# Layouts of free-text receipt times, tried in this order.  Each pairs a pattern the
-# whole (trimmed) text must match with the Spark datetime format that reads it.
+# Layouts of free-text receipt times, tried in this order.  Each is a pattern the
+# whole (trimmed) text must match, with the capture groups holding year, month,
+# day, hour, minute and second (None: seconds are 0):
+#   yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ssZ (the Z ignored), MM/dd/yyyy HH:mm, yyyyMMddHHmmss
 RECEIPT_LAYOUTS = (
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$", "MM/dd/yyyy HH:mm"),
-    (r"^\d{14}$", "yyyyMMddHHmmss"),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", (3, 1, 2, 4, 5, None)),
+    (r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$", (1, 2, 3, 4, 5, 6)),
 )
 
 
+def _captured(text: Column, pattern: str, group: int | None) -> Column:
+    """Capture group ``group`` of ``pattern`` in ``text`` as an int (0 for None, NULL if absent)."""
+    if group is None:
+        return F.lit(0)
+    return F.regexp_extract(text, pattern, group).try_cast("int")
+
+
 def parse_receipt_time(text: ColumnOrName) -> Column:
     """Wall-clock timestamp (no zone) of a receipt time in any known layout, else NULL.
 
-    The first layout whose shape matches the whole trimmed text is parsed; a shape
-    that matches but names an impossible date gives NULL.  Parsing never fails.
+    The first layout whose pattern matches the whole trimmed text is used; its
+    fields are assembled into a zone-free timestamp directly, so the session time
+    zone never shifts the result.  Impossible dates and times give NULL; parsing
+    never fails.
     """
     trimmed = F.trim(_col(text))
     parsed = None
-    for shape, layout in RECEIPT_LAYOUTS:
-        value = F.try_to_timestamp(trimmed, F.lit(layout)).cast("timestamp_ntz")
-        test = trimmed.rlike(shape)
+    for shape, groups in RECEIPT_LAYOUTS:
+        year, month, day, hour, minute, second = (_captured(trimmed, shape, i) for i in groups)
+        value = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+        test = trimmed.rlike(shape) & (second < 60)
         parsed = F.when(test, value) if parsed is None else parsed.when(test, value)
     return parsed.otherwise(F.lit(None).cast("timestamp_ntz"))
 
