@@ -15,6 +15,7 @@ the same path.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,13 +151,34 @@ class Lake:
         partition_date: dt.date | None = None,
         success: bool = True,
     ) -> DataFrame:
-        """Store the one-row JSON commit record of a finished load and return it."""
-        record = self.spark.createDataFrame(
-            [(layer, table, partition_date, int(row_count), success, utc_now_text())],
-            schemas.COMMIT_RECORD,
-        )
-        record.coalesce(1).write.mode("overwrite").json(self.commit_path(layer, table, partition_date))
-        return record
+        """Store the one-row JSON commit record of a finished load and return it.
+
+        The record is one JSON line in ``part-00000.json`` of the record's folder,
+        written in place through the Hadoop file system (no Spark job for one row);
+        ``spark.read.json`` reads it like any JSON table.
+        """
+        folder = self.commit_path(layer, table, partition_date)
+        record = {
+            "layer": layer,
+            "table_name": table,
+            "partition_date": partition_date.isoformat() if partition_date else None,
+            "row_count": int(row_count),
+            "success": bool(success),
+            "ts": utc_now_text(),
+        }
+        self._write_text(f"{folder}/part-00000.json", json.dumps(record) + "\n")
+        return self.spark.read.schema(schemas.COMMIT_RECORD).json(folder)
+
+    def _write_text(self, path: str, text: str) -> None:
+        """Create or replace one small UTF-8 file on the lake's file system."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        stream = fs.create(hadoop_path, True)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
 
     def write_and_commit(
         self,
