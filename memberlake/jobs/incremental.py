@@ -14,6 +14,17 @@ from memberlake.plans import silver as plans
 from memberlake.sources import schemas
 
 PROCESSED = "processed_loads"
+LOAD_DAY = "load_date"
+
+
+def increments_path(lake, table: str) -> str:
+    """Silver rows loaded day by day: ``silver/<table>_increments/load_date=<day>/``.
+
+    Each run replaces exactly the day folders it loads (dynamic partition
+    overwrite), so a run repeated after a stop rewrites its days instead of adding
+    their rows twice.
+    """
+    return lake.path("silver", f"{table}_increments")
 
 
 def ready_days(markers: DataFrame, layer: str = "bronze") -> DataFrame:
@@ -80,7 +91,13 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
     for table in schemas.FACT_IDS:
         days = stored_report.where(F.col("table_name") == table).select(F.col("partition_date").alias("__day"))
         raw_rows = run.raw[table].join(days, F.to_date("timestamp") == F.col("__day"), "left_semi")
-        lake_.write(_validated(run, table, raw_rows, members), "silver", table, mode="append")
+        rows = _validated(run, table, raw_rows, members).withColumn(LOAD_DAY, F.to_date("timestamp"))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(LOAD_DAY)
+            .parquet(increments_path(lake_, table))
+        )
 
     recorded = stored_report.select(
         "table_name", "partition_date", F.current_timestamp().alias("processed_ts")

@@ -83,7 +83,24 @@ def test_day_slice_reads_one_partition(spark, sf0001, lake_dir):
 def test_second_new_partitions_run_finds_nothing(spark, sf0001, lake_dir):
     first = incremental.new_partitions(spark, sf0001, lake=lake_dir).count()
     assert first > 0
+    lake = Lake(spark, lake_dir)
+    loaded = spark.read.parquet(incremental.increments_path(lake, "checkins")).count()
     assert incremental.new_partitions(spark, sf0001, lake=lake_dir).count() == 0
+    assert spark.read.parquet(incremental.increments_path(lake, "checkins")).count() == loaded
+
+
+def test_new_partitions_repeated_after_a_stop_does_not_double_rows(spark, sf0001, lake_dir, tmp_path):
+    incremental.new_partitions(spark, sf0001, lake=lake_dir)
+    lake = Lake(spark, lake_dir)
+    loaded = spark.read.parquet(incremental.increments_path(lake, "checkins")).count()
+    # Simulate a stop before the days were recorded: restore the processed-days state.
+    state = lake.state_path(incremental.PROCESSED)
+    seeded = spark.read.parquet(os.path.join(sf0001, "processed_loads.parquet"))
+    copy = str(tmp_path / "state")
+    seeded.write.parquet(copy)
+    spark.read.parquet(copy).write.mode("overwrite").parquet(state)
+    incremental.new_partitions(spark, sf0001, lake=lake_dir)
+    assert spark.read.parquet(incremental.increments_path(lake, "checkins")).count() == loaded
 
 
 def test_refresh_reruns_give_same_counts(spark, sf0001, lake_dir):
