@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from memberlake.config import ensure_checkpoint_dir
 from memberlake.jobs.common import Run
+from memberlake.operators.joins import broadcast_if_small
 from memberlake.plans import silver as plans
 from memberlake.sources import schemas
 
@@ -77,7 +78,7 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
     raw_days = per_table[0]
     for frame in per_table[1:]:
         raw_days = raw_days.unionByName(frame)
-    counts = raw_days.join(todo, ["table_name", "partition_date"], "left_semi").groupBy(
+    counts = raw_days.join(broadcast_if_small(todo), ["table_name", "partition_date"], "left_semi").groupBy(
         "table_name", "partition_date"
     ).agg(F.count(F.lit(1)).alias("row_count"))
     report = todo.join(counts, ["table_name", "partition_date"], "left").select(
@@ -89,7 +90,9 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
 
     members = run.members
     for table in schemas.FACT_IDS:
-        days = stored_report.where(F.col("table_name") == table).select(F.col("partition_date").alias("__day"))
+        days = broadcast_if_small(
+            stored_report.where(F.col("table_name") == table).select(F.col("partition_date").alias("__day"))
+        )
         raw_rows = run.raw[table].join(days, F.to_date("timestamp") == F.col("__day"), "left_semi")
         rows = _validated(run, table, raw_rows, members).withColumn(LOAD_DAY, F.to_date("timestamp"))
         (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from memberlake.functions import normalize_sku as normalize_sku_column
 from memberlake.functions import parse_receipt_time
+from memberlake.operators.joins import broadcast_if_small
 from memberlake.plans.silver import MIN_SILVER_PRICE, MIN_VISIT_MINUTES
 from memberlake.sources.schemas import FACT_IDS, ID_COLUMNS
 
@@ -183,7 +184,7 @@ def normalize_sku(retail: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per distinct raw till code: its canonical form, whether the catalog knows it, and its rows."""
     raw = retail.groupBy(F.col("sku").alias("raw_sku")).agg(F.count(F.lit(1)).alias("row_count"))
     normalised = raw.withColumn("sku", normalize_sku_column("raw_sku"))
-    known = catalog.select(F.col("sku").alias("__catalog_sku")).distinct()
+    known = broadcast_if_small(catalog.select(F.col("sku").alias("__catalog_sku")).distinct())
     joined = normalised.join(known, normalised["sku"] == known["__catalog_sku"], "left")
     return joined.select("raw_sku", "sku", F.col("__catalog_sku").isNotNull().alias("matched"), "row_count")
 
@@ -195,7 +196,7 @@ def parse_timestamps(retail: DataFrame) -> DataFrame:
 
 def price_mismatch_report(retail: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales whose price is NULL, differs from the list price, or whose product is not in the catalog."""
-    prices = catalog.select(F.col("product_name").alias("__product"), "list_price")
+    prices = broadcast_if_small(catalog.select(F.col("product_name").alias("__product"), "list_price"))
     joined = retail.join(prices, retail["product_name"] == prices["__product"], "left")
     mismatch = F.col("price").isNull() | F.col("list_price").isNull() | (F.col("price") != F.col("list_price"))
     return joined.where(mismatch).select(
@@ -212,10 +213,9 @@ def category_revenue(retail: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``retail`` holds silver (valid) sales.  Sales whose code matches no catalog entry
     (or has none) fall into a NULL category, so the categories add up to all revenue.
-    The catalog is a small fixed table; Spark's size check decides whether to
-    broadcast it.
+    The catalog is broadcast after a size check, so sales are never shuffled by code.
     """
-    codes = catalog.select(F.col("sku").alias("__sku"), "category")
+    codes = broadcast_if_small(catalog.select(F.col("sku").alias("__sku"), "category"))
     keyed = retail.select(normalize_sku_column("sku").alias("__code"), "price")
     joined = keyed.join(codes, keyed["__code"] == codes["__sku"], "left")
     return joined.groupBy("category").agg(
