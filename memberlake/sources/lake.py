@@ -18,12 +18,9 @@ import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from memberlake.sources import schemas
 
-LAYERS = ("bronze", "silver", "gold")
-
 # Partitioned outputs estimated below this size are spread over the session's
 # default parallelism by a plain hash repartition (adaptive execution would
 # coalesce a rebalance of so little data into one task writing every folder);
