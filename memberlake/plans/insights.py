@@ -314,7 +314,8 @@ def member_ltv(members: DataFrame, retail_days: DataFrame, cancellations: DataFr
     joined = enrich(members.select("member_id", "join_date"), spend, ["__spend"])
     joined = enrich(joined, cancellations, ["cancellation_date"])
     tenure_end = F.coalesce(F.col("cancellation_date"), F.lit(as_of))
-    tenure_days = F.greatest(F.datediff(tenure_end, F.col("join_date")), F.lit(1))
+    # greatest() skips NULLs, so an unknown joining date must stay NULL explicitly.
+    tenure_days = F.when(F.col("join_date").isNotNull(), F.greatest(F.datediff(tenure_end, F.col("join_date")), F.lit(1)))
     total = money(F.coalesce(F.col("__spend"), _zero_money()))
     return joined.select(
         "member_id",

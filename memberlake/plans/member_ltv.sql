@@ -7,6 +7,7 @@ base AS (
     LEFT JOIN silver_cancellations c ON m.member_id = c.member_id
 )
 SELECT member_id, total_spend, tenure_end,
-       CAST(greatest(tenure_end - join_date, 1) AS INTEGER) AS tenure_days,
-       CAST(total_spend AS DOUBLE) * 30 / greatest(tenure_end - join_date, 1) AS spend_per_30_days
+       CAST(CASE WHEN join_date IS NOT NULL THEN greatest(tenure_end - join_date, 1) END AS INTEGER) AS tenure_days,
+       CAST(total_spend AS DOUBLE) * 30
+           / CASE WHEN join_date IS NOT NULL THEN greatest(tenure_end - join_date, 1) END AS spend_per_30_days
 FROM base

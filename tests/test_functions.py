@@ -35,6 +35,7 @@ def test_receipt_times_in_every_layout_and_zone(spark):
 
 
 def test_sku_normalisation_is_idempotent(spark):
+    # Made-up till codes in several spellings, one with non-ASCII letters.
     raw = [" Citrus-Hydration-Tab ", "CITRUS__HYDRATION__TAB", "citrus hydration tab\t", "Ünïcode--Bar", None, ""]
     df = spark.createDataFrame([(r,) for r in raw], "s string")
     once = df.select(normalize_sku("s").alias("n"))

@@ -51,3 +51,13 @@ def test_matches_sql_on_odd_rows(spark, odd, lake_dir, name):
 def test_matches_sql_at_scale(spark, sf001, lake_dir, name):
     result = JOBS[name](spark, sf001, lake=lake_dir)
     assert_same_rows(result, duckdb_over(sf001), sql_text.statement(name))
+
+
+def test_unknown_joining_date_leaves_tenure_unknown(spark, odd):
+    from pyspark.sql import functions as F
+
+    df = insights.member_ltv(spark, odd)
+    unknown = df.where(F.col("tenure_days").isNull())
+    assert unknown.count() > 0
+    assert unknown.where(F.col("spend_per_30_days").isNotNull()).count() == 0
+    assert df.where(F.col("tenure_days") < 1).count() == 0
