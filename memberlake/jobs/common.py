@@ -13,6 +13,9 @@ from memberlake.sources.lake import Lake
 from memberlake.sources.raw import RawTables
 
 
+DEMOGRAPHICS = ("gender", "age")
+
+
 class Run:
     """One job run over a landing-zone extract.
 
@@ -63,15 +66,28 @@ class Run:
     def retail_purchases(self) -> DataFrame:
         return silver.silver_retail_purchases(self.raw.retail)
 
-    # ---- daily roll-ups of valid activity, built before the member join --------------
+    # ---- per-member daily roll-ups of valid activity, built before the member join ---
     @cached_property
     def checkin_days(self) -> DataFrame:
         return silver.checkin_days(self.raw.checkins, self.members)
 
+    @cached_property
+    def class_days(self) -> DataFrame:
+        return silver.class_days(self.raw.checkins, self.members)
+
     @cached_property
     def usage_days(self) -> DataFrame:
         return silver.usage_days(self.raw.facility_usage, self.members)
 
+    # ---- silver rows with the member's demographics, from one validation join ---------
+    @cached_property
+    def usage_with_demo(self) -> DataFrame:
+        return silver.silver_facility_usage(self.raw.facility_usage, self.members, carry=DEMOGRAPHICS)
+
+    @cached_property
+    def retail_with_demo(self) -> DataFrame:
+        return silver.silver_retail(self.raw.retail, self.members, carry=DEMOGRAPHICS)
+
     @cached_property
     def retail_days(self) -> DataFrame:
         return silver.retail_days(self.raw.retail, self.members)

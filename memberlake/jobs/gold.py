@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberlake.jobs.common import Run
+from memberlake.jobs.common import DEMOGRAPHICS, Run
 from memberlake.jobs.silver import refresh_silver
 from memberlake.plans import gold as plans
 from memberlake.plans import silver
+from memberlake.operators.joins import enrich
 from memberlake.plans.silver import MEMBER_COLUMNS
 
 
@@ -49,37 +50,37 @@ def monthly_active_members(spark: SparkSession, raw_dir: str, lake: str | None =
 def most_popular_amenities(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Check-ins per month number and class."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "most_popular_amenities", plans.most_popular_amenities(run.checkin_days))
+    return _publish(run, "most_popular_amenities", plans.most_popular_amenities(run.checkins))
 
 
 def facility_usage_by_demo(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Facility visits per facility, gender and age band."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "facility_usage_by_demo", plans.facility_usage_by_demo(run.usage_days, run.members))
+    return _publish(run, "facility_usage_by_demo", plans.facility_usage_by_demo(run.usage_with_demo))
 
 
 def facility_usage_by_time(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Facility visits per facility, weekday name and hour."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "facility_usage_by_time", plans.facility_usage_by_time(run.usage_days))
+    return _publish(run, "facility_usage_by_time", plans.facility_usage_by_time(run.facility_usage))
 
 
 def retail_revenue_by_demo(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per product, gender and age band."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_by_demo", plans.retail_revenue_by_demo(run.retail_days, run.members))
+    return _publish(run, "retail_revenue_by_demo", plans.retail_revenue_by_demo(run.retail_with_demo))
 
 
 def retail_revenue_daily(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per day."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_daily", plans.retail_revenue_daily(run.retail_days))
+    return _publish(run, "retail_revenue_daily", plans.retail_revenue_daily(run.retail))
 
 
 def retail_revenue_by_product(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per product."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_by_product", plans.retail_revenue_by_product(run.retail_days))
+    return _publish(run, "retail_revenue_by_product", plans.retail_revenue_by_product(run.retail))
 
 
 def retail_revenue_by_member(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
@@ -91,7 +92,7 @@ def retail_revenue_by_member(spark: SparkSession, raw_dir: str, lake: str | None
 def retail_revenue_by_day_product(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Valid revenue per day and product."""
     run = Run(spark, raw_dir, lake, as_of)
-    return _publish(run, "retail_revenue_by_day_product", plans.retail_revenue_by_day_product(run.retail_days))
+    return _publish(run, "retail_revenue_by_day_product", plans.retail_revenue_by_day_product(run.retail))
 
 
 GOLD_TABLES = (
@@ -125,9 +126,10 @@ def refresh_gold(run: Run) -> list[tuple[str, str, int]]:
 
     members = silver_table("members").select(*MEMBER_COLUMNS)
     cancellations = silver_table("cancellations")
-    checkin_days = silver.checkin_days_of(silver_table("checkins"))
-    usage_days = silver.usage_days_of(silver_table("facility_usage"))
-    retail_days = silver.retail_days_of(silver_table("retail"))
+    checkins = silver_table("checkins")
+    usage = silver_table("facility_usage")
+    retail = silver_table("retail")
+    checkin_days = silver.checkin_days_of(checkins)
 
     counts: list[tuple[str, str, int]] = []
 
@@ -141,15 +143,15 @@ def refresh_gold(run: Run) -> list[tuple[str, str, int]]:
         plans.features_churn(members, lake.read("gold", "checkin_behavior"), lake.read("gold", "member_retention")),
     )
     write("monthly_active_members", plans.monthly_active_members(checkin_days))
-    write("most_popular_amenities", plans.most_popular_amenities(checkin_days))
-    write("facility_usage_by_demo", plans.facility_usage_by_demo(usage_days, members))
-    write("facility_usage_by_time", plans.facility_usage_by_time(usage_days))
-    write("retail_revenue_by_demo", plans.retail_revenue_by_demo(retail_days, members))
-    write("retail_revenue_by_day_product", plans.retail_revenue_by_day_product(retail_days))
+    write("most_popular_amenities", plans.most_popular_amenities(checkins))
+    write("facility_usage_by_demo", plans.facility_usage_by_demo(enrich(usage, members, DEMOGRAPHICS)))
+    write("facility_usage_by_time", plans.facility_usage_by_time(usage))
+    write("retail_revenue_by_demo", plans.retail_revenue_by_demo(enrich(retail, members, DEMOGRAPHICS)))
+    write("retail_revenue_by_day_product", plans.retail_revenue_by_day_product(retail))
     by_day_product = lake.read("gold", "retail_revenue_by_day_product")
     write("retail_revenue_daily", plans.daily_from_day_product(by_day_product))
     write("retail_revenue_by_product", plans.product_from_day_product(by_day_product))
-    write("retail_revenue_by_member", plans.retail_revenue_by_member(retail_days))
+    write("retail_revenue_by_member", plans.retail_revenue_by_member(silver.retail_days_of(retail)))
     order = {name: i for i, name in enumerate(GOLD_TABLES)}
     return sorted(counts, key=lambda row: order[row[1]])
 

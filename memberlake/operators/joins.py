@@ -14,6 +14,7 @@ def valid_activity(
     event_date: Column,
     key: str = "member_id",
     start: str = "join_date",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Events of known members dated on or after the member's start; appends ``start``.
 
@@ -22,12 +23,17 @@ def valid_activity(
     bound.  ``members`` must hold one row per key (a silver dimension), so the join
     never multiplies facts.  No broadcast is forced: the dimension grows with the
     data, and adaptive execution picks the strategy and splits a skewed member's
-    partition on the fact side.
+    partition on the fact side.  ``carry`` names further member columns to append
+    (e.g. demographics), so a report needing them joins members once, not twice.
     """
-    dim = members.select(F.col(key).alias("__key"), F.col(start).alias("__start"))
+    dim = members.select(
+        F.col(key).alias("__key"), F.col(start).alias("__start"), *[F.col(c).alias(f"__carry_{c}") for c in carry]
+    )
     kept = facts.where(F.col(key) > 0).join(dim, F.col(key) == F.col("__key"), "inner")
     kept = kept.where(event_date >= F.col("__start"))
-    return kept.select(*facts.columns, F.col("__start").alias(start))
+    return kept.select(
+        *facts.columns, F.col("__start").alias(start), *[F.col(f"__carry_{c}").alias(c) for c in carry]
+    )
 
 
 BROADCAST_MAX_ROWS = 100_000  # a side this small is shipped to every task instead of shuffling the other

@@ -1,11 +1,12 @@
 """Gold layer: the twelve reporting tables built from silver.
 
-Reports read daily roll-ups of valid activity (per member, day and category; see
-:mod:`memberlake.plans.silver`), never single events.  Roll-ups are built before
-the member join, so a member who owns a large share of all activity reaches every
-member-keyed shuffle, join and per-member aggregate as one row per day and
-category.  Aggregates are algebraic and combine on the map side; per-member
-statistics are aggregated before they are joined to members.
+Per-member reports read daily roll-ups of valid activity (per member and day;
+see :mod:`memberlake.plans.silver`), built before the member join, so a member who
+owns a large share of all activity reaches every member-keyed shuffle, join and
+per-member aggregate as one row per day.  Reports by class, facility, product or
+demographics read silver rows (with the member's demographics carried through the
+one validation join); their aggregates combine on the map side right after the
+join, which leaves adaptive execution free to split a skewed join partition.
 """
 
 from __future__ import annotations
@@ -25,17 +26,17 @@ ACTIVE_WINDOW_DAYS = 30  # a member is active with a check-in at most this many
 def checkin_behavior(days: DataFrame, as_of: dt.date) -> DataFrame:
     """Per member with a valid check-in: visit span, counts, weekday/weekend split, rate.
 
-    ``days`` is the check-in roll-up per member, day and class
-    (:func:`memberlake.plans.silver.checkin_days`).  ``days_active`` runs from the
-    first check-in to ``as_of`` (no +1, negative for future-dated rows); the weekly
-    rate is NULL when it is 0.
+    ``days`` is the check-in roll-up per member and day
+    (:func:`memberlake.plans.silver.checkin_days`), so active days are its rows.
+    ``days_active`` runs from the first check-in to ``as_of`` (no +1, negative for
+    future-dated rows); the weekly rate is NULL when it is 0.
     """
     weekend = is_weekend("checkin_date")
     stats = days.groupBy("member_id").agg(
         F.min("checkin_date").alias("first_checkin_date"),
         F.max("checkin_date").alias("last_checkin_date"),
         F.sum("checkins").cast("long").alias("total_checkins"),
-        F.count_distinct("checkin_date").alias("active_days"),
+        F.count(F.lit(1)).alias("active_days"),
         F.coalesce(F.sum(F.when(~weekend, F.col("checkins"))), F.lit(0)).cast("long").alias("weekday_checkins"),
         F.coalesce(F.sum(F.when(weekend, F.col("checkins"))), F.lit(0)).cast("long").alias("weekend_checkins"),
     )
@@ -126,65 +127,59 @@ def monthly_active_members(days: DataFrame) -> DataFrame:
     )
 
 
-def most_popular_amenities(days: DataFrame) -> DataFrame:
-    """Check-ins per month number and class as stored."""
-    return days.groupBy(F.month("checkin_date").alias("month"), "class_name").agg(
-        F.sum("checkins").cast("long").alias("checkin_count")
+def most_popular_amenities(checkins: DataFrame) -> DataFrame:
+    """Check-ins per month number and class as stored (silver rows)."""
+    return checkins.groupBy(F.month("checkin_date").alias("month"), "class_name").agg(
+        F.count(F.lit(1)).alias("checkin_count")
     )
 
 
-def facility_usage_by_demo(usage_days: DataFrame, members: DataFrame) -> DataFrame:
-    """Visits per facility, gender (as stored) and age band of the visiting member.
+def facility_usage_by_demo(usage: DataFrame) -> DataFrame:
+    """Visits per facility, gender (as stored) and age band.
 
-    The roll-up is summed per member and facility before the member join, so the
-    join carries one row per member and facility.
+    ``usage`` holds silver facility rows with the visiting member's ``gender`` and
+    ``age`` (carried through the validation join, or added from members).
     """
-    per_member = usage_days.groupBy("member_id", "facility").agg(F.sum("visits").alias("__visits"))
-    rows = enrich(per_member, members, ["gender", "age"])
-    return rows.groupBy(
+    return usage.groupBy(
         F.col("facility").alias("facility_type"), "gender", age_group("age").alias("age_group")
-    ).agg(F.sum("__visits").cast("long").alias("usage_count"))
+    ).agg(F.count(F.lit(1)).alias("usage_count"))
 
 
-def facility_usage_by_time(usage_days: DataFrame) -> DataFrame:
-    """Visits per facility, weekday name and hour of the (zone-free) start time."""
-    return usage_days.groupBy(
+def facility_usage_by_time(usage: DataFrame) -> DataFrame:
+    """Visits per facility, weekday name and hour of the (zone-free) start time (silver rows)."""
+    return usage.groupBy(
         F.col("facility").alias("facility_type"),
         day_name("facility_usage_date").alias("day_of_week"),
-        F.col("hour").cast("int").alias("hour"),
-    ).agg(F.sum("visits").cast("long").alias("usage_count"))
+        F.hour("timestamp").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("usage_count"))
 
 
-def retail_revenue_by_demo(retail_days: DataFrame, members: DataFrame) -> DataFrame:
-    """Revenue per product, gender and age band of the buying member."""
-    per_member = retail_days.groupBy("member_id", "product_name").agg(F.sum("revenue").alias("__revenue"))
-    rows = enrich(per_member, members, ["gender", "age"])
-    return rows.groupBy("product_name", "gender", age_group("age").alias("age_group")).agg(
-        money(F.sum("__revenue")).alias("total_revenue")
+def retail_revenue_by_demo(retail: DataFrame) -> DataFrame:
+    """Revenue per product, gender and age band; ``retail`` holds silver sales with ``gender`` and ``age``."""
+    return retail.groupBy("product_name", "gender", age_group("age").alias("age_group")).agg(
+        money(F.sum("price")).alias("total_revenue")
     )
 
 
-def retail_revenue_by_day_product(retail_days: DataFrame) -> DataFrame:
-    """Revenue per sale date and product; the finest revenue grain, the others roll up from it."""
-    return retail_days.groupBy(F.col("retail_date").alias("purchase_date"), "product_name").agg(
-        money(F.sum("revenue")).alias("daily_product_revenue")
+def retail_revenue_by_day_product(retail: DataFrame) -> DataFrame:
+    """Revenue per sale date and product (silver rows); the finest revenue grain, the others roll up from it."""
+    return retail.groupBy(F.col("retail_date").alias("purchase_date"), "product_name").agg(
+        money(F.sum("price")).alias("daily_product_revenue")
     )
 
 
-def retail_revenue_daily(retail_days: DataFrame) -> DataFrame:
-    """Revenue per sale date."""
-    return retail_days.groupBy(F.col("retail_date").alias("purchase_date")).agg(
-        money(F.sum("revenue")).alias("daily_revenue")
-    )
+def retail_revenue_daily(retail: DataFrame) -> DataFrame:
+    """Revenue per sale date (silver rows)."""
+    return retail.groupBy(F.col("retail_date").alias("purchase_date")).agg(money(F.sum("price")).alias("daily_revenue"))
 
 
-def retail_revenue_by_product(retail_days: DataFrame) -> DataFrame:
-    """Revenue per product as stored."""
-    return retail_days.groupBy("product_name").agg(money(F.sum("revenue")).alias("product_revenue"))
+def retail_revenue_by_product(retail: DataFrame) -> DataFrame:
+    """Revenue per product as stored (silver rows)."""
+    return retail.groupBy("product_name").agg(money(F.sum("price")).alias("product_revenue"))
 
 
 def retail_revenue_by_member(retail_days: DataFrame) -> DataFrame:
-    """Revenue per member with at least one valid sale."""
+    """Revenue per member with at least one valid sale, from the retail roll-up."""
     return retail_days.groupBy("member_id").agg(money(F.sum("revenue")).alias("member_revenue"))
 
 

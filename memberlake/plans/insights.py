@@ -1,7 +1,8 @@
 """Analyses beyond the standing reports: engagement, revenue, churn and member profiles.
 
-Inputs are the daily roll-ups of valid activity (see :mod:`memberlake.plans.silver`)
-or, where single events matter, silver rows.  Wherever a per-member series is
+Per-member analyses read the daily roll-ups of valid activity (see
+:mod:`memberlake.plans.silver`); analyses by class, facility or product read
+silver rows.  Wherever a per-member series is
 expanded (weeks, streak runs) its length is bounded by the calendar span, never
 by the number of events, and every per-key window holds at most one row per day
 or week.
@@ -121,31 +122,26 @@ def onboarding_lag(members: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def class_duration_stats(days: DataFrame) -> DataFrame:
-    """Attendance and duration statistics per class as stored, from the check-in roll-up."""
-    stats = days.groupBy("class_name").agg(
-        F.sum("checkins").cast("long").alias("checkins"),
+def class_duration_stats(checkins: DataFrame) -> DataFrame:
+    """Attendance and duration statistics per class as stored (silver rows)."""
+    return checkins.groupBy("class_name").agg(
+        F.count(F.lit(1)).alias("checkins"),
         F.count_distinct("member_id").alias("members"),
-        F.min("min_duration").alias("min_duration"),
-        F.max("max_duration").alias("max_duration"),
-        F.sum("minutes").cast("long").alias("total_minutes"),
-    )
-    return stats.select(
-        "class_name",
-        "checkins",
-        "members",
-        "min_duration",
-        "max_duration",
-        (F.col("total_minutes") / F.col("checkins")).cast("double").alias("avg_duration"),
-        "total_minutes",
+        F.min("duration_mins").alias("min_duration"),
+        F.max("duration_mins").alias("max_duration"),
+        F.avg("duration_mins").cast("double").alias("avg_duration"),
+        F.sum("duration_mins").cast("long").alias("total_minutes"),
     )
 
 
-def facility_utilization_daily(usage_days: DataFrame) -> DataFrame:
-    """Per facility and day: visits, distinct visitors, minutes and the busiest hour (earliest on ties)."""
+def facility_utilization_daily(usage: DataFrame) -> DataFrame:
+    """Per facility and day: visits, distinct visitors, minutes and the busiest hour (earliest on ties).
+
+    Reads silver rows.
+    """
     day = F.col("facility_usage_date").alias("usage_date")
-    hourly = usage_days.groupBy("facility", day, "hour").agg(
-        F.sum("visits").alias("__n"), F.sum("minutes").alias("__minutes")
+    hourly = usage.groupBy("facility", day, F.hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("duration_mins").alias("__minutes")
     )
     busiest = F.min(F.struct((-F.col("__n")).alias("neg"), F.col("hour").alias("hour")))
     per_day = hourly.groupBy("facility", "usage_date").agg(
@@ -153,7 +149,7 @@ def facility_utilization_daily(usage_days: DataFrame) -> DataFrame:
         F.sum("__minutes").cast("long").alias("minutes"),
         busiest.alias("__busiest"),
     )
-    visitors = usage_days.groupBy("facility", day).agg(F.count_distinct("member_id").alias("visitors"))
+    visitors = usage.groupBy("facility", day).agg(F.count_distinct("member_id").alias("visitors"))
     joined = per_day.join(visitors, ["facility", "usage_date"], "inner")
     return joined.select(
         "facility",
@@ -213,11 +209,11 @@ def top_spenders(by_member: DataFrame, n: int = 100) -> DataFrame:
     return ranked_top(by_member, [F.col("member_revenue").desc(), F.col("member_id").asc()], n)
 
 
-def top_classes_by_month(days: DataFrame, top: int = 3) -> DataFrame:
-    """The ``top`` most attended classes of each calendar month; equal counts share a rank."""
-    counts = days.groupBy(
+def top_classes_by_month(checkins: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` most attended classes of each calendar month (silver rows); equal counts share a rank."""
+    counts = checkins.groupBy(
         F.year("checkin_date").alias("year"), F.month("checkin_date").alias("month"), "class_name"
-    ).agg(F.sum("checkins").cast("long").alias("checkin_count"))
+    ).agg(F.count(F.lit(1)).alias("checkin_count"))
     rank = F.dense_rank().over(Window.partitionBy("year", "month").orderBy(F.col("checkin_count").desc()))
     return counts.withColumn("class_rank", rank.cast("int")).where(F.col("class_rank") <= top)
 
@@ -254,13 +250,13 @@ def _monday(day: dt.date) -> dt.date:
     return day - dt.timedelta(days=day.weekday())
 
 
-def weekly_revenue_change(retail_days: DataFrame, as_of: dt.date, weeks: int = 16) -> DataFrame:
-    """Per product and Monday week: revenue (0.00 if none), previous week's revenue and the change."""
+def weekly_revenue_change(retail: DataFrame, as_of: dt.date, weeks: int = 16) -> DataFrame:
+    """Per product and Monday week: revenue (0.00 if none), previous week's revenue and the change (silver rows)."""
     last_week = _monday(as_of)
     first_week = last_week - dt.timedelta(days=7 * (weeks - 1))
-    in_range = retail_days.where(F.col("retail_date").between(F.lit(first_week), F.lit(as_of)))
+    in_range = retail.where(F.col("retail_date").between(F.lit(first_week), F.lit(as_of)))
     weekly = in_range.groupBy("product_name", week_start("retail_date").alias("week_start")).agg(
-        money(F.sum("revenue")).alias("revenue")
+        money(F.sum("price")).alias("revenue")
     )
     products = in_range.select("product_name").distinct().withColumn("__first", F.lit(first_week))
     grid = _week_grid(products, "__first", last_week)
@@ -274,7 +270,7 @@ def weekly_revenue_change(retail_days: DataFrame, as_of: dt.date, weeks: int = 1
     return with_prev.select("product_name", "week_start", "revenue", "prev_revenue", change.alias("change"), pct.alias("pct_change"))
 
 
-def weekly_sales_forecast(retail_days: DataFrame, as_of: dt.date, days: int = 100, horizon: int = 4) -> DataFrame:
+def weekly_sales_forecast(retail: DataFrame, as_of: dt.date, days: int = 100, horizon: int = 4) -> DataFrame:
     """Per product, a least-squares linear trend of weekly revenue and its next ``horizon`` weeks.
 
     Uses the ``days`` days ending on ``as_of``; week 0 is the Monday week holding the
@@ -284,9 +280,9 @@ def weekly_sales_forecast(retail_days: DataFrame, as_of: dt.date, days: int = 10
     week0 = _monday(first_day)
     last_week = _monday(as_of)
     n_weeks = (last_week - week0).days // 7 + 1
-    in_range = retail_days.where(F.col("retail_date").between(F.lit(first_day), F.lit(as_of)))
+    in_range = retail.where(F.col("retail_date").between(F.lit(first_day), F.lit(as_of)))
     weekly = in_range.groupBy("product_name", week_start("retail_date").alias("week_start")).agg(
-        F.sum("revenue").cast("double").alias("revenue")
+        F.sum("price").cast("double").alias("revenue")
     )
     products = in_range.select("product_name").distinct().withColumn("__first", F.lit(week0))
     grid = _week_grid(products, "__first", last_week)

@@ -49,20 +49,26 @@ def silver_checkins(checkins: DataFrame, members: DataFrame) -> DataFrame:
     return kept.withColumn("checkin_date", F.to_date("timestamp"))
 
 
-def silver_facility_usage(usage: DataFrame, members: DataFrame, min_minutes: int = MIN_VISIT_MINUTES) -> DataFrame:
+def silver_facility_usage(
+    usage: DataFrame, members: DataFrame, min_minutes: int = MIN_VISIT_MINUTES, carry=()
+) -> DataFrame:
     """Facility visits of known members on or after joining, longer than ``min_minutes``.
 
     ``timestamp`` keeps its time of day; ``facility_usage_date`` is its date.
+    ``carry`` appends further member columns (see ``valid_activity``).
     """
     long_enough = usage.where(F.col("duration_mins") > min_minutes)
-    kept = valid_activity(long_enough, members, F.to_date("timestamp"))
+    kept = valid_activity(long_enough, members, F.to_date("timestamp"), carry=carry)
     return kept.withColumn("facility_usage_date", F.to_date("timestamp"))
 
 
-def silver_retail(retail: DataFrame, members: DataFrame, min_price: float = MIN_SILVER_PRICE) -> DataFrame:
-    """Sales to known members on or after joining, priced strictly above ``min_price``."""
+def silver_retail(retail: DataFrame, members: DataFrame, min_price: float = MIN_SILVER_PRICE, carry=()) -> DataFrame:
+    """Sales to known members on or after joining, priced strictly above ``min_price``.
+
+    ``carry`` appends further member columns (see ``valid_activity``).
+    """
     priced = retail.where(F.col("price") > F.lit(min_price))
-    kept = valid_activity(priced, members, F.col("timestamp"))
+    kept = valid_activity(priced, members, F.col("timestamp"), carry=carry)
     return kept.withColumn("retail_date", F.to_date("timestamp"))
 
 
@@ -121,25 +127,21 @@ PURCHASES_LAYOUT = ("product_name", "year", "month")
 
 
 # ---- daily roll-ups of valid activity --------------------------------------------------
-# Reports below member grain never need single events, only counts and sums per
-# member, day and a category.  Building them from raw facts rolls up first and
-# validates after (see ``valid_rollup``); building them from stored silver rows
-# (already valid) is a plain aggregation.  Both give the same columns.
-
-CHECKIN_DAY_COLUMNS = ["member_id", "checkin_date", "class_name", "checkins", "minutes", "min_duration", "max_duration"]
-USAGE_DAY_COLUMNS = ["member_id", "facility_usage_date", "facility", "hour", "visits", "minutes"]
+# Per-member reports never need single events, only counts and sums per member and
+# day.  Building them from raw facts rolls up first and validates after (see
+# ``valid_rollup``): a member who owns a large share of all rows then reaches the
+# member join, and every per-member step after it, as one row per day.  Building
+# them from stored silver rows (already valid) is a plain aggregation.  Both give
+# the same columns.  Reports by class, facility, product or demographics read
+# silver rows instead: nothing keyed by member follows their join, so adaptive
+# execution stays free to split a skewed join partition.
+
+CHECKIN_DAY_COLUMNS = ["member_id", "checkin_date", "checkins"]
+CLASS_DAY_COLUMNS = ["member_id", "checkin_date", "class_name", "checkins"]
+USAGE_DAY_COLUMNS = ["member_id", "facility_usage_date", "visits", "minutes"]
 RETAIL_DAY_COLUMNS = ["member_id", "retail_date", "product_name", "purchases", "revenue"]
 
 
-def _checkin_aggregates():
-    return [
-        F.count(F.lit(1)).alias("checkins"),
-        F.sum("duration_mins").cast("long").alias("minutes"),
-        F.min("duration_mins").alias("min_duration"),
-        F.max("duration_mins").alias("max_duration"),
-    ]
-
-
 def _usage_aggregates():
     return [F.count(F.lit(1)).alias("visits"), F.sum("duration_mins").cast("long").alias("minutes")]
 
@@ -149,39 +151,40 @@ def _retail_aggregates():
 
 
 def checkin_days(checkins: DataFrame, members: DataFrame) -> DataFrame:
-    """Valid check-ins per member, day and class (count, minutes, shortest, longest) from raw rows."""
-    rolled = valid_rollup(checkins, members, F.to_date("timestamp"), "checkin_date", ["class_name"], _checkin_aggregates())
-    return rolled.select(*CHECKIN_DAY_COLUMNS)
+    """Valid check-ins per member and day, from raw rows."""
+    count = [F.count(F.lit(1)).alias("checkins")]
+    return valid_rollup(checkins, members, F.to_date("timestamp"), "checkin_date", [], count).select(
+        *CHECKIN_DAY_COLUMNS
+    )
 
 
 def checkin_days_of(silver_checkins: DataFrame) -> DataFrame:
     """The same roll-up from stored silver check-ins."""
-    return silver_checkins.groupBy("member_id", "checkin_date", "class_name").agg(*_checkin_aggregates())
+    return silver_checkins.groupBy("member_id", "checkin_date").agg(F.count(F.lit(1)).alias("checkins"))
+
+
+def class_days(checkins: DataFrame, members: DataFrame) -> DataFrame:
+    """Valid check-ins per member, day and class, from raw rows (per-member class preferences)."""
+    count = [F.count(F.lit(1)).alias("checkins")]
+    return valid_rollup(checkins, members, F.to_date("timestamp"), "checkin_date", ["class_name"], count).select(
+        *CLASS_DAY_COLUMNS
+    )
 
 
 def usage_days(usage: DataFrame, members: DataFrame, min_minutes: int = MIN_VISIT_MINUTES) -> DataFrame:
-    """Valid facility visits per member, day, facility and start hour (visits, minutes) from raw rows."""
+    """Valid facility visits per member and day (visits, minutes), from raw rows."""
     long_enough = usage.where(F.col("duration_mins") > min_minutes)
-    rolled = valid_rollup(
-        long_enough,
-        members,
-        F.to_date("timestamp"),
-        "facility_usage_date",
-        ["facility", F.hour("timestamp").alias("hour")],
-        _usage_aggregates(),
-    )
+    rolled = valid_rollup(long_enough, members, F.to_date("timestamp"), "facility_usage_date", [], _usage_aggregates())
     return rolled.select(*USAGE_DAY_COLUMNS)
 
 
 def usage_days_of(silver_usage: DataFrame) -> DataFrame:
     """The same roll-up from stored silver facility usage."""
-    return silver_usage.groupBy(
-        "member_id", "facility_usage_date", "facility", F.hour("timestamp").alias("hour")
-    ).agg(*_usage_aggregates())
+    return silver_usage.groupBy("member_id", "facility_usage_date").agg(*_usage_aggregates())
 
 
 def retail_days(retail: DataFrame, members: DataFrame, min_price: float = MIN_SILVER_PRICE) -> DataFrame:
-    """Valid sales per member, day and product (purchases, exact revenue) from raw rows."""
+    """Valid sales per member, day and product (purchases, exact revenue), from raw rows."""
     priced = retail.where(F.col("price") > F.lit(min_price))
     rolled = valid_rollup(priced, members, F.to_date("timestamp"), "retail_date", ["product_name"], _retail_aggregates())
     return rolled.select(*RETAIL_DAY_COLUMNS)
