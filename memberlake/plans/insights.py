@@ -57,10 +57,10 @@ def latest_checkins(checkins: DataFrame, n: int = 50) -> DataFrame:
 def attendance_streaks(days: DataFrame, as_of: dt.date) -> DataFrame:
     """Per member: longest run of consecutive check-in days (earliest on ties) and the run ending on ``as_of``.
 
-    Days are made distinct first, so a member contributes at most one row per
-    calendar day to the window that numbers them.
+    ``days`` is the check-in roll-up, one row per member and day, so a member
+    contributes at most one row per calendar day to the window that numbers them.
     """
-    days = days.select("member_id", "checkin_date").distinct()
+    days = days.select("member_id", "checkin_date")
     position = F.row_number().over(Window.partitionBy("member_id").orderBy("checkin_date"))
     islands = days.withColumn("__island", F.date_sub("checkin_date", position))
     runs = islands.groupBy("member_id", "__island").agg(
