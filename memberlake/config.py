@@ -31,6 +31,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for a large cluster reading tens of terabytes.  Adaptive
+# execution starts from many shuffle partitions and coalesces them to ~256 MB, so
+# one setting fits both a small daily load and a full rebuild; scans split files
+# into 512 MB tasks; a skewed join partition is split when it is 4x the median and
+# over 512 MB; Parquet writes cap files at ~5M rows so one busy day never becomes
+# one huge file.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxRecordsPerFile": "5000000",
+}
+
+
 def as_of_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date:
     """Resolve the reporting day: explicit argument, then session setting, then default."""
     if as_of is None:
