@@ -15,8 +15,14 @@ from memberlake.sources import bronze, schemas
 
 
 def _report_days(run: Run, tables) -> DataFrame:
-    """Rows per table and date of the landed input (bronze holds exactly these rows)."""
-    frames = [bronze.rows_per_day(t, run.raw[t]) for t in tables]
+    """Rows per table and date as stored in bronze (NULL dates form their own row)."""
+    frames = [
+        bronze.read_bronze(run.lake, t)
+        .groupBy(F.col(bronze.DAY_COLUMN).alias("partition_date"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(t).alias("table_name"), "partition_date", "row_count")
+        for t in tables
+    ]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -31,11 +37,19 @@ def land_feed(run: Run, tables=schemas.FEED_TABLES) -> list[tuple[str, str, int]
 def bronze_ingest(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Land the five raw tables in bronze, one folder per date, and report rows per table and day.
 
-    Raw tables are read with their declared schemas; rows read equal rows written
-    (each count is read from the stored copy and kept in its commit record).
+    Raw tables are read with their declared schemas.  Besides the returned per-day
+    report, the run stores rows read and rows written per table in
+    ``_reports/bronze_ingest``; both counts come from files (the raw input and the
+    stored bronze copy), and the per-day report reuses the copy's file listing.
     """
     run = Run(spark, raw_dir, lake, as_of)
-    land_feed(run)
+    landed = land_feed(run)
+    audit = [
+        (table, rows_read, bronze.read_bronze(run.lake, table).count()) for _layer, table, rows_read in landed
+    ]
+    spark.createDataFrame(audit, "table_name string, rows_read bigint, rows_written bigint").write.mode(
+        "overwrite"
+    ).json(run.lake.report_path("bronze_ingest"))
     return _report_days(run, schemas.FEED_TABLES)
 
 

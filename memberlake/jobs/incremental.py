@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from memberlake.config import ensure_checkpoint_dir
 from memberlake.jobs.common import Run
-from memberlake.operators.joins import broadcast_if_small
+from memberlake.operators.joins import broadcast_if_small, valid_activity
+from memberlake.operators.keyed import first_per_key
 from memberlake.plans import silver as plans
 from memberlake.sources import schemas
 
@@ -47,7 +48,18 @@ def _validated(run: Run, table: str, raw_rows: DataFrame, members: DataFrame) ->
         return plans.silver_facility_usage(raw_rows, members)
     if table == "retail":
         return plans.silver_retail(raw_rows, members)
-    return plans.silver_cancellations(raw_rows, members)
+    # Every valid request is kept; the earliest per member is chosen on read, so
+    # days loaded out of order still give each member its earliest request.
+    valid = valid_activity(raw_rows, members, F.col("timestamp"))
+    return valid.select(
+        "cancel_id", "member_id", "reason", "timestamp", "join_date", F.col("timestamp").alias("cancellation_date")
+    )
+
+
+def cancellation_increments(lake) -> DataFrame:
+    """Silver cancellations from the day increments: each member's earliest valid request, lowest id on ties."""
+    rows = lake.spark.read.parquet(increments_path(lake, "cancellations")).drop(LOAD_DAY)
+    return first_per_key(rows, ["member_id"], [F.col("timestamp").asc(), F.col("cancel_id").asc()])
 
 
 def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:

@@ -117,3 +117,14 @@ def test_refresh_reruns_give_same_counts(spark, sf0001, lake_dir):
     )
     gold_rows = sorted(gold.gold_refresh(spark, sf0001, lake=lake_dir).collect())
     assert gold_rows == sorted(r for r in first if r.layer == "gold")
+
+
+def test_cancellation_increments_keep_each_members_earliest_request(spark, sf001, lake_dir):
+    incremental.new_partitions(spark, sf001, lake=lake_dir)
+    lake = Lake(spark, lake_dir)
+    picked = incremental.cancellation_increments(lake)
+    assert picked.count() == picked.select("member_id").distinct().count()
+    loaded = spark.read.parquet(incremental.increments_path(lake, "cancellations"))
+    earliest = loaded.groupBy("member_id").agg(F.min("timestamp").alias("first"))
+    joined = picked.join(earliest, "member_id")
+    assert joined.where(F.col("timestamp") != F.col("first")).count() == 0
