@@ -79,6 +79,10 @@ class Run:
     def usage_days(self) -> DataFrame:
         return silver.usage_days(self.raw.facility_usage, self.members)
 
+    @cached_property
+    def retail_days(self) -> DataFrame:
+        return silver.retail_days(self.raw.retail, self.members)
+
     # ---- silver rows with the member's demographics, from one validation join ---------
     @cached_property
     def usage_with_demo(self) -> DataFrame:
@@ -88,10 +92,6 @@ class Run:
     def retail_with_demo(self) -> DataFrame:
         return silver.silver_retail(self.raw.retail, self.members, carry=DEMOGRAPHICS)
 
-    @cached_property
-    def retail_days(self) -> DataFrame:
-        return silver.retail_days(self.raw.retail, self.members)
-
     # ---- publishing -----------------------------------------------------------------
     def publish(self, df: DataFrame, layer: str, table: str, partition_by=()) -> DataFrame:
         """Replace a lake table with ``df``, record its commit, and return the stored rows.
