@@ -123,6 +123,7 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
 
 DEFAULT_MEMBER_CUTOFF = dt.date(2025, 5, 31)
 QUARANTINE = "checkins_unknown_member"
+REPLAY_TABLE = "checkins_by_day"
 
 
 def late_member_replay(
@@ -135,21 +136,25 @@ def late_member_replay(
     """Recover check-ins that failed only because their member had not arrived yet.
 
     First load: members signed up on or before ``members_loaded_until`` are known;
-    check-ins are validated against them and rows of unknown (positive) members go
-    to quarantine.  Replay, once all members are loaded: quarantined rows, and the
-    raw rows of members whose joining date changed, are validated again; valid ones
-    join silver, replayed rows leave quarantine.  Returns the final silver table,
-    equal to validating the whole feed against the whole member table.
+    check-ins are validated against them into silver (laid out by check-in day) and
+    rows of unknown positive keys go to quarantine.  Replay, once all members are
+    loaded: days holding rows of members whose joining date changed are rebuilt
+    from the raw rows (only those day folders are replaced, after a checkpoint cuts
+    their lineage), then quarantined rows that are now valid are appended and the
+    rest stay in quarantine.  Returns the final silver table, equal to validating
+    the whole feed against the whole member table.
     """
     run = Run(spark, raw_dir, lake, as_of)
     lake_ = run.lake
     ensure_checkpoint_dir(spark)
+    day = "checkin_date"
+    target = lake_.path("silver", REPLAY_TABLE)
 
     # First load, with the member feed as it stood at the cutoff.
     early_members = plans.silver_members(run.raw.members.where(F.col("timestamp") <= F.lit(members_loaded_until)))
     lake_.write_and_commit(early_members, "silver", "members")
     known = lake_.read("silver", "members")
-    lake_.write_and_commit(plans.silver_checkins(run.raw.checkins, known), "silver", "checkins")
+    lake_.write_and_commit(plans.silver_checkins(run.raw.checkins, known), "silver", REPLAY_TABLE, partition_by=(day,))
     unknown = run.raw.checkins.where(F.col("member_id") > 0).join(
         known.select("member_id"), "member_id", "left_anti"
     ).select(*run.raw.checkins.columns)
@@ -161,17 +166,31 @@ def late_member_replay(
     changed = previous.alias("p").join(members.alias("m"), "member_id").where(
         ~F.col("p.join_date").eqNullSafe(F.col("m.join_date"))
     ).select("member_id")
-    silver_now = lake_.read("silver", "checkins")
+    stored = lake_.read("silver", REPLAY_TABLE)
+    columns = [c for c in stored.columns if c != day] + [day]
+    redone = plans.silver_checkins(run.raw.checkins.join(changed, "member_id", "left_semi"), members)
+    touched = stored.join(changed, "member_id", "left_semi").select(day).union(redone.select(day)).distinct()
+    rebuilt = (
+        stored.join(touched, day, "left_semi")
+        .join(changed, "member_id", "left_anti")
+        .select(*columns)
+        .unionByName(redone.select(*columns))
+        .checkpoint(eager=True)
+    )
+    (
+        rebuilt.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day)
+        .parquet(target)
+    )
     quarantined = lake_.read("quarantine", QUARANTINE)
-    candidates = quarantined.unionByName(run.raw.checkins.join(changed, "member_id", "left_semi").select(*quarantined.columns))
-    kept = silver_now.join(changed, "member_id", "left_anti").select(*silver_now.columns)
-    final = kept.unionByName(plans.silver_checkins(candidates, members))
+    recovered = plans.silver_checkins(quarantined, members).select(*columns)
     still_unknown = quarantined.join(members.select("member_id"), "member_id", "left_anti").select(*quarantined.columns)
-
-    # Both outputs read the paths they replace, so cut their lineage first.
-    final = final.checkpoint(eager=True)
     still_unknown = still_unknown.checkpoint(eager=True)
+    lake_.write(recovered, "silver", REPLAY_TABLE, partition_by=(day,), mode="append")
     lake_.write_and_commit(members, "silver", "members")
-    lake_.write_and_commit(final, "silver", "checkins")
     lake_.write_and_commit(still_unknown, "quarantine", QUARANTINE)
-    return lake_.read("silver", "checkins")
+    final = spark.read.parquet(target)
+    rows = final.count()
+    lake_.commit("silver", REPLAY_TABLE, rows)
+    return final.select(*run.checkins.columns)

@@ -128,3 +128,8 @@ def test_cancellation_increments_keep_each_members_earliest_request(spark, sf001
     earliest = loaded.groupBy("member_id").agg(F.min("timestamp").alias("first"))
     joined = picked.join(earliest, "member_id")
     assert joined.where(F.col("timestamp") != F.col("first")).count() == 0
+
+
+def test_late_member_replay_matches_full_validation_at_scale(spark, sf001, lake_dir):
+    result = incremental.late_member_replay(spark, sf001, lake=lake_dir)
+    assert_same_rows(result, duckdb_over(sf001), sql_text.statement("late_member_replay"))
