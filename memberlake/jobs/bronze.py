@@ -15,14 +15,8 @@ from memberlake.sources import bronze, schemas
 
 
 def _report_days(run: Run, tables) -> DataFrame:
-    """Rows per table and date as stored in bronze (NULL dates form their own row)."""
-    frames = [
-        bronze.read_bronze(run.lake, t)
-        .groupBy(F.col(bronze.DAY_COLUMN).alias("partition_date"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(t).alias("table_name"), "partition_date", "row_count")
-        for t in tables
-    ]
+    """Rows per table and date of the landed input (bronze holds exactly these rows; NULL dates form their own row)."""
+    frames = [bronze.rows_per_day(t, run.raw[t]) for t in tables]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -39,8 +33,8 @@ def bronze_ingest(spark: SparkSession, raw_dir: str, lake: str | None = None, as
 
     Raw tables are read with their declared schemas.  Besides the returned per-day
     report, the run stores rows read and rows written per table in
-    ``_reports/bronze_ingest``; both counts come from files (the raw input and the
-    stored bronze copy), and the per-day report reuses the copy's file listing.
+    ``_reports/bronze_ingest``; both counts come from files (the raw input's
+    footers and the stored bronze copy).
     """
     run = Run(spark, raw_dir, lake, as_of)
     landed = land_feed(run)
