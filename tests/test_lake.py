@@ -133,3 +133,12 @@ def test_cancellation_increments_keep_each_members_earliest_request(spark, sf001
 def test_late_member_replay_matches_full_validation_at_scale(spark, sf001, lake_dir):
     result = incremental.late_member_replay(spark, sf001, lake=lake_dir)
     assert_same_rows(result, duckdb_over(sf001), sql_text.statement("late_member_replay"))
+
+
+def test_bronze_ingest_reports_rows_read_and_written(spark, sf0001, lake_dir):
+    bronze.bronze_ingest(spark, sf0001, lake=lake_dir).collect()
+    audit = {r.table_name: r for r in spark.read.json(os.path.join(lake_dir, "_reports", "bronze_ingest")).collect()}
+    assert set(audit) == {"members", "checkins", "facility_usage", "retail", "cancellations"}
+    for table, row in audit.items():
+        raw_rows = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).count()
+        assert row.rows_read == row.rows_written == raw_rows
