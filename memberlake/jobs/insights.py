@@ -56,6 +56,12 @@ def rolling_attendance(spark: SparkSession, raw_dir: str, lake: str | None = Non
     return insights.rolling_attendance(run.checkin_days, run.as_of)
 
 
+def member_visit_gaps(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
+    """Visit days and the gaps between consecutive visit days per member."""
+    run = Run(spark, raw_dir, lake, as_of)
+    return insights.member_visit_gaps(run.checkin_days, run.as_of)
+
+
 def onboarding_lag(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """How soon members of each plan make their first valid check-in."""
     run = Run(spark, raw_dir, lake, as_of)

@@ -81,6 +81,25 @@ def attendance_streaks(days: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def member_visit_gaps(days: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per member with a check-in: visit days, mean and longest gap between consecutive visit days,
+    and days from the last visit to ``as_of``.
+
+    Gaps are whole days between consecutive distinct visit days (1 = consecutive);
+    with a single visit day the gap statistics are NULL.  ``days`` is the check-in
+    roll-up (one row per member and day), so each member's window is bounded by
+    the calendar.
+    """
+    previous = F.lag("checkin_date").over(Window.partitionBy("member_id").orderBy("checkin_date"))
+    gaps = days.select("member_id", "checkin_date", F.datediff("checkin_date", previous).alias("__gap"))
+    return gaps.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("visit_days"),
+        F.avg("__gap").cast("double").alias("mean_gap_days"),
+        F.max("__gap").alias("longest_gap_days"),
+        F.datediff(F.lit(as_of), F.max("checkin_date")).alias("days_since_last_visit"),
+    )
+
+
 def _week_grid(keys: DataFrame, first_week: str, last_week: dt.date) -> DataFrame:
     """Expand each key row into one row per Monday from ``first_week`` to ``last_week``."""
     weeks = F.sequence(F.col(first_week), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))

@@ -38,6 +38,7 @@ JOBS = {
     "parse_timestamps": insights.parse_timestamps,
     "price_mismatch_report": insights.price_mismatch_report,
     "category_revenue": insights.category_revenue,
+    "member_visit_gaps": insights.member_visit_gaps,
     "table_audit": insights.table_audit,
 }
 
