@@ -54,17 +54,18 @@ def _run_to_end(query) -> None:
         raise query.exception()
 
 
-def _append_files(df: DataFrame, path: str, checkpoint: str) -> None:
+def _append_files(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> None:
     """Append a stream to a Parquet folder exactly once (the sink's log records each batch)."""
-    query = (
+    writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    _run_to_end(query)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    _run_to_end(writer.start())
 
 
 def _replace_each_batch(df: DataFrame, path: str, checkpoint: str) -> None:
@@ -118,7 +119,8 @@ def late_arrivals_quarantine(
     """Split the check-in stream: rows landing over 72 hours after their day go to quarantine, the rest to bronze.
 
     Lateness depends only on the row.  Each branch is its own exactly-once file
-    sink with its own checkpoint.  Returns the quarantine.
+    sink with its own checkpoint; on-time rows are laid out by date like the rest of
+    bronze.  Returns the quarantine.
     """
     run = Run(spark, raw_dir, lake, as_of)
     rows = feed_stream(spark, raw_dir, "checkins", max_files_per_trigger).withColumn("lateness_hours", lateness_hours())
@@ -126,7 +128,12 @@ def late_arrivals_quarantine(
     on_time = rows.where(~(F.col("lateness_hours") > LATE_AFTER_HOURS)).drop("lateness_hours")
     quarantine = run.lake.path("quarantine", "late_checkins")
     _append_files(late, quarantine, _checkpoint(run.lake, "late_arrivals_quarantine"))
-    _append_files(on_time, run.lake.path("bronze", "checkins_on_time"), _checkpoint(run.lake, "on_time_checkins"))
+    _append_files(
+        on_time,
+        run.lake.path("bronze", "checkins_on_time"),
+        _checkpoint(run.lake, "on_time_checkins"),
+        partition_by=("timestamp",),
+    )
     return spark.read.schema(late.schema).parquet(quarantine)
 
 

@@ -43,3 +43,11 @@ def test_several_batches_and_a_restart_change_nothing(spark, odd, split_feed, la
     rows = assert_same_rows(first, duckdb_over(odd), sql_text.statement(name))
     again = JOBS[name](spark, split_feed, lake=lake_dir, max_files_per_trigger=2)
     assert assert_same_rows(again, duckdb_over(odd), sql_text.statement(name)) == rows
+
+
+def test_on_time_rows_land_in_bronze_by_day(spark, odd, lake_dir):
+    late = JOBS["late_arrivals_quarantine"](spark, odd, lake=lake_dir).count()
+    on_time = spark.read.parquet(f"{lake_dir}/bronze/checkins_on_time")
+    raw = spark.read.parquet(f"{odd}/checkins.parquet").count()
+    assert late + on_time.count() == raw
+    assert "timestamp" in on_time.columns
