@@ -14,6 +14,7 @@ from memberlake.operators.joins import broadcast_if_small, valid_activity
 from memberlake.operators.keyed import first_per_key
 from memberlake.plans import silver as plans
 from memberlake.sources import schemas
+from memberlake.sources.lake import Lake
 
 PROCESSED = "processed_loads"
 LOAD_DAY = "load_date"
@@ -121,57 +122,47 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
     return stored_report
 
 
-DEFAULT_MEMBER_CUTOFF = dt.date(2025, 5, 31)
 QUARANTINE = "checkins_unknown_member"
 REPLAY_TABLE = "checkins_by_day"
+REPLAY_DAY = "checkin_date"
 
 
-def late_member_replay(
-    spark: SparkSession,
-    raw_dir: str,
-    lake: str | None = None,
-    as_of=None,
-    members_loaded_until: dt.date = DEFAULT_MEMBER_CUTOFF,
-) -> DataFrame:
-    """Recover check-ins that failed only because their member had not arrived yet.
-
-    First load: members signed up on or before ``members_loaded_until`` are known;
-    check-ins are validated against them into silver (laid out by check-in day) and
-    rows of unknown positive keys go to quarantine.  Replay, once all members are
-    loaded: days holding rows of members whose joining date changed are rebuilt
-    from the raw rows (only those day folders are replaced, after a checkpoint cuts
-    their lineage), then quarantined rows that are now valid are appended and the
-    rest stay in quarantine.  Returns the final silver table, equal to validating
-    the whole feed against the whole member table.
+def first_load_checkins(lake: Lake, checkins: DataFrame, members: DataFrame) -> None:
+    """Load check-ins against the members known so far; quarantine rows of unknown members.
+
+    ``members`` is the silver member table as loaded at this point.  Valid rows go
+    to silver check-ins laid out by check-in day; rows with a positive key that no
+    known member has wait in quarantine for :func:`replay_late_members`.
     """
-    run = Run(spark, raw_dir, lake, as_of)
-    lake_ = run.lake
+    lake.write_and_commit(members, "silver", "members")
+    known = lake.read("silver", "members")
+    lake.write_and_commit(plans.silver_checkins(checkins, known), "silver", REPLAY_TABLE, partition_by=(REPLAY_DAY,))
+    unknown = checkins.where(F.col("member_id") > 0).join(known.select("member_id"), "member_id", "left_anti")
+    lake.write_and_commit(unknown.select(*checkins.columns), "quarantine", QUARANTINE)
+
+
+def replay_late_members(lake: Lake, checkins: DataFrame, members: DataFrame) -> DataFrame:
+    """Re-validate after more members have loaded; return the silver check-in table.
+
+    ``checkins`` are the raw rows, ``members`` the silver member table now loaded.
+    Days holding rows of members whose joining date changed are rebuilt from the
+    raw rows (only those day folders are replaced, after a checkpoint cuts their
+    lineage); quarantined rows that are now valid are appended, and the rest stay
+    in quarantine.  The result equals validating all check-ins against ``members``.
+    """
+    spark = lake.spark
     ensure_checkpoint_dir(spark)
-    day = "checkin_date"
-    target = lake_.path("silver", REPLAY_TABLE)
-
-    # First load, with the member feed as it stood at the cutoff.
-    early_members = plans.silver_members(run.raw.members.where(F.col("timestamp") <= F.lit(members_loaded_until)))
-    lake_.write_and_commit(early_members, "silver", "members")
-    known = lake_.read("silver", "members")
-    lake_.write_and_commit(plans.silver_checkins(run.raw.checkins, known), "silver", REPLAY_TABLE, partition_by=(day,))
-    unknown = run.raw.checkins.where(F.col("member_id") > 0).join(
-        known.select("member_id"), "member_id", "left_anti"
-    ).select(*run.raw.checkins.columns)
-    lake_.write_and_commit(unknown, "quarantine", QUARANTINE)
-
-    # Replay after the full member feed has loaded.
-    members = run.members
-    previous = lake_.read("silver", "members")
+    target = lake.path("silver", REPLAY_TABLE)
+    previous = lake.read("silver", "members")
     changed = previous.alias("p").join(members.alias("m"), "member_id").where(
         ~F.col("p.join_date").eqNullSafe(F.col("m.join_date"))
     ).select("member_id")
-    stored = lake_.read("silver", REPLAY_TABLE)
-    columns = [c for c in stored.columns if c != day] + [day]
-    redone = plans.silver_checkins(run.raw.checkins.join(changed, "member_id", "left_semi"), members)
-    touched = stored.join(changed, "member_id", "left_semi").select(day).union(redone.select(day)).distinct()
+    stored = lake.read("silver", REPLAY_TABLE)
+    columns = [c for c in stored.columns if c != REPLAY_DAY] + [REPLAY_DAY]
+    redone = plans.silver_checkins(checkins.join(changed, "member_id", "left_semi"), members)
+    touched = stored.join(changed, "member_id", "left_semi").select(REPLAY_DAY).union(redone.select(REPLAY_DAY)).distinct()
     rebuilt = (
-        stored.join(touched, day, "left_semi")
+        stored.join(touched, REPLAY_DAY, "left_semi")
         .join(changed, "member_id", "left_anti")
         .select(*columns)
         .unionByName(redone.select(*columns))
@@ -180,17 +171,25 @@ def late_member_replay(
     (
         rebuilt.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day)
+        .partitionBy(REPLAY_DAY)
         .parquet(target)
     )
-    quarantined = lake_.read("quarantine", QUARANTINE)
+    quarantined = lake.read("quarantine", QUARANTINE)
     recovered = plans.silver_checkins(quarantined, members).select(*columns)
     still_unknown = quarantined.join(members.select("member_id"), "member_id", "left_anti").select(*quarantined.columns)
     still_unknown = still_unknown.checkpoint(eager=True)
-    lake_.write(recovered, "silver", REPLAY_TABLE, partition_by=(day,), mode="append")
-    lake_.write_and_commit(members, "silver", "members")
-    lake_.write_and_commit(still_unknown, "quarantine", QUARANTINE)
+    lake.write(recovered, "silver", REPLAY_TABLE, partition_by=(REPLAY_DAY,), mode="append")
+    lake.write_and_commit(members, "silver", "members")
+    lake.write_and_commit(still_unknown, "quarantine", QUARANTINE)
     final = spark.read.parquet(target)
-    rows = final.count()
-    lake_.commit("silver", REPLAY_TABLE, rows)
-    return final.select(*run.checkins.columns)
+    lake.commit("silver", REPLAY_TABLE, final.count())
+    return final.select(*[c for c in checkins.columns], "join_date", REPLAY_DAY)
+
+
+def late_member_replay(spark: SparkSession, raw_dir: str, lake: str, as_of=None) -> DataFrame:
+    """Replay the quarantine of ``lake`` once the extract's full member feed has loaded.
+
+    The lake must hold an earlier :func:`first_load_checkins`.
+    """
+    run = Run(spark, raw_dir, lake, as_of)
+    return replay_late_members(run.lake, run.raw.checkins, run.members)

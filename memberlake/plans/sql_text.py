@@ -25,6 +25,11 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "silver_tables")
 
 
+def with_silver(query: str) -> str:
+    """``query`` preceded by the silver definitions, so it may read the silver tables."""
+    return f"{_read('silver_tables')}\nSELECT * FROM (\n{query.strip().rstrip(';')}\n) AS result"
+
+
 def statement(name: str) -> str:
     """Complete SQL for table ``name``: the silver definitions, then the table's query."""
-    return f"{_read('silver_tables')}\nSELECT * FROM (\n{_read(name)}\n) AS result"
+    return with_silver(_read(name))

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberlake.jobs import bronze, gold, incremental, silver
+from memberlake.jobs.common import Run
+from memberlake.plans import silver as silver_plans
 from memberlake.plans import sql_text
 from memberlake.sources import bronze as bronze_layer
 from memberlake.sources.lake import Lake
@@ -20,7 +22,6 @@ JOBS = {
     "partition_backfill": bronze.partition_backfill,
     "new_partitions": incremental.new_partitions,
     "format_conversion": bronze.format_conversion,
-    "late_member_replay": incremental.late_member_replay,
     "lakehouse_refresh": bronze.lakehouse_refresh,
     "silver_refresh": silver.silver_refresh,
     "gold_refresh": gold.gold_refresh,
@@ -130,9 +131,23 @@ def test_cancellation_increments_keep_each_members_earliest_request(spark, sf001
     assert joined.where(F.col("timestamp") != F.col("first")).count() == 0
 
 
-def test_late_member_replay_matches_full_validation_at_scale(spark, sf001, lake_dir):
-    result = incremental.late_member_replay(spark, sf001, lake=lake_dir)
-    assert_same_rows(result, duckdb_over(sf001), sql_text.statement("late_member_replay"))
+
+@pytest.mark.parametrize("scale", ["odd", "sf001"])
+def test_late_member_replay_equals_validating_everything(spark, request, lake_dir, scale):
+    folder = request.getfixturevalue(scale)
+    run = Run(spark, folder, lake_dir)
+    # A first load that knew only the members who had signed up by the end of May.
+    early = silver_plans.silver_members(run.raw.members.where(F.col("timestamp") <= dt.date(2025, 5, 31)))
+    incremental.first_load_checkins(run.lake, run.raw.checkins, early)
+    lake = Lake(spark, lake_dir)
+    quarantined = lake.read("quarantine", incremental.QUARANTINE).count()
+    assert quarantined > 0
+    result = incremental.replay_late_members(run.lake, run.raw.checkins, run.members)
+    assert_same_rows(result, duckdb_over(folder), sql_text.statement("silver_checkins"))
+    # Replayed rows left quarantine; a second replay changes nothing.
+    assert Lake(spark, lake_dir).read("quarantine", incremental.QUARANTINE).count() < quarantined
+    again = incremental.late_member_replay(spark, folder, lake=lake_dir)
+    assert_same_rows(again, duckdb_over(folder), sql_text.statement("silver_checkins"))
 
 
 def test_bronze_ingest_reports_rows_read_and_written(spark, sf0001, lake_dir):
