@@ -81,7 +81,9 @@ def facility_utilization_daily(spark: SparkSession, raw_dir: str, lake: str | No
 def member_activity_daily(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Per member and day: check-ins, facility visits, purchases and spend."""
     run = Run(spark, raw_dir, lake, as_of)
-    return insights.member_activity_daily(run.checkin_days, run.usage_days, run.retail_days)
+    return insights.member_activity_daily(
+        run.raw.checkins, run.raw.facility_usage, run.raw.retail, run.members
+    )
 
 
 # ---- revenue ------------------------------------------------------------------------------

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlake.functions import month_start, months_between_starts, money, week_start
-from memberlake.operators.joins import enrich
+from memberlake.operators.joins import enrich, valid_rollup
 from memberlake.operators.keyed import first_per_key, ranked_top
 from memberlake.plans.gold import member_retention
-from memberlake.plans.silver import silver_checkins
+from memberlake.plans.silver import MIN_SILVER_PRICE, MIN_VISIT_MINUTES, silver_checkins
 
 def _zero_money():
     """0.00 in the money type."""
@@ -180,34 +180,38 @@ def facility_utilization_daily(usage: DataFrame) -> DataFrame:
     )
 
 
-def member_activity_daily(checkin_days: DataFrame, usage_days: DataFrame, retail_days: DataFrame) -> DataFrame:
-    """Per member and day: check-ins, facility visits, purchases and spend.
+def member_activity_daily(checkins: DataFrame, usage: DataFrame, retail: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member and day: valid check-ins, facility visits, purchases and spend, from raw rows.
 
-    The three daily roll-ups are stacked and summed per (member, day): no full outer
-    join, and every shuffle carries partial sums.
+    The three feeds (each with its own silver filter) are stacked into one
+    (member, day, counts) frame, rolled up once and validated with one member join:
+    validity depends only on the member and the day, so this equals summing the
+    three silver tables, with one member shuffle instead of three.
     """
     zero = F.lit(0).cast("long")
-    parts = [
-        checkin_days.select(
-            "member_id", F.col("checkin_date").alias("activity_date"), F.col("checkins").cast("long").alias("checkins"),
-            zero.alias("facility_visits"), zero.alias("purchases"), _zero_money().alias("spend"),
-        ),
-        usage_days.select(
-            "member_id", F.col("facility_usage_date").alias("activity_date"), zero.alias("checkins"),
-            F.col("visits").cast("long").alias("facility_visits"), zero.alias("purchases"), _zero_money().alias("spend"),
-        ),
-        retail_days.select(
-            "member_id", F.col("retail_date").alias("activity_date"), zero.alias("checkins"), zero.alias("facility_visits"),
-            F.col("purchases").cast("long").alias("purchases"), money(F.col("revenue")).alias("spend"),
-        ),
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return stacked.groupBy("member_id", "activity_date").agg(
-        F.sum("checkins").alias("checkins"),
-        F.sum("facility_visits").alias("facility_visits"),
-        F.sum("purchases").alias("purchases"),
-        money(F.sum("spend")).alias("spend"),
+    one = F.lit(1).cast("long")
+    day = F.to_date("timestamp").alias("__day")
+    stacked = (
+        checkins.select("member_id", day, one.alias("c"), zero.alias("v"), zero.alias("p"), _zero_money().alias("s"))
+        .unionByName(
+            usage.where(F.col("duration_mins") > MIN_VISIT_MINUTES).select(
+                "member_id", day, zero.alias("c"), one.alias("v"), zero.alias("p"), _zero_money().alias("s")
+            )
+        )
+        .unionByName(
+            retail.where(F.col("price") > F.lit(MIN_SILVER_PRICE)).select(
+                "member_id", day, zero.alias("c"), zero.alias("v"), one.alias("p"), money(F.col("price")).alias("s")
+            )
+        )
     )
+    totals = [
+        F.sum("c").alias("checkins"),
+        F.sum("v").alias("facility_visits"),
+        F.sum("p").alias("purchases"),
+        money(F.sum("s")).alias("spend"),
+    ]
+    rolled = valid_rollup(stacked, members, F.col("__day"), "activity_date", [], totals)
+    return rolled.select("member_id", "activity_date", "checkins", "facility_visits", "purchases", "spend")
 
 
 # ---- revenue -------------------------------------------------------------------------
