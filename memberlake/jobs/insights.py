@@ -149,7 +149,7 @@ def member_360(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of
     """One profile row per member: retention, facility use, spend and cancellation."""
     run = Run(spark, raw_dir, lake, as_of)
     return insights.member_360(
-        run.members, run.checkin_days, run.usage_days, run.retail_days, run.cancellations, run.as_of
+        run.members, run.raw.checkins, run.raw.facility_usage, run.raw.retail, run.cancellations, run.as_of
     )
 
 

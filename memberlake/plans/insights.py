@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from memberlake.functions import month_start, months_between_starts, money, week_start
 from memberlake.operators.joins import enrich, valid_rollup
 from memberlake.operators.keyed import first_per_key, ranked_top
-from memberlake.plans.gold import member_retention
+from memberlake.plans.gold import ACTIVE_WINDOW_DAYS
 from memberlake.plans.silver import MIN_SILVER_PRICE, MIN_VISIT_MINUTES, silver_checkins
 
 def _zero_money():
@@ -180,38 +180,54 @@ def facility_utilization_daily(usage: DataFrame) -> DataFrame:
     )
 
 
-def member_activity_daily(checkins: DataFrame, usage: DataFrame, retail: DataFrame, members: DataFrame) -> DataFrame:
-    """Per member and day: valid check-ins, facility visits, purchases and spend, from raw rows.
+def _stacked_activity(checkins: DataFrame, usage: DataFrame, retail: DataFrame) -> DataFrame:
+    """The three raw feeds, each with its own silver filter, as one (member, day, counts) frame.
 
-    The three feeds (each with its own silver filter) are stacked into one
-    (member, day, counts) frame, rolled up once and validated with one member join:
-    validity depends only on the member and the day, so this equals summing the
-    three silver tables, with one member shuffle instead of three.
+    Columns: member_id, __day, c (check-ins), v (facility visits), m (facility
+    minutes), p (purchases), s (spend).
     """
     zero = F.lit(0).cast("long")
     one = F.lit(1).cast("long")
     day = F.to_date("timestamp").alias("__day")
-    stacked = (
-        checkins.select("member_id", day, one.alias("c"), zero.alias("v"), zero.alias("p"), _zero_money().alias("s"))
+    return (
+        checkins.select(
+            "member_id", day, one.alias("c"), zero.alias("v"), zero.alias("m"), zero.alias("p"), _zero_money().alias("s")
+        )
         .unionByName(
             usage.where(F.col("duration_mins") > MIN_VISIT_MINUTES).select(
-                "member_id", day, zero.alias("c"), one.alias("v"), zero.alias("p"), _zero_money().alias("s")
+                "member_id", day, zero.alias("c"), one.alias("v"), F.col("duration_mins").cast("long").alias("m"),
+                zero.alias("p"), _zero_money().alias("s"),
             )
         )
         .unionByName(
             retail.where(F.col("price") > F.lit(MIN_SILVER_PRICE)).select(
-                "member_id", day, zero.alias("c"), zero.alias("v"), one.alias("p"), money(F.col("price")).alias("s")
+                "member_id", day, zero.alias("c"), zero.alias("v"), zero.alias("m"), one.alias("p"),
+                money(F.col("price")).alias("s"),
             )
         )
     )
+
+
+def _activity_days(checkins: DataFrame, usage: DataFrame, retail: DataFrame, members: DataFrame) -> DataFrame:
+    """Valid activity of all three feeds per member and day, from one roll-up and one member join.
+
+    Validity depends only on the member and the day, so this equals summing the
+    three silver tables, with one member shuffle instead of three.
+    """
     totals = [
         F.sum("c").alias("checkins"),
         F.sum("v").alias("facility_visits"),
+        F.sum("m").alias("facility_minutes"),
         F.sum("p").alias("purchases"),
         money(F.sum("s")).alias("spend"),
     ]
-    rolled = valid_rollup(stacked, members, F.col("__day"), "activity_date", [], totals)
-    return rolled.select("member_id", "activity_date", "checkins", "facility_visits", "purchases", "spend")
+    return valid_rollup(_stacked_activity(checkins, usage, retail), members, F.col("__day"), "activity_date", [], totals)
+
+
+def member_activity_daily(checkins: DataFrame, usage: DataFrame, retail: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member and day: valid check-ins, facility visits, purchases and spend, from raw rows."""
+    days = _activity_days(checkins, usage, retail, members)
+    return days.select("member_id", "activity_date", "checkins", "facility_visits", "purchases", "spend")
 
 
 # ---- revenue -------------------------------------------------------------------------
@@ -397,34 +413,41 @@ def cancellation_reasons(cancellations: DataFrame) -> DataFrame:
 
 def member_360(
     members: DataFrame,
-    checkin_days: DataFrame,
-    usage_days: DataFrame,
-    retail_days: DataFrame,
+    checkins: DataFrame,
+    usage: DataFrame,
+    retail: DataFrame,
     cancellations: DataFrame,
     as_of: dt.date,
 ) -> DataFrame:
-    """One profile row per member: attendance, facility use, spend and cancellation."""
-    retention = member_retention(members, checkin_days, cancellations, as_of).select(
-        "member_id", "plan", "join_date", "total_checkins", "last_checkin_date", "active_in_last_30_days", "is_cancelled"
-    )
-    visits = usage_days.groupBy("member_id").agg(
-        F.sum("visits").alias("__visits"), F.sum("minutes").cast("long").alias("__minutes")
+    """One profile row per member: attendance, facility use, spend and cancellation, from raw rows.
+
+    Attendance values are those of the retention report (NULL without check-ins);
+    facility visits, minutes and spend are 0 without activity.  All three feeds come
+    from one stacked roll-up validated with a single member join.
+    """
+    days = _activity_days(checkins, usage, retail, members)
+    attended = F.when(F.col("checkins") > 0, F.col("activity_date"))
+    per_member = days.groupBy("member_id").agg(
+        F.max(attended).alias("__last"),
+        F.sum("checkins").alias("__checkins"),
+        F.sum("facility_visits").alias("__visits"),
+        F.sum("facility_minutes").alias("__minutes"),
+        money(F.sum("spend")).alias("__spend"),
     )
-    spend = retail_days.groupBy("member_id").agg(money(F.sum("revenue")).alias("__spend"))
-    joined = enrich(retention, visits, ["__visits", "__minutes"])
-    joined = enrich(joined, spend, ["__spend"])
+    joined = enrich(members.select("member_id", "plan", "join_date"), per_member, ["__last", "__checkins", "__visits", "__minutes", "__spend"])
     joined = enrich(joined, cancellations, ["cancellation_date", "reason"])
+    since_last = F.datediff(F.lit(as_of), F.col("__last"))
     return joined.select(
         "member_id",
         "plan",
         "join_date",
-        "total_checkins",
-        "last_checkin_date",
-        "active_in_last_30_days",
+        F.when(F.col("__checkins") > 0, F.col("__checkins")).cast("long").alias("total_checkins"),
+        F.col("__last").alias("last_checkin_date"),
+        F.when(since_last <= ACTIVE_WINDOW_DAYS, 1).otherwise(0).alias("active_in_last_30_days"),
         F.coalesce("__visits", F.lit(0)).cast("long").alias("facility_visits"),
         F.coalesce("__minutes", F.lit(0)).cast("long").alias("facility_minutes"),
         money(F.coalesce("__spend", _zero_money())).alias("total_spend"),
-        "is_cancelled",
+        F.when(F.col("cancellation_date").isNotNull(), 1).otherwise(0).alias("is_cancelled"),
         "cancellation_date",
         "reason",
     )
