@@ -75,6 +75,10 @@ class Run:
     def class_days(self) -> DataFrame:
         return silver.class_days(self.raw.checkins, self.members)
 
+    @cached_property
+    def usage_days(self) -> DataFrame:
+        return silver.usage_days(self.raw.facility_usage, self.members)
+
     @cached_property
     def retail_days(self) -> DataFrame:
         return silver.retail_days(self.raw.retail, self.members)
