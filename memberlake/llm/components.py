@@ -37,8 +37,9 @@ def similar_components(bands: DataFrame, load: Callable[[DataFrame], DataFrame],
     """Components of sets whose Jaccard similarity is at least ``percent`` / 100.
 
     ``bands`` has an ``id`` (long) and its hash ``bands`` (array of long) for each distinct set.
-    Sets that share a band, directly or through others, form a group, and only sets of one group
-    are compared.  ``load`` takes a table of ids and gives their distinct ``elements`` sorted as unsigned
+    All sets of a band go to the group of its smallest id, and only sets of one group are compared:
+    any two sets with a common band meet, and groups don't grow by chains of weak matches.
+    ``load`` takes a table of ids and gives their distinct ``elements`` sorted as unsigned numbers
     (array of long) and ``bits`` (a packed signature, or NULL).  Pairs whose signatures estimate a
     similarity under ``floor`` are passed over; all others are decided on the full sets.
 
@@ -49,26 +50,26 @@ def similar_components(bands: DataFrame, load: Callable[[DataFrame], DataFrame],
     entries = bands.select("id", F.explode("bands").alias("band"))
     first = entries.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
     stars = entries.join(first, "band").where("id <> first").select("first", "id").distinct()
-    groups = connected_components(stars, "first", "id")
+    groups = stars.union(stars.select("first", F.col("first").alias("id")).distinct()).checkpoint()
 
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    sizes = groups.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     # A set meets every block of its group; small groups share a task.
     cells = (
-        groups.join(sizes, "component")
+        groups.join(sizes, "first")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "blocks")
+        .select("id", "first", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "blocks")
     )
     tasks = int(bands.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    shared = F.when(F.col("blocks") > 1, F.xxhash64("component", "low", "high")).otherwise(F.pmod(F.xxhash64("component"), F.lit(tasks)))
-    sets = load(groups.select("id"))
-    dealt = cells.join(sets, "id").select(shared.alias("cell"), "component", "low", "high", "own", "id", "elements", "bits")
+    shared = F.when(F.col("blocks") > 1, F.xxhash64("first", "low", "high")).otherwise(F.pmod(F.xxhash64("first"), F.lit(tasks)))
+    sets = load(groups.select("id").distinct())
+    dealt = cells.join(sets, "id").select(shared.alias("cell"), "first", "low", "high", "own", "id", "elements", "bits")
 
     def compare(cell: pa.Table) -> pa.Table:
         table = cell.combine_chunks()
-        order = np.lexsort([table.column(x).to_numpy() for x in ("id", "high", "low", "component")])
-        keys = np.stack([table.column(x).to_numpy()[order] for x in ("component", "low", "high")])
+        order = np.lexsort([table.column(x).to_numpy() for x in ("id", "high", "low", "first")])
+        keys = np.stack([table.column(x).to_numpy()[order] for x in ("first", "low", "high")])
         edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), len(order)]
         column = table.column("elements").combine_chunks() if isinstance(table.column("elements"), pa.ChunkedArray) else table.column("elements")
         values, offsets = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
