@@ -78,10 +78,10 @@ def money(total: ColumnOrName) -> Column:
 # day, hour, minute and second (None: seconds are 0):
 #   yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ssZ (the Z ignored), MM/dd/yyyy HH:mm, yyyyMMddHHmmss
 RECEIPT_LAYOUTS = (
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$", (3, 1, 2, 4, 5, None)),
-    (r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z", (3, 1, 2, 4, 5, None)),
+    (r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z", (1, 2, 3, 4, 5, 6)),
 )
 
 

@@ -44,7 +44,8 @@ class Run:
     # ---- silver, computed from the extract ----------------------------------------
     @cached_property
     def members(self) -> DataFrame:
-        return silver.silver_members(self.raw.members)
+        """Spread anew, so that joins shuffle both sides and adaptive execution can split a hot member."""
+        return silver.silver_members(self.raw.members).hint("rebalance")
 
     @cached_property
     def checkins(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from memberlake.config import ensure_checkpoint_dir
 from memberlake.jobs.common import Run
-from memberlake.operators.joins import broadcast_if_small, valid_activity
+from memberlake.operators.joins import valid_activity
 from memberlake.operators.keyed import first_per_key
 from memberlake.plans import silver as plans
 from memberlake.sources import schemas
@@ -76,7 +76,7 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
     run = Run(spark, raw_dir, lake, as_of)
     lake_ = run.lake
     state = lake_.state_path(PROCESSED)
-    if lake_.exists(state):
+    if lake_.exists(f"{state}/_SUCCESS"):  # a stopped first write leaves a folder without it
         processed = spark.read.schema(schemas.PROCESSED_LOADS).parquet(state)
     else:
         processed = run.raw.processed_loads
@@ -91,7 +91,7 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
     raw_days = per_table[0]
     for frame in per_table[1:]:
         raw_days = raw_days.unionByName(frame)
-    counts = raw_days.join(broadcast_if_small(todo), ["table_name", "partition_date"], "left_semi").groupBy(
+    counts = raw_days.join(todo, ["table_name", "partition_date"], "left_semi").groupBy(
         "table_name", "partition_date"
     ).agg(F.count(F.lit(1)).alias("row_count"))
     report = todo.join(counts, ["table_name", "partition_date"], "left").select(
@@ -103,13 +103,12 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
 
     members = run.members
     for table in schemas.FACT_IDS:
-        days = broadcast_if_small(
-            stored_report.where(F.col("table_name") == table).select(F.col("partition_date").alias("__day"))
-        )
+        days = stored_report.where(F.col("table_name") == table).select(F.col("partition_date").alias("__day"))
         raw_rows = run.raw[table].join(days, F.to_date("timestamp") == F.col("__day"), "left_semi")
         rows = _validated(run, table, raw_rows, members).withColumn(LOAD_DAY, F.to_date("timestamp"))
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", LOAD_DAY)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_DAY)
             .parquet(increments_path(lake_, table))
@@ -159,26 +158,31 @@ def replay_late_members(lake: Lake, checkins: DataFrame, members: DataFrame) ->
     ).select("member_id")
     stored = lake.read("silver", REPLAY_TABLE)
     columns = [c for c in stored.columns if c != REPLAY_DAY] + [REPLAY_DAY]
-    redone = plans.silver_checkins(checkins.join(changed, "member_id", "left_semi"), members)
-    touched = stored.join(changed, "member_id", "left_semi").select(REPLAY_DAY).union(redone.select(REPLAY_DAY)).distinct()
+    # Members that the quarantine waited for are replaced as well, not appended: a replay that was
+    # stopped half-way and runs again then stores each of their rows once.
+    quarantined = lake.read("quarantine", QUARANTINE)
+    arrived = quarantined.join(members, "member_id", "left_semi").select("member_id")
+    replaced = changed.union(arrived).distinct()
+    redone = plans.silver_checkins(checkins.join(changed, "member_id", "left_semi"), members).select(*columns)
+    recovered = plans.silver_checkins(quarantined.join(changed, "member_id", "left_anti"), members).select(*columns)
+    redone = redone.unionByName(recovered)
+    touched = stored.join(replaced, "member_id", "left_semi").select(REPLAY_DAY).union(redone.select(REPLAY_DAY)).distinct()
     rebuilt = (
         stored.join(touched, REPLAY_DAY, "left_semi")
-        .join(changed, "member_id", "left_anti")
+        .join(replaced, "member_id", "left_anti")
         .select(*columns)
-        .unionByName(redone.select(*columns))
+        .unionByName(redone)
         .checkpoint(eager=True)
     )
     (
-        rebuilt.write.mode("overwrite")
+        rebuilt.hint("rebalance", REPLAY_DAY)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(REPLAY_DAY)
         .parquet(target)
     )
-    quarantined = lake.read("quarantine", QUARANTINE)
-    recovered = plans.silver_checkins(quarantined, members).select(*columns)
     still_unknown = quarantined.join(members.select("member_id"), "member_id", "left_anti").select(*quarantined.columns)
     still_unknown = still_unknown.checkpoint(eager=True)
-    lake.write(recovered, "silver", REPLAY_TABLE, partition_by=(REPLAY_DAY,), mode="append")
     lake.write_and_commit(members, "silver", "members")
     lake.write_and_commit(still_unknown, "quarantine", QUARANTINE)
     final = spark.read.parquet(target)

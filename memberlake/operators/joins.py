@@ -36,21 +36,6 @@ def valid_activity(
     )
 
 
-BROADCAST_MAX_ROWS = 100_000  # a side this small is shipped to every task instead of shuffling the other
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The size is checked, not assumed: a counting job runs first (cheap on the small
-    lookup tables this is meant for).  Beyond the bound the join falls back to a
-    shuffle, so a lookup table that unexpectedly grows never overwhelms executors.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def enrich(
     facts: DataFrame,
     dim: DataFrame,

@@ -47,13 +47,9 @@ def bronze_schema(table: str):
 def land(lake: Lake, table: str, raw: DataFrame) -> int:
     """Replace the bronze copy of ``table`` with ``raw``, one folder per date, then commit it.
 
-    Bronze keeps every row, so the committed count is the input's, which a Parquet
-    source answers from file footers without listing the many date folders again.
+    The committed count is that of the stored rows.
     """
-    lake.write(to_bronze(table, raw), "bronze", table, partition_by=(DAY_COLUMN,), count=False)
-    rows = raw.count()
-    lake.commit("bronze", table, rows)
-    return rows
+    return lake.write_and_commit(to_bronze(table, raw), "bronze", table, partition_by=(DAY_COLUMN,))
 
 
 def rows_per_day(table: str, raw: DataFrame) -> DataFrame:

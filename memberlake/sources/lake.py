@@ -21,22 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from memberlake.sources import schemas
 
-# Partitioned outputs estimated below this size are spread over the session's
-# default parallelism by a plain hash repartition (adaptive execution would
-# coalesce a rebalance of so little data into one task writing every folder);
-# larger ones use a rebalance, which adaptive execution splits where one day
-# holds too much data.
-SMALL_WRITE_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Spark's optimizer estimate of ``df``'s size (the statistic behind broadcast choices), if known."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def utc_now_text() -> str:
     """Commit time as ISO-8601 UTC text with microseconds, e.g. 2025-06-02T04:10:12.000000Z."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
@@ -116,11 +100,7 @@ class Lake:
         target = path or self.path(layer, table)
         out = df
         if partition_by:
-            size = estimated_bytes(df)
-            if size is not None and size < SMALL_WRITE_BYTES:
-                out = df.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
-            else:
-                out = df.hint("rebalance", *partition_by)
+            out = df.hint("rebalance", *partition_by)
         writer = out.write.mode(mode).format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -186,7 +166,12 @@ class Lake:
         partition_by: list[str] | tuple[str, ...] = (),
         fmt: str = "parquet",
     ) -> int:
-        """Replace a table, then record its commit.  A failed write leaves no success record."""
+        """Replace a table and record its commit.
+
+        The record says "not finished" while the table is written, so a failed write leaves no
+        success record, not even that of an earlier load.
+        """
+        self.commit(layer, table, 0, success=False)
         rows = self.write(df, layer, table, partition_by=partition_by, fmt=fmt)
         self.commit(layer, table, rows)
         return rows

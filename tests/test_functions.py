@@ -54,3 +54,10 @@ def test_age_bands_and_week_start(spark):
     days = spark.createDataFrame([(dt.date(2025, 6, d),) for d in (29, 30)] + [(dt.date(2025, 7, 6),)], "d date")
     mondays = [r.w for r in days.select(week_start(F.col("d")).alias("w")).collect()]
     assert mondays == [dt.date(2025, 6, 23), dt.date(2025, 6, 30), dt.date(2025, 6, 30)]
+
+
+def test_receipt_time_with_a_trailing_line_break_is_unknown(spark):
+    from memberlake.functions.columns import parse_receipt_time
+
+    df = spark.createDataFrame([("2025-06-02 07:15:33\n",), ("2025-06-02 07:15:33",)], "t string")
+    assert [r[0] is None for r in df.select(parse_receipt_time("t")).collect()] == [True, False]

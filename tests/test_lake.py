@@ -157,3 +157,17 @@ def test_bronze_ingest_reports_rows_read_and_written(spark, sf0001, lake_dir):
     for table, row in audit.items():
         raw_rows = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).count()
         assert row.rows_read == row.rows_written == raw_rows
+
+
+def test_failed_rewrite_leaves_no_success_record(spark, lake_dir):
+    lake = Lake(spark, lake_dir)
+    lake.write_and_commit(spark.range(10), "silver", "numbers")
+    with pytest.raises(Exception):
+        lake.write_and_commit(spark.range(10).select(F.raise_error(F.lit("stopped")).cast("string").alias("id")), "silver", "numbers")
+    assert [r.success for r in lake.commits().collect()] == [False]
+
+
+def test_new_days_survive_a_stopped_first_state_write(spark, sf0001, lake_dir):
+    state = Lake(spark, lake_dir).state_path(incremental.PROCESSED)
+    os.makedirs(state.removeprefix("file:"))  # what a write leaves that was stopped before it finished
+    assert incremental.new_partitions(spark, sf0001, lake=lake_dir).count() == 90

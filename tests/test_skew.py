@@ -14,6 +14,7 @@ from memberlake.jobs import gold, insights
 from memberlake.jobs.common import Run
 from memberlake.plans import sql_text
 from tests.checks import assert_same_rows, duckdb_over
+from tests.conftest import data_dir
 
 HOT = 7
 
@@ -76,3 +77,25 @@ def test_hot_member_reaches_the_join_as_one_row_per_day(spark, skewed_dir):
         f"member_id = {HOT}"
     ).select("timestamp").distinct().count()
     assert hot_rows <= distinct_days <= 100
+
+
+def test_joins_split_a_hot_member(spark, tmp_path):
+    """With several input files and low thresholds, adaptive execution splits the house card's rows."""
+    for table in ("members", "checkins"):
+        spark.read.parquet(os.path.join(data_dir("sf0.01"), f"{table}.parquet")).repartition(12).write.parquet(str(tmp_path / f"{table}.parquet"))
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    }
+    before = {key: spark.conf.get(key) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        checkins = Run(spark, str(tmp_path)).checkins
+        checkins.collect()
+        assert "skew=true" in checkins._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
