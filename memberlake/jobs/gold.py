@@ -38,7 +38,7 @@ def features_churn(spark: SparkSession, raw_dir: str, lake: str | None = None, a
     run = Run(spark, raw_dir, lake, as_of)
     behavior = plans.checkin_behavior(run.checkin_days, run.as_of)
     retention = plans.member_retention(run.members, run.checkin_days, run.cancellations, run.as_of)
-    return _publish(run, "features_churn", plans.features_churn(run.members, behavior, retention))
+    return _publish(run, "features_churn", plans.features_churn(behavior, retention))
 
 
 def monthly_active_members(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
@@ -140,7 +140,7 @@ def refresh_gold(run: Run) -> list[tuple[str, str, int]]:
     write("member_retention", plans.member_retention(members, checkin_days, cancellations, run.as_of))
     write(
         "features_churn",
-        plans.features_churn(members, lake.read("gold", "checkin_behavior"), lake.read("gold", "member_retention")),
+        plans.features_churn(lake.read("gold", "checkin_behavior"), lake.read("gold", "member_retention")),
     )
     write("monthly_active_members", plans.monthly_active_members(checkin_days))
     write("most_popular_amenities", plans.most_popular_amenities(checkins))

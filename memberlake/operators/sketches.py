@@ -19,18 +19,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberlake.config import ensure_checkpoint_dir
 
-def _summaries(key: str, capacity: int, weight: str | None):
+
+def _summaries(key: str, capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         rows = 0
         for batch in batches:
-            if weight is None:
-                rows += len(batch)
-                counts = batch[key].dropna().value_counts()
-            else:
-                rows += int(batch[weight].sum())
-                counts = batch.dropna(subset=[key]).groupby(key)[weight].sum()
+            rows += len(batch)
+            counts = batch[key].dropna().value_counts()
             if counts.empty:
                 continue
             summary = summary.add(counts, fill_value=0).astype("int64")
@@ -51,12 +49,9 @@ def _summaries(key: str, capacity: int, weight: str | None):
     return summarise
 
 
-def frequent_keys(df: DataFrame, key: str, support: float, error: float, weight: str | None = None) -> DataFrame:
+def frequent_keys(df: DataFrame, key: str, support: float, error: float) -> DataFrame:
     """Keys of ``df`` holding more than ``support`` of its rows, with estimated counts.
 
-    With ``weight``, each row counts as that many rows (for pre-aggregated input);
-    the Misra–Gries bounds hold for weighted updates as well.
-
     Guarantees, for ``N`` rows: every key with more than ``support * N`` rows is
     returned; no key with at most ``(support - error) * N`` rows is; each estimate
     is at most ``error / 2 * N`` below the true count and never above it.  The key
@@ -68,11 +63,10 @@ def frequent_keys(df: DataFrame, key: str, support: float, error: float, weight:
         raise ValueError("need 0 < error <= support < 1")
     capacity = math.ceil(2 / error)
     schema = f"{key} long, __count long, __total boolean"
-    columns = [F.col(key).cast("long").alias(key)]
-    if weight is not None:
-        columns.append(F.col(weight).cast("long").alias(weight))
-    summaries = df.select(*columns).mapInPandas(_summaries(key, capacity, weight), schema)
-    merged = summaries.groupBy(key, "__total").agg(F.sum("__count").alias("__count"))
+    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(_summaries(key, capacity), schema)
+    # Keys and total both come from the stored summaries, so ``df`` is read once.
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = summaries.groupBy(key, "__total").agg(F.sum("__count").alias("__count")).checkpoint()
     total = merged.where(F.col("__total")).agg(F.sum("__count")).scalar()
     found = merged.where(~F.col("__total") & (F.col("__count") > F.lit(support - error) * total))
     return found.select(

@@ -18,23 +18,23 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_members(days: DataFrame) -> DataFrame:
-    """Estimated distinct members per check-in day (input: check-in roll-up or silver rows)."""
-    return days.groupBy(F.col("checkin_date").alias("activity_date")).agg(
+def approx_daily_active_members(checkins: DataFrame) -> DataFrame:
+    """Estimated distinct members per check-in day (silver rows)."""
+    return checkins.groupBy(F.col("checkin_date").alias("activity_date")).agg(
         F.approx_count_distinct("member_id", DISTINCT_RSD).alias("active_members_est")
     )
 
 
-def approx_monthly_active_members(days: DataFrame) -> DataFrame:
-    """Estimated distinct members per month number (input: check-in roll-up or silver rows)."""
-    return days.groupBy(F.month("checkin_date").alias("month")).agg(
+def approx_monthly_active_members(checkins: DataFrame) -> DataFrame:
+    """Estimated distinct members per month number (silver rows)."""
+    return checkins.groupBy(F.month("checkin_date").alias("month")).agg(
         F.approx_count_distinct("member_id", DISTINCT_RSD).alias("monthly_active_members_est")
     )
 
 
-def approx_buyers_per_product(retail_days: DataFrame) -> DataFrame:
-    """Estimated distinct buyers per product (input: retail roll-up or silver rows)."""
-    return retail_days.groupBy("product_name").agg(
+def approx_buyers_per_product(retail: DataFrame) -> DataFrame:
+    """Estimated distinct buyers per product (silver rows)."""
+    return retail.groupBy("product_name").agg(
         F.approx_count_distinct("member_id", DISTINCT_RSD).alias("buyers_est")
     )
 
@@ -52,10 +52,7 @@ def duration_percentiles(checkins: DataFrame) -> DataFrame:
     )
 
 
-def frequent_visitors(days: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Members with more than ``support`` of all check-ins, found in one pass (see :func:`frequent_keys`).
-
-    Reads the check-in roll-up, each row weighing its number of check-ins.
-    """
-    found = frequent_keys(days, "member_id", support, error, weight="checkins")
+def frequent_visitors(checkins: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
+    """Members with more than ``support`` of all check-ins, found in one pass over silver rows (see :func:`frequent_keys`)."""
+    found = frequent_keys(checkins, "member_id", support, error)
     return found.select("member_id", F.col("estimate").alias("checkins_est"), F.col("share").alias("share_est"))

@@ -88,24 +88,24 @@ def member_retention(
     )
 
 
-def features_churn(members: DataFrame, behavior: DataFrame, retention: DataFrame) -> DataFrame:
+def features_churn(behavior: DataFrame, retention: DataFrame) -> DataFrame:
     """Per-member churn features: demographics, age band, label flags and check-in activity.
 
-    The weekly rate is :func:`checkin_behavior`'s (NULL without check-ins), not the
-    retention table's.
+    The retention table holds every member with all member columns.  The weekly rate
+    is :func:`checkin_behavior`'s (NULL without check-ins), not the retention table's.
     """
-    flags = retention.select("member_id", "is_cancelled", "active_in_last_30_days")
     activity = behavior.select(
         "member_id", "avg_checkins_per_week", "total_checkins", "weekday_checkins", "weekend_checkins"
     )
-    base = members.select(
+    base = retention.select(
         *MEMBER_COLUMNS,
         F.col("age").alias("member_age"),
         age_group("age").alias("age_group"),
+        "is_cancelled",
+        "active_in_last_30_days",
     )
-    joined = enrich(base, flags, ["is_cancelled", "active_in_last_30_days"])
     joined = enrich(
-        joined, activity, ["avg_checkins_per_week", "total_checkins", "weekday_checkins", "weekend_checkins"]
+        base, activity, ["avg_checkins_per_week", "total_checkins", "weekday_checkins", "weekend_checkins"]
     )
     return joined.select(
         *MEMBER_COLUMNS,

@@ -28,9 +28,9 @@ def _zero_money():
 
 # ---- engagement --------------------------------------------------------------------
 def daily_active_members(days: DataFrame) -> DataFrame:
-    """Distinct members with a check-in per day, from the check-in roll-up."""
+    """Distinct members with a check-in per day: the roll-up has one row for each."""
     return days.groupBy(F.col("checkin_date").alias("activity_date")).agg(
-        F.count_distinct("member_id").alias("active_members")
+        F.count(F.lit(1)).alias("active_members")
     )
 
 

@@ -155,16 +155,22 @@ def rejected_activity(facts: dict[str, DataFrame], members: DataFrame) -> DataFr
 def redelivered_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Ids delivered more than once, with the number of copies and whether all copies agree.
 
-    Copies agree when the group holds a single distinct full row (NULLs equal).
+    Copies agree when all columns are equal (NULLs equal).  Rows are compared by a
+    64-bit hash of their values and of which are NULL, so only ids and hashes are
+    shuffled, and copies of one row are counted before.
     """
     frames = []
     for table, df in tables.items():
         id_column = ID_COLUMNS[table]
-        whole_row = F.struct(*[F.col(c) for c in df.columns])
-        grouped = (
+        whole_row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+        versions = (
             df.where(F.col(id_column).isNotNull())
-            .groupBy(F.col(id_column).alias("source_id"))
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole_row).alias("__versions"))
+            .groupBy(F.col(id_column).alias("source_id"), whole_row.alias("__row"))
+            .agg(F.count(F.lit(1)).alias("__n"))
+        )
+        grouped = (
+            versions.groupBy("source_id")
+            .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("__versions"))
             .where(F.col("copies") > 1)
         )
         frames.append(
