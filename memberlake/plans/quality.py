@@ -218,7 +218,7 @@ def category_revenue(retail: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``retail`` holds silver (valid) sales.  Sales whose code matches no catalog entry
     (or has none) fall into a NULL category, so the categories add up to all revenue.
-    The catalog is broadcast after a size check, so sales are never shuffled by code.
+    Whether the catalog is broadcast is left to Spark's own size check.
     """
     codes = catalog.select(F.col("sku").alias("__sku"), "category")
     keyed = retail.select(normalize_sku_column("sku").alias("__code"), "price")
