@@ -12,6 +12,7 @@ import hashlib
 import ipaddress
 import re
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ HEX = "0123456789abcdef"
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
+_PHONE = r"""(?<![\w.-])(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4})(?![\w-])"""
 _FINDERS = re.compile(
     r"""(?<![A-Za-z0-9._%+-])(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
     |(?P<secret>\b(?:token|secret|password|passwd|api[_-]?key|key)\b["']?\s*[:=]\s*["']?(?P<value>[A-Za-z0-9_\-+/]{16,}))
@@ -36,9 +38,26 @@ _FINDERS = re.compile(
     |(?<![\w-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4})(?![\w-])
     |(?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])
     |(?<![\w.-])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w-])
-    |(?<![\w.-])(?P<phone>\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}|\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4})(?![\w-])""",
+    |"""
+    + _PHONE,
     re.VERBOSE | re.IGNORECASE | re.ASCII,
 )
+_PHONES = re.compile(_PHONE, re.ASCII)
+
+#: How card numbers are grouped: not at all, or four digits and then groups of three to seven.
+_CARD_GROUPS = re.compile(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{3,7}){2,4}", re.ASCII)
+
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        row.split(":")
+        for row in """15:NO 16:BE 18:DK,FI,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA
+        23:AE,GI,IL,IQ,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HU,LB,PL,SV
+        29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC""".split()
+    )
+    for country in countries.split(",")
+}
 
 
 class Permutation:
@@ -161,7 +180,10 @@ def _date(text: str, permute: Permutation, reverse: bool) -> str | None:
 def _ssn(text: str, permute: Permutation, reverse: bool) -> str | None:
     if text[:3] in ("000", "666") or text[0] == "9" or text[4:6] == "00" or text[7:] == "0000":
         return None
-    return _digits(text, permute, reverse, "ssn")
+    while True:
+        text = _digits(text, permute, reverse, "ssn")
+        if text[:3] not in ("000", "666") and text[0] != "9" and text[4:6] != "00" and text[7:] != "0000":
+            return text
 
 
 def _digits(text: str, permute: Permutation, reverse: bool, kind: str) -> str:
@@ -188,23 +210,72 @@ def _secret(value: str, permute: Permutation, reverse: bool) -> str:
 _KINDS: dict[str, Callable] = {"email": _email, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
+class Found(NamedTuple):
+    """A value in a text, its pseudonym, and where the first span began that was rejected before it."""
+
+    start: int
+    end: int
+    kind: str
+    new: str
+    rejected: int | None
+
+
+def _ends(text: str, start: int, end: int, kind: str, inside: bool) -> list[int]:
+    """Where a value from ``start`` on may end, the likeliest first.
+
+    Numbers and words behind a value can look like its last groups, so it may end at each gap.
+    ``inside`` tells that the value begins within a span that was no value.
+    """
+    if kind not in ("iban", "card", "phone"):
+        return [end]
+    ends = [end, *(i for i in range(end - 1, start, -1) if text[i] in " .-" and text[i - 1].isalnum())]
+    # A group that goes on behind a point or slash is part of a date, an address or the like.
+    goes_on = lambda x: text[x : x + 1] in ("/", ".") and text[x + 1 : x + 2].isdigit()
+    if kind == "iban":
+        length = IBAN_LENGTHS.get(text[start : start + 2].upper())
+        wrong = lambda x: len(text[start:x].replace(" ", "")) != length
+        ends = sorted((x for x in ends if not (wrong(x) and goes_on(x))), key=wrong)
+    if kind == "card":
+        ends = sorted((x for x in ends if (x == end and not inside and not goes_on(x)) or _CARD_GROUPS.fullmatch(text, start, x)), key=goes_on)
+    return ends
+
+
+def _next(text: str, at: int, permute: Permutation, reverse: bool) -> Found | None:
+    """The first value from ``at`` on.  Behind the start of a rejected span the search goes on inside it."""
+    rejected, behind = None, at
+    while found := _FINDERS.search(text, at):
+        start, end = found.span()
+        if found["value"] is not None:
+            return Found(end - len(found["value"]), end, "secret", _secret(found["value"], permute, reverse), rejected)
+        spans = [(found.lastgroup, end)]
+        if found.lastgroup == "card" and (phone := _PHONES.match(text, start)):
+            spans.append(("phone", phone.end()))
+        for kind, end in spans:
+            for stop in _ends(text, start, end, kind, start < behind):
+                new = _KINDS[kind](text[start:stop], permute, reverse)
+                if new is not None:
+                    return Found(start, stop, kind, new, rejected)
+                rejected = start if rejected is None else rejected
+            behind = max(behind, end)
+        at = start + 1
+    return None
+
+
 def replace(text: str, permute: Permutation, reverse: bool = False) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
-    n = 0
-
-    def new(found: re.Match) -> str:
-        nonlocal n
-        kind = found.lastgroup if found["value"] is None else "secret"
-        if kind == "secret":
-            n += 1
-            return found[0][: -len(found["value"])] + _secret(found["value"], permute, reverse)
-        changed = _KINDS[kind](found[0], permute, reverse)
-        if changed is None:
-            return found[0]
-        n += 1
-        return changed
-
-    return _FINDERS.sub(new, text), n
+    out, at, n = [], 0, 0
+    while found := _next(text, at, permute, reverse):
+        start, end, kind, new, rejected = found
+        while rejected is not None and kind != "secret":
+            # Spans rejected before must stay so with the pseudonym in them, or it could not be reversed.
+            first = max(rejected - 1, 0)
+            again = _next(text[first:start] + new + text[end : end + 64], rejected - first, permute, reverse)
+            if again is None or again[:3] == (start - first, start - first + len(new), kind):
+                break
+            new = _KINDS[kind](new, permute, reverse)
+        out += [text[at:start], new]
+        at, n = end, n + 1
+    return "".join([*out, text[at:]]), n
 
 
 def pseudonymise(texts: DataFrame, text: str = "text", key: str = DEFAULT_KEY, reverse: bool = False) -> DataFrame:

@@ -155,6 +155,21 @@ def test_pseudonyms_link_equal_values_and_can_be_reversed(spark):
     assert pseudonyms.pseudonymise(changed, key="k", reverse=True).where("doc_id = 1").first().text == text
 
 
+def test_pseudonyms_find_values_next_to_other_numbers_and_words():
+    """All numbers are published examples or made up for the test."""
+    values = ["4111 1111 1111 1111", "ES9121000418450200051332", "AT61 1904 3002 3457 3201", "201-555-0123", "378282246310005"]
+    around = [("", " 12/26"), ("26 ", ""), ("", " in all"), ("", " 123"), ("on 3 ", " from me"), ("AB12 ", " 10.1.2.3"), ("", " 01/02/2001")]
+    for key in "abcdefgh":
+        permute = pseudonyms.Permutation(key)
+        for value in values:
+            for before, after in around:
+                text = f"{before}{value}{after}"
+                changed, n = pseudonyms.replace(text, permute)
+                assert n and value not in changed, text
+                assert pseudonyms.replace(changed, permute, reverse=True)[0] == text
+    assert pseudonyms.replace("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", permute)[1] == 0
+
+
 def test_permutations_are_one_to_one():
     permute = pseudonyms.Permutation("k")
     for size in (1, 2, 3, 10, 97, 1000):
