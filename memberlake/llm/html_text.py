@@ -21,6 +21,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
 
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
+
 #: Elements and name parts (in class, id and role) of page furniture.
 FURNITURE = frozenset("nav aside footer form button select textarea dialog menu".split())
 FURNITURE_NAMES = frozenset(
@@ -72,6 +75,8 @@ class Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag in ("html", "body"):
             return
         if tag in VOID:
@@ -105,8 +110,18 @@ class Tree(HTMLParser):
             self.open = node.parent
 
     def handle_data(self, data: str) -> None:
+        if self.open.tag == "head" and data.strip():
+            self._end_head()
         self.open.parts.append(data)
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        """Closes an open head, whose end tag may be missing; ``anywhere``: also from inside its elements."""
+        node = self.open
+        while anywhere and node is not None and node.tag != "head":
+            node = node.parent
+        if node is not None and node.tag == "head":
+            self.open = node.parent
+
     def _left_out(self, tag: str, attrs: list) -> bool:
         if tag in UNSEEN or tag in FURNITURE:
             return True

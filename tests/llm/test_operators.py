@@ -201,6 +201,15 @@ def test_page_text_leaves_page_furniture_out():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+_BODY = " ".join(["Some words of a longer text that somebody wrote."] * 4)
+
+
+def test_page_text_without_the_end_of_the_head():
+    for start in ("<head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title>", "<head><noscript><link href=x><body>"):
+        assert html_text.main_text(f"<html>{start}<p>{_BODY}") == _BODY
+    assert html_text.main_text(f"<head><title>x</title>{_BODY}") == _BODY
+
+
 def test_repeated_passages_are_found_inside_other_texts(spark, docs, texts, none):
     passage = texts[40][: texts[40].index(".", 500) + 1] if len(texts[40]) > 600 else " ".join(texts[40:44])
     rows = [(i, f"{texts[60 + i]} {passage} {texts[90 + i]}") for i in range(5)] + [(9, texts[59]), (10, None), (11, "")]
