@@ -168,10 +168,10 @@ def measure(tree: Tree) -> None:
 def article(tree: Tree) -> list[Node]:
     """The elements that hold the article, in page order.
 
-    The element with the highest sum of densities leads to it.  An enclosing ``article`` or
-    ``main`` is taken whole.  Otherwise the lowest density on the way from that element up to the
-    body is the threshold, and elements beside that way belong to the article if they reach it
-    (or are main headings).
+    The element with the highest sum of densities leads to it; an ``article`` or else ``main``
+    around it is taken whole.  The lowest density on the way from that element up to the body is
+    the threshold, and elements beside that way belong to the article if they reach it (or are
+    main headings).
     """
     seen = [x for x in tree.nodes if not x.left_out]
     best = max(seen, key=lambda x: x.total)
@@ -181,16 +181,19 @@ def article(tree: Tree) -> list[Node]:
     while node is not None:
         path.append(node)
         node = node.parent
-    for kind in ("article", "main"):
-        if found := [x for x in path if x.tag == kind]:
-            return [found[-1]]
     threshold = min(x.density for x in path)
+    headings = ("h1", "h2")
+    for kind in ("article", "main"):
+        if found := [i for i, x in enumerate(path) if x.tag == kind]:
+            path, headings = path[found[-1] :], ("h1",)
+            best = path[0]
+            break
     kept: list[Node] = []
     for above, below in zip(reversed(path), [*reversed(path[:-1]), None]):
         if below is None:
             break
         for part in above.parts:
-            if isinstance(part, Node) and part is not below and not part.left_out and (part.density >= threshold > 0 or part.tag in ("h1", "h2")):
+            if isinstance(part, Node) and part is not below and not part.left_out and (part.density >= threshold > 0 or part.tag in headings):
                 kept.append(part)
     order = {id(x): i for i, x in enumerate(tree.nodes)}
     return sorted([*kept, best], key=lambda x: order[id(x)])

@@ -210,6 +210,12 @@ def test_page_text_without_the_end_of_the_head():
     assert html_text.main_text(f"<head><title>x</title>{_BODY}") == _BODY
 
 
+def test_page_text_has_all_sibling_articles():
+    one, two = ("".join(f"<p>{name} {i} {_BODY}</p>" for i in range(6)) for name in ("First", "Second"))
+    text = html_text.main_text(f"<body><nav><a href=1>Home</a></nav><main><article>{one}</article><article>{two}</article></main>")
+    assert text.count("First") == text.count("Second") == 6 and "Home" not in text
+
+
 def test_repeated_passages_are_found_inside_other_texts(spark, docs, texts, none):
     passage = texts[40][: texts[40].index(".", 500) + 1] if len(texts[40]) > 600 else " ".join(texts[40:44])
     rows = [(i, f"{texts[60 + i]} {passage} {texts[90 + i]}") for i in range(5)] + [(9, texts[59]), (10, None), (11, "")]
