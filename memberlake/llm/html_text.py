@@ -2,8 +2,8 @@
 
 Body text has many characters for each tag and few of them in links; menus, lists of links and
 adverts do not.  Each element gets that density, each parent the sum of its children's, and the
-parent with the highest sum holds the article.  Elements that name themselves as page furniture
-(``nav``, ``class="cookie-notice"`` and the like) are left out before.
+parent with the highest sum holds the article.  Page furniture is left out before: elements such as
+``nav``, and those with names like ``class="cookie-notice"`` whose density agrees.
 """
 
 from __future__ import annotations
@@ -24,15 +24,19 @@ UNSEEN = frozenset("script style noscript template head title svg math iframe ob
 #: Elements that can stand in a head; any other one ends it.
 IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 #: Elements and name parts (in class, id and role) of page furniture.
-FURNITURE = frozenset("nav aside footer form button select textarea dialog menu".split())
+FURNITURE = frozenset("nav aside footer button select textarea dialog menu".split())
 FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent
     gdpr notice popup modal overlay newsletter subscribe subscription signup login sidebar menu nav navbar navigation
-    breadcrumb breadcrumbs pagination pager toolbar masthead header footer comment comments disqus replies reply
-    respond related recommended recommendations share sharing social widget search contentinfo complementary alert""".split()
+    breadcrumb breadcrumbs pagination pager toolbar masthead header footer related recommended recommendations share sharing social widget search contentinfo complementary alert""".split()
 )
 
+#: Name parts of readers' comments, which are as dense as an article.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+
 #: Text inside these runs on; all other elements start and end a block.
 INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span
@@ -56,10 +60,14 @@ CLOSES: dict[str, tuple[frozenset, frozenset]] = {
 class Node:
     """An element: its parts in page order (texts and elements) and the counts below it."""
 
-    __slots__ = ("tag", "parent", "parts", "left_out", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "left_out", "names", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, left_out: bool = False):
         self.tag, self.parent, self.parts, self.left_out = tag, parent, [], left_out
+        self.names: frozenset = frozenset()  # the sets of furniture names that it has a part of
+        self.clear()
+
+    def clear(self) -> None:
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -95,6 +103,7 @@ class Tree(HTMLParser):
             if last is not None:
                 self.open = last.parent
         node = Node(tag, self.open, self._left_out(tag, attrs))
+        node.names = self._names(tag, attrs)
         self.open.parts.append(node)
         self.nodes.append(node)
         self.open = node
@@ -122,26 +131,74 @@ class Tree(HTMLParser):
         if node is not None and node.tag == "head":
             self.open = node.parent
 
+    def _within(self, *tags: str) -> bool:
+        node = self.open
+        while node is not None and node.tag not in tags:
+            node = node.parent
+        return node is not None
+
     def _left_out(self, tag: str, attrs: list) -> bool:
         if tag in UNSEEN or tag in FURNITURE:
             return True
         if tag == "header":  # an article's own header holds its title
-            node = self.open
-            while node is not None and node.tag not in ("article", "main"):
-                node = node.parent
-            return node is None
-        if tag in ("article", "main") and not any(k in ("class", "id") and re.search(r"\bcomments?\b", v or "", re.I) for k, v in attrs):
-            return False
-        for name, value in attrs:
-            if name in ("hidden",) or (name == "aria-hidden" and value == "true"):
-                return True
-            if name in ("class", "id", "role") and value and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return True
-        return False
+            return not self._within("article", "main")
+        if tag == "label":
+            return self._within("form")
+        return tag not in ("article", "main") and any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
+
+    def _names(self, tag: str, attrs: list) -> frozenset:
+        if tag in HEADINGS:  # their ids are often made from their texts
+            return frozenset()
+        parts = {x for k, v in attrs if k in ("class", "id", "role") and v for x in re.split(r"[^a-z]+", v.lower())}
+        if not COMMENT_NAMES.isdisjoint(parts):
+            return COMMENT_NAMES
+        if tag in ("article", "main"):
+            return frozenset()
+        return FURNITURE_NAMES if tag == "form" or not FURNITURE_NAMES.isdisjoint(parts) else frozenset()
+
+
+def leave_out_furniture(tree: Tree) -> None:
+    """Leaves out elements that their names call furniture, as far as the page's text agrees.
+
+    An element with most of the text stays, unless the page marks its article elsewhere.  Of the
+    others, comments and what lies beside a marked article go, and the rest if it is less dense
+    than the whole page: the text of a short page is no denser than an advert.
+    """
+    _pass_down(tree)
+    measure(tree)
+    if not any(x.names for x in tree.nodes):
+        return
+    marked = [x for x in tree.nodes if x.tag in ("article", "main") and x.chars and not x.left_out and not x.names]
+    marked = [x for x in marked if x.tag == "article"] or marked
+    around, inside = set(), {id(x) for x in marked}
+    for node in marked:
+        while node is not None and id(node) not in around:
+            around.add(id(node))
+            node = node.parent
+    page = tree.root
+    for node in tree.nodes:
+        if id(node.parent) in inside:
+            inside.add(id(node))
+        if node.names and not node.left_out:
+            if 2 * node.chars > page.chars and (id(node) in around or id(node) in inside or not marked):
+                continue
+            beside = marked and id(node) not in around and id(node) not in inside
+            node.left_out = bool(beside) or node.names is COMMENT_NAMES or node.density < page.density
+    _pass_down(tree)
+    measure(tree)
+
+
+def _pass_down(tree: Tree) -> None:
+    """What lies in left-out elements goes with them; parents come first."""
+    for node in tree.nodes:
+        if node.parent is not None and node.parent.left_out:
+            node.left_out = True
 
 
 def measure(tree: Tree) -> None:
     """Counts characters and tags from the leaves up, then sets densities and their sums."""
+    for node in tree.nodes:
+        node.clear()
     for node in reversed(tree.nodes):
         if node.left_out:
             continue
@@ -220,10 +277,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     tree = Tree(html)
-    for node in tree.nodes:  # parents come first, so what lies in left-out elements goes with them
-        if node.parent is not None and node.parent.left_out:
-            node.left_out = True
-    measure(tree)
+    leave_out_furniture(tree)
     return text_of(article(tree))
 
 

@@ -204,6 +204,15 @@ def test_page_text_leaves_page_furniture_out():
 _BODY = " ".join(["Some words of a longer text that somebody wrote."] * 4)
 
 
+def test_page_text_survives_names_and_forms_around_it():
+    parts = f"<h1>Title</h1><p>{_BODY}</p><h2 id='related-work'>Related work</h2><p>{_BODY}</p>"
+    text = f"Title {_BODY} Related work {_BODY}"
+    menu = "<div class='menu'><a href=1>Home</a> <a href=2>News</a></div><div class='ad'>Buy now.</div>"
+    for start, end in [("<div class='layout has-sidebar'>", "</div>"), ("<form id='f'><button>Go</button>", "</form>"), ("<div id='no-comments'><article>", "</article></div>")]:
+        assert html_text.main_text(f"<html><body>{menu}{start}{parts}{end}</body></html>") == text
+        assert html_text.main_text(f"<html><body>{start}{menu}{parts}{end}</body></html>") == text
+
+
 def test_page_text_without_the_end_of_the_head():
     for start in ("<head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title>", "<head><noscript><link href=x><body>"):
         assert html_text.main_text(f"<html>{start}<p>{_BODY}") == _BODY
