@@ -235,3 +235,17 @@ def test_repeated_passages_are_found_inside_other_texts(spark, docs, texts, none
     assert cut[0] == rows[0][1] and cut[9] == texts[59] and cut[10] is None
     assert all(len(cut[i]) < len(rows[i][1]) - 0.6 * len(passage) for i in range(1, 5))
     assert passages.repeated_passages(none).count() == 0
+
+
+def test_repeated_passages_are_found_without_sentence_ends(spark):
+    """Exact copies of 51 words, and copies of 90 with one word changed, inside other words."""
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choice("abcdefghijklm") for _ in range(rng.randint(3, 8))) for _ in range(n)]
+    rows = []
+    for i in range(100):
+        passage = words(51 if i < 50 else 90)
+        changed = passage if i < 50 else [*passage[:45], "other", *passage[46:]]
+        rows += [(k * 1000 + i, " ".join(words(rng.randint(60, 200)) + p + words(rng.randint(60, 200)))) for k, p in enumerate((passage, changed))]
+    rows += [(2000 + i, " ".join(words(300))) for i in range(20)]
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()}
+    assert found <= set(range(1000, 1100)) and len(found) >= 96
