@@ -11,6 +11,7 @@ from memberlake.functions.columns import (
     months_between_starts,
     normalize_sku,
     parse_receipt_time,
+    plain_name,
     ratio_half_up,
     week_start,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "months_between_starts",
     "normalize_sku",
     "parse_receipt_time",
+    "plain_name",
     "ratio_half_up",
     "week_start",
 ]

@@ -73,6 +73,11 @@ def money(total: ColumnOrName) -> Column:
     return _col(total).cast(MONEY)
 
 
+def plain_name(text: ColumnOrName) -> Column:
+    """A name without surrounding white space and in lower case, for comparing spellings."""
+    return F.lower(F.regexp_replace(_col(text), r"^\s+|\s+$", ""))
+
+
 # Layouts of free-text receipt times, tried in this order.  Each is a pattern the
 # whole (trimmed) text must match, with the capture groups holding year, month,
 # day, hour, minute and second (None: seconds are 0):

@@ -14,37 +14,26 @@ from memberlake.jobs.silver import refresh_silver
 from memberlake.sources import bronze, schemas
 
 
-def _report_days(run: Run, tables) -> DataFrame:
-    """Rows per table and date of the landed input (bronze holds exactly these rows; NULL dates form their own row)."""
-    frames = [bronze.rows_per_day(t, run.raw[t]) for t in tables]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
-def land_feed(run: Run, tables=schemas.FEED_TABLES) -> list[tuple[str, str, int]]:
+def land_feed(run: Run, tables=schemas.FEED_TABLES) -> dict[str, bronze.Landed]:
     """Land each raw table in bronze (members first), committing each after its data."""
-    return [("bronze", t, bronze.land(run.lake, t, run.raw[t])) for t in tables]
+    return {table: bronze.land(run.lake, table, run.raw[table]) for table in tables}
 
 
 def bronze_ingest(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Land the five raw tables in bronze, one folder per date, and report rows per table and day.
 
-    Raw tables are read with their declared schemas.  Besides the returned per-day
-    report, the run stores rows read and rows written per table in
-    ``_reports/bronze_ingest``; both counts come from files (the raw input's
-    footers and the stored bronze copy).
+    Raw tables are read with their declared schemas.  The report counts the stored copy (rows
+    without a date form a day of their own).  The run also stores, in ``_reports/bronze_ingest``, the
+    rows read from each raw table beside the rows written, so that a loss shows.
     """
     run = Run(spark, raw_dir, lake, as_of)
     landed = land_feed(run)
-    audit = [
-        (table, rows_read, bronze.read_bronze(run.lake, table).count()) for _layer, table, rows_read in landed
-    ]
+    audit = [(table, result.rows_read, result.rows_written) for table, result in landed.items()]
     spark.createDataFrame(audit, "table_name string, rows_read bigint, rows_written bigint").write.mode(
         "overwrite"
     ).json(run.lake.report_path("bronze_ingest"))
-    return _report_days(run, schemas.FEED_TABLES)
+    days = [(table, day, rows) for table, result in landed.items() for day, rows in result.days]
+    return spark.createDataFrame(days, "table_name string, partition_date date, row_count bigint")
 
 
 def commit_record(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
@@ -63,11 +52,11 @@ def day_slice(
 ) -> DataFrame:
     """One day of facility usage read from the date-partitioned bronze layout.
 
-    Lands the bronze copy first when the lake has none.  Only the day's folder is
+    Lands the bronze copy first unless the lake has a finished one.  Only the day's folder is
     read; rows come back in their raw form with the original start time.
     """
     run = Run(spark, raw_dir, lake, as_of)
-    if not run.lake.exists(run.lake.commit_path("bronze", "facility_usage")):
+    if not run.lake.committed("bronze", "facility_usage"):
         bronze.land(run.lake, "facility_usage", run.raw.facility_usage)
     rows = bronze.read_day(run.lake, "facility_usage", day)
     keep = bronze.KEEP_ORIGINAL["facility_usage"]
@@ -101,7 +90,7 @@ def lakehouse_refresh(spark: SparkSession, raw_dir: str, lake: str | None = None
     failure stops the run.  Returns rows per layer and table.
     """
     run = Run(spark, raw_dir, lake, as_of)
-    counts = land_feed(run)
+    counts = [("bronze", table, result.rows_written) for table, result in land_feed(run).items()]
     run.raw = bronze.BronzeTables(run.lake)
     counts += refresh_silver(run)
     counts += refresh_gold(run)

@@ -6,7 +6,10 @@ refresh job reads the stored silver tables and writes all twelve reports.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberlake.jobs.common import DEMOGRAPHICS, Run
 from memberlake.jobs.silver import refresh_silver
@@ -14,6 +17,8 @@ from memberlake.plans import gold as plans
 from memberlake.plans import silver
 from memberlake.operators.joins import enrich
 from memberlake.plans.silver import MEMBER_COLUMNS
+from memberlake.sources import feeds
+from memberlake.sources.schemas import MONEY
 
 
 def _publish(run: Run, table: str, df: DataFrame) -> DataFrame:
@@ -111,8 +116,21 @@ GOLD_TABLES = (
 )
 
 
-def refresh_gold(run: Run) -> list[tuple[str, str, int]]:
-    """Rebuild all twelve gold tables from the stored silver tables of ``run``'s lake.
+class GoldInput(NamedTuple):
+    """What the gold tables are built from: silver rows, or roll-ups of them (see ``memberlake.plans.rollups``)."""
+
+    members: DataFrame
+    cancellations: DataFrame
+    checkin_days: DataFrame
+    checkins: DataFrame
+    usage_by_member: DataFrame
+    usage_by_time: DataFrame
+    sales_by_member: DataFrame
+    sales_by_day: DataFrame
+
+
+def write_gold(run: Run, given: GoldInput) -> list[tuple[str, str, int]]:
+    """Rebuild all twelve gold tables.
 
     The member-grain tables come first, and features_churn reads them back from
     storage.  Daily and product revenue roll up from the stored day-and-product
@@ -120,42 +138,42 @@ def refresh_gold(run: Run) -> list[tuple[str, str, int]]:
     data; the first failure stops the run.
     """
     lake = run.lake
-
-    def silver_table(name: str) -> DataFrame:
-        return lake.read("silver", name)
-
-    members = silver_table("members").select(*MEMBER_COLUMNS)
-    cancellations = silver_table("cancellations")
-    checkins = silver_table("checkins")
-    usage = silver_table("facility_usage")
-    retail = silver_table("retail")
-    checkin_days = silver.checkin_days_of(checkins)
-
     counts: list[tuple[str, str, int]] = []
 
     def write(table: str, df: DataFrame) -> None:
         counts.append(("gold", table, lake.write_and_commit(df, "gold", table)))
 
-    write("checkin_behavior", plans.checkin_behavior(checkin_days, run.as_of))
-    write("member_retention", plans.member_retention(members, checkin_days, cancellations, run.as_of))
+    members = given.members
+    write("checkin_behavior", plans.checkin_behavior(given.checkin_days, run.as_of))
+    write("member_retention", plans.member_retention(members, given.checkin_days, given.cancellations, run.as_of))
     write(
         "features_churn",
         plans.features_churn(lake.read("gold", "checkin_behavior"), lake.read("gold", "member_retention")),
     )
-    write("monthly_active_members", plans.monthly_active_members(checkin_days))
-    write("most_popular_amenities", plans.most_popular_amenities(checkins))
-    write("facility_usage_by_demo", plans.facility_usage_by_demo(enrich(usage, members, DEMOGRAPHICS)))
-    write("facility_usage_by_time", plans.facility_usage_by_time(usage))
-    write("retail_revenue_by_demo", plans.retail_revenue_by_demo(enrich(retail, members, DEMOGRAPHICS)))
-    write("retail_revenue_by_day_product", plans.retail_revenue_by_day_product(retail))
+    write("monthly_active_members", plans.monthly_active_members(given.checkin_days))
+    write("most_popular_amenities", plans.most_popular_amenities(given.checkins))
+    write("facility_usage_by_demo", plans.facility_usage_by_demo(enrich(given.usage_by_member, members, DEMOGRAPHICS)))
+    write("facility_usage_by_time", plans.facility_usage_by_time(given.usage_by_time))
+    write("retail_revenue_by_demo", plans.retail_revenue_by_demo(enrich(given.sales_by_member, members, DEMOGRAPHICS)))
+    write("retail_revenue_by_day_product", plans.retail_revenue_by_day_product(given.sales_by_day))
     by_day_product = lake.read("gold", "retail_revenue_by_day_product")
     write("retail_revenue_daily", plans.daily_from_day_product(by_day_product))
     write("retail_revenue_by_product", plans.product_from_day_product(by_day_product))
-    write("retail_revenue_by_member", plans.retail_revenue_by_member(silver.retail_days_of(retail)))
+    per_member = given.sales_by_member.groupBy("member_id", "product_name").agg(F.sum("price").cast(MONEY).alias("revenue"))
+    write("retail_revenue_by_member", plans.retail_revenue_by_member(per_member))
     order = {name: i for i, name in enumerate(GOLD_TABLES)}
     return sorted(counts, key=lambda row: order[row[1]])
 
 
+def refresh_gold(run: Run) -> list[tuple[str, str, int]]:
+    """Rebuild all twelve gold tables from the stored silver tables of ``run``'s lake, whatever loads they hold."""
+    members = run.lake.read("silver", "members").select(*MEMBER_COLUMNS)
+    checkins, usage, retail, cancellations = (
+        feeds.read_feed(run.lake, table) for table in ("checkins", "facility_usage", "retail", "cancellations")
+    )
+    return write_gold(run, GoldInput(members, cancellations, silver.checkin_days_of(checkins), checkins, usage, usage, retail, retail))
+
+
 def gold_refresh(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Build silver from the extract, then rebuild all twelve gold tables and report row counts."""
     run = Run(spark, raw_dir, lake, as_of)

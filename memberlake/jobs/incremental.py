@@ -10,24 +10,14 @@ from pyspark.sql import functions as F
 
 from memberlake.config import ensure_checkpoint_dir
 from memberlake.jobs.common import Run
+from memberlake.jobs.gold import GoldInput, write_gold
 from memberlake.operators.joins import valid_activity
-from memberlake.operators.keyed import first_per_key
+from memberlake.plans import rollups
 from memberlake.plans import silver as plans
-from memberlake.sources import schemas
+from memberlake.sources import feeds, schemas
 from memberlake.sources.lake import Lake
 
 PROCESSED = "processed_loads"
-LOAD_DAY = "load_date"
-
-
-def increments_path(lake, table: str) -> str:
-    """Silver rows loaded day by day: ``silver/<table>_increments/load_date=<day>/``.
-
-    Each run replaces exactly the day folders it loads (dynamic partition
-    overwrite), so a run repeated after a stop rewrites its days instead of adding
-    their rows twice.
-    """
-    return lake.path("silver", f"{table}_increments")
 
 
 def ready_days(markers: DataFrame, layer: str = "bronze") -> DataFrame:
@@ -57,10 +47,49 @@ def _validated(run: Run, table: str, raw_rows: DataFrame, members: DataFrame) ->
     )
 
 
-def cancellation_increments(lake) -> DataFrame:
-    """Silver cancellations from the day increments: each member's earliest valid request, lowest id on ties."""
-    rows = lake.spark.read.parquet(increments_path(lake, "cancellations")).drop(LOAD_DAY)
-    return first_per_key(rows, ["member_id"], [F.col("timestamp").asc(), F.col("cancel_id").asc()])
+def processed_days(run: Run) -> DataFrame:
+    """The days recorded as processed in the lake; a new lake takes over those of the extract."""
+    if not run.lake.committed("_state", PROCESSED):
+        run.lake.write_and_commit(run.raw.processed_loads, "_state", PROCESSED)
+    return run.spark.read.schema(schemas.PROCESSED_LOADS).parquet(run.lake.state_path(PROCESSED))
+
+
+def load_days(run: Run, days: DataFrame) -> None:
+    """Validate the raw rows of ``days`` (table_name, partition_date) into the silver tables.
+
+    Each day becomes a load of its table, so that loading it again replaces its rows.
+    """
+    wanted: dict[str, list[dt.date]] = {}
+    for table, day in days.select("table_name", "partition_date").collect():
+        wanted.setdefault(table, []).append(day)
+    for table in schemas.FACT_IDS:
+        dates = wanted.get(table, [])
+        if not dates:
+            continue
+        day = F.to_date("timestamp")
+        rows = _validated(run, table, run.raw[table].where(day.isin(dates)), run.members)
+        feeds.add_loads(run.lake, table, rows.withColumn(feeds.LOAD, day.cast("string")), [d.isoformat() for d in dates])
+
+
+def _find_new_days(run: Run) -> DataFrame:
+    """Stores and returns the new days of all feeds with their raw rows (0 when there are none)."""
+    todo = new_days(run.raw.load_markers, processed_days(run))
+    rows = None
+    for table in schemas.FEED_TABLES:
+        part = run.raw[table].select(F.lit(table).alias("table_name"), F.to_date("timestamp").alias("partition_date"))
+        rows = part if rows is None else rows.unionByName(part)
+    counts = rows.groupBy("table_name", "partition_date").agg(F.count(F.lit(1)).alias("row_count"))
+    report = todo.join(counts, ["table_name", "partition_date"], "left").select(
+        "table_name", "partition_date", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
+    )
+    path = run.lake.report_path("new_partitions")
+    run.lake.write(report, "_reports", "new_partitions", path=path, count=False)
+    return run.spark.read.schema(report.schema).parquet(path)
+
+
+def _record(run: Run, days: DataFrame) -> None:
+    recorded = days.select("table_name", "partition_date", F.current_timestamp().alias("processed_ts"))
+    run.lake.write(recorded, "_state", PROCESSED, mode="append")
 
 
 def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
@@ -68,57 +97,64 @@ def new_partitions(spark: SparkSession, raw_dir: str, lake: str | None = None, a
 
     A day is ready with a successful bronze commit record and new when the
     processed-loads table lacks it.  The run first stores its report (rows per new
-    day, 0 when the raw table has none), then appends each fact table's validated
-    rows of all its new days in one write, and only then records the days as
-    processed.  A second run finds nothing new; a run stopped before the record is
-    written repeats only unrecorded days.
+    day, 0 when the raw table has none), then adds each new day's validated rows to the
+    silver tables, and only then records the days as processed.  A second run finds nothing
+    new; a run stopped before the record is written repeats only unrecorded days.
     """
     run = Run(spark, raw_dir, lake, as_of)
-    lake_ = run.lake
-    state = lake_.state_path(PROCESSED)
-    if lake_.exists(f"{state}/_SUCCESS"):  # a stopped first write leaves a folder without it
-        processed = spark.read.schema(schemas.PROCESSED_LOADS).parquet(state)
-    else:
-        processed = run.raw.processed_loads
-        lake_.write(processed, "_state", PROCESSED, path=state)
-        processed = spark.read.schema(schemas.PROCESSED_LOADS).parquet(state)
-
-    todo = new_days(run.raw.load_markers, processed)
-    per_table = []
-    for table in schemas.FEED_TABLES:
-        rows = run.raw[table].select(F.lit(table).alias("table_name"), F.to_date("timestamp").alias("partition_date"))
-        per_table.append(rows)
-    raw_days = per_table[0]
-    for frame in per_table[1:]:
-        raw_days = raw_days.unionByName(frame)
-    counts = raw_days.join(todo, ["table_name", "partition_date"], "left_semi").groupBy(
-        "table_name", "partition_date"
-    ).agg(F.count(F.lit(1)).alias("row_count"))
-    report = todo.join(counts, ["table_name", "partition_date"], "left").select(
-        "table_name", "partition_date", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
-    )
-    report_path = lake_.report_path("new_partitions")
-    lake_.write(report, "_reports", "new_partitions", path=report_path)
-    stored_report = spark.read.schema(report.schema).parquet(report_path)
+    days = _find_new_days(run)
+    load_days(run, days)
+    _record(run, days)
+    return days
 
-    members = run.members
-    for table in schemas.FACT_IDS:
-        days = stored_report.where(F.col("table_name") == table).select(F.col("partition_date").alias("__day"))
-        raw_rows = run.raw[table].join(days, F.to_date("timestamp") == F.col("__day"), "left_semi")
-        rows = _validated(run, table, raw_rows, members).withColumn(LOAD_DAY, F.to_date("timestamp"))
-        (
-            rows.hint("rebalance", LOAD_DAY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_DAY)
-            .parquet(increments_path(lake_, table))
-        )
-
-    recorded = stored_report.select(
-        "table_name", "partition_date", F.current_timestamp().alias("processed_ts")
-    )
-    lake_.write(recorded, "_state", PROCESSED, path=state, mode="append")
-    return stored_report
+
+def _roll_up(run: Run, changed: dict[str, set[str]]) -> dict[str, DataFrame]:
+    """Bring the roll-ups up to date with the silver tables and return them, merged over all loads.
+
+    Only loads without a roll-up and those in ``changed`` are read.
+    """
+    merged = {}
+    for name, rollup in rollups.ROLLUPS.items():
+        path = run.lake.path("_rollups", name)
+        loads = feeds.loads_of(run.lake, rollup.feed)
+        done = {folder.removeprefix(f"{feeds.LOAD}=") for folder in run.lake.folders(path)}
+        todo = [load for load in loads if load not in done or load in changed.get(rollup.feed, ())]
+        silver_rows = feeds.read_loads(run.lake, rollup.feed)
+        if todo:
+            parts = rollup.of(silver_rows.where(F.col(feeds.LOAD).isin(todo)), feeds.LOAD)
+            run.lake.replace_partitions(parts, path, feeds.LOAD, todo)
+        schema = rollup.of(silver_rows, feeds.LOAD).schema
+        if run.lake.folders(path):
+            stored = run.spark.read.schema(schema).parquet(path).where(F.col(feeds.LOAD).isin(loads))
+        else:
+            stored = run.spark.createDataFrame([], schema)
+        merged[name] = rollup.merged(stored)
+    return merged
+
+
+def incremental_refresh(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
+    """Load only the newly committed days into silver, bring gold up to date, and return the daily summary.
+
+    Members are loaded whole.  Each new day becomes a load of its silver table.  Gold is merged from
+    roll-ups that are kept for each load, so silver rows of earlier loads are not read again, however
+    they came into the table.  Days are recorded as processed after gold is written: a run repeated
+    after a stop replaces the same loads and counts no day twice, and a run without new days changes
+    nothing.
+    """
+    run = Run(spark, raw_dir, lake, as_of)
+    days = _find_new_days(run)
+    run.lake.write_and_commit(run.members, "silver", "members")
+    load_days(run, days)
+    changed: dict[str, set[str]] = {}
+    for table, day in days.select("table_name", "partition_date").collect():
+        changed.setdefault(table, set()).add(day.isoformat())
+    parts = _roll_up(run, changed)
+    members = run.lake.read("silver", "members").select(*plans.MEMBER_COLUMNS)
+    write_gold(run, GoldInput(members, feeds.read_feed(run.lake, "cancellations"), *(parts[name] for name in rollups.GOLD_ORDER)))
+    summary = rollups.daily_summary(parts["checkin_days"], parts["usage_by_time"], parts["sales_by_day"])
+    stored = run.publish(summary, "gold", "daily_summary")
+    _record(run, days)
+    return stored
 
 
 QUARANTINE = "checkins_unknown_member"
@@ -167,6 +203,7 @@ def replay_late_members(lake: Lake, checkins: DataFrame, members: DataFrame) ->
     recovered = plans.silver_checkins(quarantined.join(changed, "member_id", "left_anti"), members).select(*columns)
     redone = redone.unionByName(recovered)
     touched = stored.join(replaced, "member_id", "left_semi").select(REPLAY_DAY).union(redone.select(REPLAY_DAY)).distinct()
+    days = [row[0].isoformat() for row in touched.collect()]
     rebuilt = (
         stored.join(touched, REPLAY_DAY, "left_semi")
         .join(replaced, "member_id", "left_anti")
@@ -174,13 +211,7 @@ def replay_late_members(lake: Lake, checkins: DataFrame, members: DataFrame) ->
         .unionByName(redone)
         .checkpoint(eager=True)
     )
-    (
-        rebuilt.hint("rebalance", REPLAY_DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(REPLAY_DAY)
-        .parquet(target)
-    )
+    lake.replace_partitions(rebuilt, target, REPLAY_DAY, days)
     still_unknown = quarantined.join(members.select("member_id"), "member_id", "left_anti").select(*quarantined.columns)
     still_unknown = still_unknown.checkpoint(eager=True)
     lake.write_and_commit(members, "silver", "members")

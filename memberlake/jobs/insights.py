@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlake.jobs.common import Run
-from memberlake.plans import gold, insights, quality
+from memberlake.plans import dues, gold, insights, occupancy, quality, survival
 from memberlake.sources.schemas import FACT_IDS, FEED_TABLES
 
 
@@ -216,3 +216,28 @@ def category_revenue(spark: SparkSession, raw_dir: str, lake: str | None = None,
     """Valid retail revenue per catalog category, matched by normalised till code."""
     run = Run(spark, raw_dir, lake, as_of)
     return quality.category_revenue(run.retail, run.raw.product_catalog)
+
+
+# ---- use of the facilities ----------------------------------------------------------------
+def facility_peak_occupancy(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
+    """The most visits that each facility held at the same moment of each day."""
+    return occupancy.facility_peak_occupancy(Run(spark, raw_dir, lake, as_of).facility_usage)
+
+
+def gym_visits(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
+    """Each member's facility uses joined into whole gym visits."""
+    return occupancy.gym_visits(Run(spark, raw_dir, lake, as_of).facility_usage)
+
+
+# ---- how long members stay ------------------------------------------------------------------
+def membership_survival(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
+    """How likely the members of each plan are to stay beyond any number of days."""
+    run = Run(spark, raw_dir, lake, as_of)
+    return survival.membership_survival(run.members, run.cancellations, run.as_of)
+
+
+def churn_feature_history(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
+    """Weekly snapshots of each member's recent behaviour, labelled with whether they cancelled soon after."""
+    run = Run(spark, raw_dir, lake, as_of)
+    history = dues.member_plan_history(run.raw.members)
+    return survival.churn_feature_history(run.members, run.cancellations, history, run.checkin_days, run.usage_days, run.retail_days)

@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from memberlake.jobs.common import Run
 from memberlake.plans import silver as plans
 from memberlake.plans.silver import PURCHASES_LAYOUT
+from memberlake.sources import feeds
+
+
+def _publish_feed(run: Run, table: str, rows: DataFrame) -> DataFrame:
+    feeds.replace_feed(run.lake, table, rows)
+    return feeds.read_loads(run.lake, table).select(*rows.columns)
 
 
 def silver_members(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
@@ -22,25 +28,25 @@ def silver_members(spark: SparkSession, raw_dir: str, lake: str | None = None, a
 def silver_checkins(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Check-ins of known members dated on or after joining."""
     run = Run(spark, raw_dir, lake, as_of)
-    return run.publish(run.checkins, "silver", "checkins")
+    return _publish_feed(run, "checkins", run.checkins)
 
 
 def silver_facility_usage(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Facility visits of known members, on or after joining, longer than ten minutes."""
     run = Run(spark, raw_dir, lake, as_of)
-    return run.publish(run.facility_usage, "silver", "facility_usage")
+    return _publish_feed(run, "facility_usage", run.facility_usage)
 
 
 def silver_retail(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Sales to known members, on or after joining, priced above 1.00."""
     run = Run(spark, raw_dir, lake, as_of)
-    return run.publish(run.retail, "silver", "retail")
+    return _publish_feed(run, "retail", run.retail)
 
 
 def silver_cancellations(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
     """Each member's earliest valid cancellation request."""
     run = Run(spark, raw_dir, lake, as_of)
-    return run.publish(run.cancellations, "silver", "cancellations")
+    return _publish_feed(run, "cancellations", run.cancellations)
 
 
 def silver_retail_purchases(spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None) -> DataFrame:
@@ -70,7 +76,7 @@ def refresh_silver(run: Run) -> list[tuple[str, str, int]]:
         "cancellations": plans.silver_cancellations(run.raw.cancellations, stored_members),
     }
     for table, df in facts.items():
-        counts.append(("silver", table, run.lake.write_and_commit(df, "silver", table)))
+        counts.append(("silver", table, feeds.replace_feed(run.lake, table, df)))
     rows = run.lake.write_and_commit(run.retail_purchases, "silver", "retail_purchases", partition_by=PURCHASES_LAYOUT)
     counts.append(("silver", "retail_purchases", rows))
     return counts

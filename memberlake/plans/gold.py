@@ -23,6 +23,11 @@ from memberlake.plans.silver import MEMBER_COLUMNS
 ACTIVE_WINDOW_DAYS = 30  # a member is active with a check-in at most this many days ago
 
 
+def _rows(table: DataFrame):
+    """Rows of a group; a rolled-up table's ``n_rows`` tells how many rows each of its own stands for."""
+    return F.sum("n_rows").cast("long") if "n_rows" in table.columns else F.count(F.lit(1))
+
+
 def checkin_behavior(days: DataFrame, as_of: dt.date) -> DataFrame:
     """Per member with a valid check-in: visit span, counts, weekday/weekend split, rate.
 
@@ -130,7 +135,7 @@ def monthly_active_members(days: DataFrame) -> DataFrame:
 def most_popular_amenities(checkins: DataFrame) -> DataFrame:
     """Check-ins per month number and class as stored (silver rows)."""
     return checkins.groupBy(F.month("checkin_date").alias("month"), "class_name").agg(
-        F.count(F.lit(1)).alias("checkin_count")
+        _rows(checkins).alias("checkin_count")
     )
 
 
@@ -142,16 +147,19 @@ def facility_usage_by_demo(usage: DataFrame) -> DataFrame:
     """
     return usage.groupBy(
         F.col("facility").alias("facility_type"), "gender", age_group("age").alias("age_group")
-    ).agg(F.count(F.lit(1)).alias("usage_count"))
+    ).agg(_rows(usage).alias("usage_count"))
 
 
 def facility_usage_by_time(usage: DataFrame) -> DataFrame:
-    """Visits per facility, weekday name and hour of the (zone-free) start time (silver rows)."""
+    """Visits per facility, weekday name and hour of the (zone-free) start time.
+
+    ``usage`` holds silver rows, or a roll-up that has the ``hour`` in place of the time.
+    """
     return usage.groupBy(
         F.col("facility").alias("facility_type"),
         day_name("facility_usage_date").alias("day_of_week"),
-        F.hour("timestamp").alias("hour"),
-    ).agg(F.count(F.lit(1)).alias("usage_count"))
+        (F.col("hour") if "hour" in usage.columns else F.hour("timestamp")).alias("hour"),
+    ).agg(_rows(usage).alias("usage_count"))
 
 
 def retail_revenue_by_demo(retail: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ standard SQL in the DuckDB dialect and uses the default reporting day, 2025-06-3
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -17,7 +18,8 @@ _HERE = Path(__file__).resolve().parent
 
 @cache
 def _read(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
+    return re.sub(r"\$\{(\w+)\}", lambda other: f"\n{_read(other[1])}\n", text)
 
 
 def available() -> list[str]:

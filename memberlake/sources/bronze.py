@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,19 +45,35 @@ def bronze_schema(table: str):
     return schemas.T.StructType(fields)
 
 
-def land(lake: Lake, table: str, raw: DataFrame) -> int:
-    """Replace the bronze copy of ``table`` with ``raw``, one folder per date, then commit it.
+ROWS_PER_TASK = 2_000_000  # a landing task writes about so many rows at most
 
-    The committed count is that of the stored rows.
-    """
-    return lake.write_and_commit(to_bronze(table, raw), "bronze", table, partition_by=(DAY_COLUMN,))
 
+class Landed(NamedTuple):
+    """What a landing read from the raw table, and what the stored copy holds for each day."""
+
+    rows_read: int
+    days: list[tuple[dt.date | None, int]]
+
+    @property
+    def rows_written(self) -> int:
+        return sum(rows for _, rows in self.days)
 
-def rows_per_day(table: str, raw: DataFrame) -> DataFrame:
-    """(table_name, partition_date, row_count) of a raw table as bronze lays it out."""
-    return to_bronze(table, raw).groupBy(F.col(DAY_COLUMN).alias("partition_date")).agg(
-        F.count(F.lit(1)).alias("row_count")
-    ).select(F.lit(table).alias("table_name"), "partition_date", "row_count")
+
+def land(lake: Lake, table: str, raw: DataFrame) -> Landed:
+    """Replace the bronze copy of ``table`` with ``raw``, one folder per date, then commit it.
+
+    Rows are counted in the raw input before the write, and once, by day, in the stored copy after
+    it; the latter is committed.
+    """
+    rows_read = raw.count()
+    lake.commit("bronze", table, 0, success=False)
+    width = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(width, -(-rows_read // ROWS_PER_TASK))
+    lake.write(to_bronze(table, raw), "bronze", table, partition_by=(DAY_COLUMN,), count=False, tasks=tasks)
+    days = read_bronze(lake, table).groupBy(DAY_COLUMN).count().collect()
+    landed = Landed(rows_read, [tuple(row) for row in days])
+    lake.commit("bronze", table, landed.rows_written)
+    return landed
 
 
 def read_bronze(lake: Lake, table: str) -> DataFrame:
@@ -82,8 +99,10 @@ def read_day(lake: Lake, table: str, day: dt.date) -> DataFrame:
 def replace_day(lake: Lake, table: str, day: dt.date, raw_rows: DataFrame) -> int:
     """Replace one day of a bronze table with the raw rows dated that day (none leaves the day empty).
 
-    Other days' folders are not touched.  The day's commit record follows the data.
+    Other days' folders are not touched.  The day's commit record says "not finished" until its data
+    is written.
     """
+    lake.commit("bronze", table, 0, partition_date=day, success=False)
     rows = to_bronze(table, raw_rows).where(F.col(DAY_COLUMN) == F.lit(day))
     written = lake.write_day(rows.select(*bronze_columns(table)), "bronze", table, DAY_COLUMN, day)
     lake.commit("bronze", table, written, partition_date=day)

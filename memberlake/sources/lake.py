@@ -18,6 +18,7 @@ import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberlake.sources import schemas
 
@@ -63,7 +64,8 @@ class Lake:
             self._reads[key] = reader.load(path)
         return self._reads[key]
 
-    def _forget(self, path: str) -> None:
+    def forget(self, path: str) -> None:
+        """Drop the frames read from ``path``, after it was written."""
         for key in [k for k in self._reads if k[0] == path or k[0].startswith(path + "/") or path.startswith(k[0] + "/")]:
             del self._reads[key]
 
@@ -74,6 +76,19 @@ class Lake:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders right below ``path`` (none when it doesn't exist)."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else []
+        return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+    def committed(self, layer: str, table: str, partition_date: dt.date | None = None) -> bool:
+        """True when the last load of a table (or of one of its days) was recorded as finished."""
+        folder = self.commit_path(layer, table, partition_date)
+        return self.exists(folder) and not self.spark.read.schema(schemas.COMMIT_RECORD).json(folder).where("success").isEmpty()
+
     # ---- writes -------------------------------------------------------------------
     def write(
         self,
@@ -86,6 +101,7 @@ class Lake:
         fmt: str = "parquet",
         path: str | None = None,
         count: bool = True,
+        tasks: int | None = None,
     ) -> int | None:
         """Write ``df`` as a table; return the rows the replaced table now holds.
 
@@ -96,16 +112,20 @@ class Lake:
         footers), not by running the plan twice.  Partitioned writes are rebalanced
         on the partition columns first: each output folder gets few files, and
         adaptive execution splits an oversized day instead of leaving it to one task.
+        With ``tasks`` given, so many tasks write ranges of folders of equal size instead,
+        which is faster for small tables with many folders.
         """
         target = path or self.path(layer, table)
         out = df
-        if partition_by:
+        if partition_by and tasks:
+            out = df.repartitionByRange(tasks, *partition_by, F.xxhash64(*df.columns))
+        elif partition_by:
             out = df.hint("rebalance", *partition_by)
         writer = out.write.mode(mode).format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
-        self._forget(target)
+        self.forget(target)
         if mode != "overwrite" or not count:
             return None
         return self.read_path(target, fmt, df.schema).count()
@@ -120,6 +140,20 @@ class Lake:
         folder = f"{self.path(layer, table)}/{day_column}={day.isoformat()}"
         return self.write(df.drop(day_column), layer, table, path=folder)
 
+    def replace_partitions(self, df: DataFrame, path: str, column: str, touched: list[str]) -> None:
+        """Replace the ``column`` partitions named in ``touched`` by the rows of ``df``, leaving others as they are.
+
+        A dynamic overwrite skips partitions without new rows, so those that hold old rows are emptied.
+        """
+        stale = {f"{column}={value}" for value in touched} & set(self.folders(path))
+        writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(path)
+        if stale:
+            filled = {f"{column}={row[0]}" for row in df.select(F.col(column).cast("string")).distinct().collect()}
+            for folder in sorted(stale - filled):
+                df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+        self.forget(path)
+
     def commit(
         self,
         layer: str,

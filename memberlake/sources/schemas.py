@@ -84,6 +84,40 @@ PROCESSED_LOADS = _schema(
     ("processed_ts", T.TimestampType()),
 )
 
+CLASS_SCHEDULE = _schema(
+    ("session_id", T.LongType()),
+    ("class_name", T.StringType()),
+    ("starts_at", T.TimestampNTZType()),
+    ("capacity", T.IntegerType()),
+    ("instructor", T.StringType()),
+    ("fee", PRICE),
+    ("called_off", T.BooleanType()),
+)
+
+CLASS_BOOKINGS = _schema(
+    ("booking_id", T.LongType()),
+    ("session_id", T.LongType()),
+    ("member_id", T.LongType()),
+    ("booked_at", T.TimestampNTZType()),
+    ("cancelled_at", T.TimestampNTZType()),
+)
+
+MEMBERSHIP_DUES = _schema(
+    ("charge_id", T.LongType()),
+    ("member_id", T.LongType()),
+    ("due_month", T.DateType()),
+    ("charged_on", T.DateType()),
+    ("amount", PRICE),
+    ("status", T.StringType()),
+)
+
+PLAN_PRICES = _schema(
+    ("price_id", T.LongType()),
+    ("plan", T.StringType()),
+    ("valid_from", T.DateType()),
+    ("monthly_fee", PRICE),
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "members": MEMBERS,
     "checkins": CHECKINS,
@@ -93,6 +127,10 @@ RAW_TABLES: dict[str, T.StructType] = {
     "product_catalog": PRODUCT_CATALOG,
     "load_markers": LOAD_MARKERS,
     "processed_loads": PROCESSED_LOADS,
+    "class_schedule": CLASS_SCHEDULE,
+    "class_bookings": CLASS_BOOKINGS,
+    "membership_dues": MEMBERSHIP_DUES,
+    "plan_prices": PLAN_PRICES,
 }
 
 # The five tables of the daily landing feed, in load order (members first).
@@ -104,6 +142,21 @@ FACT_IDS = {
     "retail": "purchase_id",
     "cancellations": "cancel_id",
 }
+# Silver activity tables as stored.
+_SILVER_DATES = {"checkins": "checkin_date", "facility_usage": "facility_usage_date", "retail": "retail_date"}
+SILVER_FEEDS: dict[str, T.StructType] = {
+    table: T.StructType([*RAW_TABLES[table].fields, *_schema(("join_date", T.DateType()), (day, T.DateType())).fields])
+    for table, day in _SILVER_DATES.items()
+} | {
+    "cancellations": _schema(
+        ("cancel_id", T.LongType()),
+        ("member_id", T.LongType()),
+        ("reason", T.StringType()),
+        ("timestamp", T.DateType()),
+        ("join_date", T.DateType()),
+        ("cancellation_date", T.DateType()),
+    )
+}
 # First column of each feed table: its row identifier.
 ID_COLUMNS = {"members": "member_id", **FACT_IDS}
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from memberlake.jobs.common import Run
 from memberlake.plans import silver as plans
-from memberlake.sources import schemas
+from memberlake.sources import feeds, schemas
 from memberlake.sources.lake import Lake
 from memberlake.sources.raw import raw_path
 
+STREAM_LOAD = "stream-"  # the loads of silver check-ins that the stream brings are named so
 LATE_AFTER_HOURS = 72  # rows landing later than this after their day starts are quarantined
 
 
@@ -87,13 +88,29 @@ def _replace_each_batch(df: DataFrame, path: str, checkpoint: str) -> None:
 def stream_ingest(
     spark: SparkSession, raw_dir: str, lake: str | None = None, as_of=None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream check-in files, validate them against members and append them to silver check-ins."""
+    """Stream check-in files, validate them against members and append them to silver check-ins.
+
+    Each batch becomes a load of the silver table, named after its number, which a repeated batch
+    replaces.  Reports read these rows like those of any other load.  Returns what the stream has
+    brought so far.
+    """
     run = Run(spark, raw_dir, lake, as_of)
     members = _stored_members(run)
     valid = plans.silver_checkins(feed_stream(spark, raw_dir, "checkins", max_files_per_trigger), members)
-    target = run.lake.path("silver", "checkins_stream")
-    _append_files(valid, target, _checkpoint(run.lake, "stream_ingest"))
-    return spark.read.schema(valid.schema).parquet(target)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        name = f"{STREAM_LOAD}{batch_id:09d}"
+        feeds.add_loads(run.lake, "checkins", batch.withColumn(feeds.LOAD, F.lit(name)), [name])
+
+    query = (
+        valid.writeStream.foreachBatch(add)
+        .option("checkpointLocation", _checkpoint(run.lake, "stream_ingest"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_to_end(query)
+    stored = feeds.read_loads(run.lake, "checkins")
+    return stored.where(F.col(feeds.LOAD).startswith(STREAM_LOAD)).select(*valid.columns)
 
 
 def streaming_dedupe_checkins(

@@ -19,6 +19,10 @@ TABLES = (
     "product_catalog",
     "load_markers",
     "processed_loads",
+    "class_schedule",
+    "class_bookings",
+    "membership_dues",
+    "plan_prices",
 )
 
 
@@ -40,6 +44,8 @@ def _norm(value):
         return round(value, 6) + 0.0
     if isinstance(value, decimal.Decimal):
         return value.normalize()
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value

@@ -13,6 +13,7 @@ from memberlake.jobs.common import Run
 from memberlake.plans import silver as silver_plans
 from memberlake.plans import sql_text
 from memberlake.sources import bronze as bronze_layer
+from memberlake.sources import feeds
 from memberlake.sources.lake import Lake
 from tests.checks import assert_same_rows, duckdb_over
 
@@ -87,15 +88,15 @@ def test_second_new_partitions_run_finds_nothing(spark, sf0001, lake_dir):
     first = incremental.new_partitions(spark, sf0001, lake=lake_dir).count()
     assert first > 0
     lake = Lake(spark, lake_dir)
-    loaded = spark.read.parquet(incremental.increments_path(lake, "checkins")).count()
+    loaded = feeds.read_feed(Lake(spark, lake_dir), "checkins").count()
     assert incremental.new_partitions(spark, sf0001, lake=lake_dir).count() == 0
-    assert spark.read.parquet(incremental.increments_path(lake, "checkins")).count() == loaded
+    assert feeds.read_feed(Lake(spark, lake_dir), "checkins").count() == loaded
 
 
 def test_new_partitions_repeated_after_a_stop_does_not_double_rows(spark, sf0001, lake_dir, tmp_path):
     incremental.new_partitions(spark, sf0001, lake=lake_dir)
     lake = Lake(spark, lake_dir)
-    loaded = spark.read.parquet(incremental.increments_path(lake, "checkins")).count()
+    loaded = feeds.read_feed(Lake(spark, lake_dir), "checkins").count()
     # Simulate a stop before the days were recorded: restore the processed-days state.
     state = lake.state_path(incremental.PROCESSED)
     seeded = spark.read.parquet(os.path.join(sf0001, "processed_loads.parquet"))
@@ -103,7 +104,7 @@ def test_new_partitions_repeated_after_a_stop_does_not_double_rows(spark, sf0001
     seeded.write.parquet(copy)
     spark.read.parquet(copy).write.mode("overwrite").parquet(state)
     incremental.new_partitions(spark, sf0001, lake=lake_dir)
-    assert spark.read.parquet(incremental.increments_path(lake, "checkins")).count() == loaded
+    assert feeds.read_feed(Lake(spark, lake_dir), "checkins").count() == loaded
 
 
 def test_refresh_reruns_give_same_counts(spark, sf0001, lake_dir):
@@ -120,18 +121,16 @@ def test_refresh_reruns_give_same_counts(spark, sf0001, lake_dir):
     assert gold_rows == sorted(r for r in first if r.layer == "gold")
 
 
-def test_cancellation_increments_keep_each_members_earliest_request(spark, sf001, lake_dir):
+def test_day_loads_keep_each_members_earliest_cancellation(spark, sf001, lake_dir):
     incremental.new_partitions(spark, sf001, lake=lake_dir)
     lake = Lake(spark, lake_dir)
-    picked = incremental.cancellation_increments(lake)
+    picked = feeds.read_feed(lake, "cancellations")
     assert picked.count() == picked.select("member_id").distinct().count()
-    loaded = spark.read.parquet(incremental.increments_path(lake, "cancellations"))
-    earliest = loaded.groupBy("member_id").agg(F.min("timestamp").alias("first"))
+    earliest = feeds.read_loads(lake, "cancellations").groupBy("member_id").agg(F.min("timestamp").alias("first"))
     joined = picked.join(earliest, "member_id")
     assert joined.where(F.col("timestamp") != F.col("first")).count() == 0
 
 
-
 @pytest.mark.parametrize("scale", ["odd", "sf001"])
 def test_late_member_replay_equals_validating_everything(spark, request, lake_dir, scale):
     folder = request.getfixturevalue(scale)
@@ -171,3 +170,30 @@ def test_new_days_survive_a_stopped_first_state_write(spark, sf0001, lake_dir):
     state = Lake(spark, lake_dir).state_path(incremental.PROCESSED)
     os.makedirs(state.removeprefix("file:"))  # what a write leaves that was stopped before it finished
     assert incremental.new_partitions(spark, sf0001, lake=lake_dir).count() == 90
+
+
+def test_day_slice_lands_again_after_a_failed_landing(spark, odd, lake_dir):
+    Lake(spark, lake_dir).commit("bronze", "facility_usage", 0, success=False)
+    assert_same_rows(bronze.day_slice(spark, odd, lake=lake_dir), duckdb_over(odd), sql_text.statement("day_slice"))
+
+
+def test_failed_day_reload_leaves_no_success_record(spark, sf0001, lake_dir):
+    lake, day = Lake(spark, lake_dir), dt.date(2025, 6, 15)
+    raw = spark.read.parquet(os.path.join(sf0001, "checkins.parquet")).where(F.col("timestamp") == day)
+    bronze_layer.replace_day(lake, "checkins", day, raw)
+    assert lake.committed("bronze", "checkins", day)
+    with pytest.raises(Exception):
+        bronze_layer.replace_day(lake, "checkins", day, raw.withColumn("duration_mins", F.raise_error(F.lit("stopped")).cast("int")))
+    assert not lake.committed("bronze", "checkins", day)
+
+
+def test_replay_empties_a_day_whose_only_row_became_invalid(spark, lake_dir):
+    """Member 1's earlier sign-up date turns out to be wrong once the later feed has loaded."""
+    day = dt.date.fromisoformat
+    checkins = spark.createDataFrame(
+        [(1, 1, day("2025-05-01")), (2, 1, day("2025-06-02")), (3, 2, day("2025-06-03"))], "checkin_id long, member_id long, timestamp date"
+    )
+    members = lambda *rows: spark.createDataFrame([(i, day(d)) for i, d in rows], "member_id long, join_date date")
+    incremental.first_load_checkins(Lake(spark, lake_dir), checkins, members((1, "2025-05-01")))
+    result = incremental.replay_late_members(Lake(spark, lake_dir), checkins, members((1, "2025-06-01"), (2, "2025-06-01")))
+    assert sorted(row.checkin_id for row in result.collect()) == [2, 3]
