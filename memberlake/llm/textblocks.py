@@ -24,9 +24,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_BASE = 0x9E3779B97F4A7C15  # odd, so powers of it can be undone modulo 2**64
-_UNBASE = pow(_BASE, -1, 1 << 64)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_BASE = 0x9E3779B97F4A7C15
 
 
 class Block(NamedTuple):
@@ -90,21 +88,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_BASE, _UNBASE)):
-            steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps)
-    return _powers[0][:n], _powers[1][:n]
-
-
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span; equal bytes give equal hashes wherever they stand."""
-    powers, inverse = _up_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    """A 64-bit hash of each byte span; equal bytes give equal hashes wherever they stand.
+
+    Spans are read eight bytes at a time.  Each eight are mixed, then mixed again with their number in
+    the span, and only then summed, so that exchanging parts of a text changes its hash.
+    """
+    lengths = (ends - starts).astype(np.int64)
+    counts = (lengths + 7) // 8
+    total = int(counts.sum())
+    at = np.cumsum(counts) - counts
+    number = np.arange(total) - np.repeat(at, counts)
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))[np.repeat(starts, counts) + 8 * number]
+    filled = np.flatnonzero(counts)
+    beyond = (counts[filled] * 8 - lengths[filled]).astype(np.uint64) * np.uint64(8)
+    eights[at[filled] + counts[filled] - 1] &= np.uint64(0xFFFFFFFFFFFFFFFF) >> beyond
+    parts = mix(mix(eights + np.uint64(_BASE)) + number.astype(np.uint64) * np.uint64(_BASE))
+    sums = np.zeros(len(lengths), np.uint64)
+    if len(filled):
+        sums[filled] = np.add.reduceat(parts, at[filled])
+    return mix(sums + lengths.astype(np.uint64) * np.uint64(_BASE))
 
 
 def shingles(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
