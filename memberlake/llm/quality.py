@@ -18,6 +18,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from memberlake.llm.storage import stored
 from memberlake.llm.textblocks import Block, blocks, find_words, hash_spans, mix, row_slices, rows_of, shingles
 
 #: Hash buckets for word n-grams and again as many for character n-grams.
@@ -146,7 +147,10 @@ def _base(block: Block) -> dict[str, np.ndarray]:
             window = mix(window * np.uint64(0x9E3779B97F4A7C15) + hashes[at + step])
         order = np.argsort(window, kind="stable")
         same = window[order][1:] == window[order][:-1]
-        twice = at[order[np.concatenate((same, [False])) | np.concatenate(([False], same))]]
+        found = np.zeros(len(at), bool)
+        found[1:] |= same
+        found[:-1] |= same
+        twice = at[order[found]]
         np.add.at(repeated, twice, 1)
         np.add.at(repeated, twice + 5, -1)
     covered = np.cumsum(repeated)[: len(hashes)] > 0
@@ -206,10 +210,16 @@ def assess(texts: DataFrame, model: Model | None, carry: list[str], text: str =
     return texts.select(F.col(text).alias("_text"), *carry).mapInArrow(score, schema)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality label; a document labelled both good and bad is left out."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample: int = LABELLED) -> DataFrame:
+    """Texts with their quality label, of ``sample`` documents at most: those with the lowest hashes of their id.
+
+    A document labelled both good and bad is left out.  The documents are chosen by id alone, so that
+    only their texts leave the table.
+    """
     agreed = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("_most"))
-    return docs.select("doc_id", "text").join(agreed.where("quality = _most").drop("_most"), "doc_id")
+    known = docs.select("doc_id").join(agreed.where("quality = _most"), "doc_id").select("doc_id", "quality").distinct()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    return docs.select("doc_id", "text").join(stored(chosen, "labelled"), "doc_id")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
