@@ -33,10 +33,15 @@ def _pieces(path: str) -> pieces.Pieces:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return pieces.Pieces(
-        pieces.before_white_space,
-        lambda texts: [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch(texts, add_special_tokens=False)],
-    )
+    added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    sizes = np.zeros(tokenizer.get_vocab_size() + 1, np.int64)
+    for token, number in tokenizer.get_vocab().items():  # other tokens have one character for each byte
+        sizes[number] = len(token.encode()) if token in added else len(token)
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    return pieces.Pieces(pieces.before_white_space, lambda texts: pieces.encode_joined(texts, encode, sizes))
 
 
 def token_pieces(

@@ -16,6 +16,9 @@ from memberlake.llm.textblocks import SPACE, Block, hash_spans, rows_of
 #: Pieces remembered by a worker before it starts afresh; bounds memory, never changes results.
 REMEMBERED = 800_000
 
+#: Texts put into one for the tokenizer.
+JOINED = 2_000
+
 # Last bytes of the non-ASCII white-space characters, and the bytes that stand before them.
 _WIDE_LAST = np.zeros(256, bool)
 _WIDE_LAST[[0x80, 0x81, 0x82, 0x83, 0x84, 0x85, 0x86, 0x87, 0x88, 0x89, 0x8A, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
@@ -65,6 +68,30 @@ def _spans(block: Block, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(cut))
 
 
+def encode_joined(texts: list[str], encode: Callable[[list[str]], list[np.ndarray]], sizes: np.ndarray) -> list[np.ndarray]:
+    """``encode`` of each text, with many texts put into one where tokens cannot reach across.
+
+    A text that starts with white space and ends without is cut off from its neighbours like a piece
+    of one text, see :func:`before_white_space`.  ``sizes`` holds the bytes of each token; they tell
+    which tokens belong to which text.  Where they don't meet the ends of all texts, each is encoded
+    by itself.
+    """
+    found: list = [None] * len(texts)
+    joined = [i for i, text in enumerate(texts) if text[0] in " \t\n\v\f\r" and not text[-1].isspace()]
+    groups = [joined[i : i + JOINED] for i in range(0, len(joined), JOINED)]
+    for group, ids in zip(groups, encode(["".join([texts[i] for i in group]) for group in groups]) if groups else []):
+        ends = np.cumsum([len(texts[i].encode()) for i in group])
+        reached = np.cumsum(sizes[ids])
+        cuts = np.searchsorted(reached, ends)
+        if cuts[-1] < len(reached) and (reached[cuts] == ends).all() and cuts[-1] == len(reached) - 1:
+            for i, own in zip(group, np.split(ids, cuts[:-1] + 1)):
+                found[i] = own.copy()
+    alone = [i for i, ids in enumerate(found) if ids is None]
+    for i, ids in zip(alone, encode([texts[i] for i in alone])):
+        found[i] = ids
+    return found
+
+
 class Pieces:
     """Values of text pieces, each computed once by ``encode`` (a list of texts to a list)."""
 
