@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 #: Sets compared with each other in one task; larger groups are dealt out in pairs of blocks.
 BLOCK_SETS = 512
@@ -33,7 +33,25 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             return labels
 
 
-def similar_components(bands: DataFrame, load: Callable[[DataFrame], DataFrame], percent: int, floor: float = 0.0) -> DataFrame:
+def band_groups(bands: DataFrame, few_copies: bool = False) -> DataFrame:
+    """(``first``, ``id``) of all ids that share a band with a smaller one, and of each ``first`` itself.
+
+    ``few_copies`` says that no band is in very many rows.  Each band is then shuffled once and its
+    smallest id found in place, instead of being joined to the bands again.
+    """
+    entries = bands.select("id", F.explode("bands").alias("band"))
+    if few_copies:
+        stars = entries.withColumn("first", F.min("id").over(Window.partitionBy("band")))
+    else:
+        first = entries.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
+        stars = entries.join(first, "band")
+    stars = stars.where("id <> first").select("first", "id").distinct()
+    return stars.union(stars.select("first", F.col("first").alias("id")).distinct()).checkpoint()
+
+
+def similar_components(
+    bands: DataFrame, load: Callable[[DataFrame], DataFrame], percent: int, floor: float = 0.0, few_copies: bool = False
+) -> DataFrame:
     """Components of sets whose Jaccard similarity is at least ``percent`` / 100.
 
     ``bands`` has an ``id`` (long) and its hash ``bands`` (array of long) for each distinct set.
@@ -47,11 +65,7 @@ def similar_components(bands: DataFrame, load: Callable[[DataFrame], DataFrame],
     join parts not yet joined in it, so the output stays below its input.  Returns (``id``,
     ``component``) with the smallest id of each component, for ids with a link.
     """
-    entries = bands.select("id", F.explode("bands").alias("band"))
-    first = entries.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    stars = entries.join(first, "band").where("id <> first").select("first", "id").distinct()
-    groups = stars.union(stars.select("first", F.col("first").alias("id")).distinct()).checkpoint()
-
+    groups = band_groups(bands, few_copies)
     sizes = groups.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     # A set meets every block of its group; small groups share a task.
