@@ -11,6 +11,7 @@ import datetime
 import hashlib
 import ipaddress
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-#: Key used when none is given; give a secret one in production.
-DEFAULT_KEY = "memberlake"
+#: Session setting with the secret key.
+KEY_CONF = "spark.memberlake.pseudonymKey"
 
 DIGITS = "0123456789"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -278,14 +279,18 @@ def replace(text: str, permute: Permutation, reverse: bool = False) -> tuple[str
     return "".join([*out, text[at:]]), n
 
 
-def pseudonymise(texts: DataFrame, text: str = "text", key: str = DEFAULT_KEY, reverse: bool = False) -> DataFrame:
+def pseudonymise(texts: DataFrame, text: str = "text", key: str | None = None, reverse: bool = False) -> DataFrame:
     """Replaces personal data in ``text`` and adds ``n_replaced``; all other columns stay.
 
     Handles e-mail names, card numbers with a right check digit, IBANs, IPv4 addresses, dates
     (1900 to 2099), US social security numbers, phone numbers and keys or tokens that are named
     as such.  Numbers that fail validation stay as they are.  NULL texts stay NULL.  ``reverse``
     with the same key restores dates, numbers and names.
+
+    Without ``key`` that of the session counts (``spark.memberlake.pseudonymKey``).  If there is none,
+    the call makes up its own, which nobody can reverse or link to other runs.
     """
+    key = key or texts.sparkSession.conf.get(KEY_CONF, None) or secrets.token_hex(32)
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         permute = Permutation(key)
