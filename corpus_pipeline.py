@@ -11,9 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from memberlake.llm import near_duplicates, packing, passages, pseudonyms, quality
-
-#: So many ids with several rows are sent to every task; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+from memberlake.llm.storage import stored
 
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -28,8 +26,8 @@ def _with_row_keys(docs: DataFrame) -> DataFrame:
     without one, get keys above all ids.  ``_shared`` tells that other rows may have the same key.
     """
     known = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min(F.xxhash64("text")).alias("_first"))
-    known = known.where("n > 1").select(F.col("doc_id").alias("_id"), "_first").checkpoint()
-    joined = docs.join(F.broadcast(known) if known.count() <= BROADCAST_IDS else known, F.col("doc_id") == F.col("_id"), "left")
+    known = stored(known.where("n > 1").select(F.col("doc_id").alias("_id"), "_first"), "shared-ids")
+    joined = docs.join(known, F.col("doc_id") == F.col("_id"), "left")
     other = F.col("doc_id").isNull() | F.coalesce(F.xxhash64("text") != F.col("_first"), F.lit(False))
     own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
     keys = {"_row": F.when(other, own).otherwise(F.col("doc_id").cast("long")), "_shared": F.col("doc_id").isNull() | F.col("_id").isNotNull()}
