@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from memberlake import config
 from memberlake.plans import silver
+from memberlake.sources.erasure import without_erased
 from memberlake.sources.lake import Lake
 from memberlake.sources.raw import RawTables
 
@@ -21,7 +22,7 @@ class Run:
 
     Silver tables are built lazily and memoised as DataFrame objects, so a job that
     uses one silver table in several branches gets a single plan in which Spark can
-    reuse the shared scans and shuffles.
+    reuse the shared scans and shuffles.  Raw rows of members erased from the lake are left out.
     """
 
     def __init__(
@@ -33,7 +34,7 @@ class Run:
     ):
         self.spark = spark
         self.raw_dir = raw_dir
-        self.raw = RawTables(spark, raw_dir)
+        self.raw = RawTables(spark, raw_dir, lambda rows: without_erased(self.lake, rows))
         self._lake_arg = lake
         self.as_of = config.as_of_date(spark, as_of)
 

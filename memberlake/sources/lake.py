@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from memberlake.sources import schemas
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a partition value
+
+
 def utc_now_text() -> str:
     """Commit time as ISO-8601 UTC text with microseconds, e.g. 2025-06-02T04:10:12.000000Z."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
@@ -56,7 +59,7 @@ class Lake:
 
     def read_path(self, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
         """A stored table; repeated reads in one run share one file listing."""
-        key = (path, fmt, schema.json() if schema is not None else None)
+        key = (path, fmt, schema if schema is None or isinstance(schema, str) else schema.json())
         if key not in self._reads:
             reader = self.spark.read.format(fmt)
             if schema is not None:
@@ -140,16 +143,17 @@ class Lake:
         folder = f"{self.path(layer, table)}/{day_column}={day.isoformat()}"
         return self.write(df.drop(day_column), layer, table, path=folder)
 
-    def replace_partitions(self, df: DataFrame, path: str, column: str, touched: list[str]) -> None:
+    def replace_partitions(self, df: DataFrame, path: str, column: str, touched: list[str | None]) -> None:
         """Replace the ``column`` partitions named in ``touched`` by the rows of ``df``, leaving others as they are.
 
         A dynamic overwrite skips partitions without new rows, so those that hold old rows are emptied.
         """
-        stale = {f"{column}={value}" for value in touched} & set(self.folders(path))
+        folder_of = lambda value: f"{column}={NULL_PARTITION if value is None else value}"
+        stale = set(map(folder_of, touched)) & set(self.folders(path))
         writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(path)
         if stale:
-            filled = {f"{column}={row[0]}" for row in df.select(F.col(column).cast("string")).distinct().collect()}
+            filled = {folder_of(row[0]) for row in df.select(F.col(column).cast("string")).distinct().collect()}
             for folder in sorted(stale - filled):
                 df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
         self.forget(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlake.sources import schemas
@@ -23,14 +25,15 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy accessors to the landing-zone tables of one extract."""
+    """Lazy accessors to the landing-zone tables of one extract, each passed through ``screen``."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, screen: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.screen = screen
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, table)
+        return self.screen(read_raw(self.spark, self.raw_dir, table))
 
     @property
     def members(self) -> DataFrame:

@@ -15,6 +15,7 @@ from memberlake.jobs.common import Run
 from memberlake.plans import silver as plans
 from memberlake.sources import feeds, schemas
 from memberlake.sources.lake import Lake
+from memberlake.sources.erasure import without_erased
 from memberlake.sources.raw import raw_path
 
 STREAM_LOAD = "stream-"  # the loads of silver check-ins that the stream brings are named so
@@ -118,7 +119,8 @@ def streaming_dedupe_checkins(
 ) -> DataFrame:
     """Land each check-in id once: later copies are dropped across batches and restarts."""
     run = Run(spark, raw_dir, lake, as_of)
-    unique = feed_stream(spark, raw_dir, "checkins", max_files_per_trigger).dropDuplicates(["checkin_id"])
+    rows = without_erased(run.lake, feed_stream(spark, raw_dir, "checkins", max_files_per_trigger))
+    unique = rows.dropDuplicates(["checkin_id"])
     target = run.lake.path("bronze", "checkins_unique")
     _append_files(unique, target, _checkpoint(run.lake, "streaming_dedupe_checkins"))
     return spark.read.schema(unique.schema).parquet(target)
@@ -140,7 +142,8 @@ def late_arrivals_quarantine(
     bronze.  Returns the quarantine.
     """
     run = Run(spark, raw_dir, lake, as_of)
-    rows = feed_stream(spark, raw_dir, "checkins", max_files_per_trigger).withColumn("lateness_hours", lateness_hours())
+    rows = without_erased(run.lake, feed_stream(spark, raw_dir, "checkins", max_files_per_trigger))
+    rows = rows.withColumn("lateness_hours", lateness_hours())
     late = rows.where(F.col("lateness_hours") > LATE_AFTER_HOURS)
     on_time = rows.where(~(F.col("lateness_hours") > LATE_AFTER_HOURS)).drop("lateness_hours")
     quarantine = run.lake.path("quarantine", "late_checkins")
