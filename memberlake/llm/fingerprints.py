@@ -2,9 +2,9 @@
 
 A fingerprint keeps every hash of a five-word shingle below a fixed fraction of all hashes.  As the
 fraction is the same for all texts, a short text's fingerprint is comparable with a part of a long
-one's, and the union of two fingerprints is that of both texts together.  Texts with few shingles
-keep their lowest hashes beyond the fraction, so that they can be compared as well.  All work is
-done by Spark's own expressions.
+one's.  Texts with few shingles keep their lowest hashes beyond the fraction, so that they can be
+compared as well; ``merged`` and ``likeness`` use only hashes that both fingerprints keep.  All work
+is done by Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -52,14 +52,29 @@ def as_text(fingerprint: Column | str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
+def _limit(a: str, b: str) -> Column:
+    """The highest hash that both fingerprints are sure to keep."""
+    top = lambda x: F.coalesce(F.element_at(x, -1), F.lit(BOUND))
+    return F.greatest(F.lit(BOUND), F.least(top(F.col(a)), top(F.col(b))))
+
+
+def merged(a: str, b: str) -> Column:
+    """The fingerprint of two texts' shingles together, from the fingerprints of both.
+
+    An empty fingerprint adds nothing to the other.
+    """
+    both = F.array_sort(F.array_union(a, b))
+    limit = _limit(a, b)
+    return F.when((F.size(a) == 0) | (F.size(b) == 0), both).otherwise(F.filter(both, lambda h: h <= limit))
+
+
 def likeness(a: str, b: str) -> Column:
     """Estimated share of the smaller text's shingles that the other contains, 0 to 1.
 
     Only hashes that both fingerprints would keep are compared.  Two empty fingerprints are alike
     (1.0), an empty and a filled one are not (0.0).
     """
-    top = lambda x: F.coalesce(F.element_at(x, -1), F.lit(BOUND))
-    limit = F.greatest(F.lit(BOUND), F.least(top(F.col(a)), top(F.col(b))))
+    limit = _limit(a, b)
     within = lambda x: F.size(F.filter(x, lambda h: h <= limit))
     smaller = F.least(within(a), within(b))
     return (

@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length with as little padding as possible.
 
 The packing is solved on the histogram of piece lengths, which has at most one row per length
-whatever the size of the corpus, so one plan serves all documents: bin completion finds the best
-filling around the longest piece left, and that filling is repeated while its lengths last.  The
+whatever the size of the corpus, so one plan serves all documents.  Two quick plans come first: best
+fit, and the fullest filling around the longest piece left, repeated while its lengths last.  Where
+both need more sequences than the tokens fill, bin completion searches for a plan with fewer.  The
 pieces then take their places in the plan on the executors.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +29,13 @@ SEQUENCE = 2048
 #: Fillings tried around one longest piece before the best found so far is taken.
 SEARCH_STEPS = 20_000
 
+#: Fillings tried in search of a plan with one sequence less before the plan at hand is kept.  Packing
+#: has no fast exact way; the limit costs padding at most, never a piece.
+PLAN_STEPS = 200_000
+
+#: Fillings, each with the number of sequences that use it.
+Plan = list[tuple[list[int], int]]
+
 
 @lru_cache(maxsize=2)
 def _pieces(path: str) -> pieces.Pieces:
@@ -120,8 +130,119 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int], steps: i
     return [length for length, copies in best for _ in range(copies)]
 
 
-def plan(histogram: dict[int, int], capacity: int = SEQUENCE) -> list[tuple[list[int], int]]:
+def best_fit(histogram: dict[int, int], capacity: int) -> Plan:
+    """Each piece, from the longest on, goes where it leaves the least room."""
+    opened: list[tuple[int, list[int], int]] = []  # room, filling and number of such sequences, by room
+    for length in sorted(histogram, reverse=True):
+        left = histogram[length]
+        while left > 0:
+            at = bisect_left(opened, length, key=lambda x: x[0])
+            room, filling, times = opened.pop(at) if at < len(opened) else (capacity, [], left)
+            copies = min(room // length, left)
+            filled = min(times, left // copies)
+            insort(opened, (room - copies * length, filling + [length] * copies, filled), key=lambda x: x[0])
+            if filling and times > filled:
+                insort(opened, (room, filling, times - filled), key=lambda x: x[0])
+            left -= copies * filled
+    return [(filling, times) for _, filling, times in opened]
+
+
+def _undominated(capacity: int, counts: Counter, waste: int, steps: list[int]) -> list[tuple[int, list[int]]]:
+    """Fillings around the longest piece in ``counts`` that waste at most ``waste``, fullest first.
+
+    Left out are those in which pieces can give way to one other piece that takes their space or more.
+    """
+    lengths = sorted((x for x in counts if counts[x]), reverse=True)
+    longest, found = lengths[0], []
+    free = counts - Counter([longest])
+    rest = [0] * (len(lengths) + 1)
+    for i in range(len(lengths) - 1, -1, -1):
+        rest[i] = rest[i + 1] + lengths[i] * free[lengths[i]]
+
+    def dominated(space: int, filling: list[int]) -> bool:
+        sums = 1  # bit s is set if some of the pieces add up to s
+        for length in filling:
+            sums |= sums << length
+        for x in lengths:
+            if free[x] > filling.count(x):
+                low = max(x - space, 0)
+                if sums >> low & (1 << x - low + (x not in filling)) - 1:
+                    return True
+        return False
+
+    def extend(space: int, start: int, filling: list[int]) -> None:
+        steps[0] -= 1
+        if space <= waste and not dominated(space, filling):
+            found.append((space, [longest, *filling]))
+        for i in range(start, len(lengths)):
+            if steps[0] <= 0 or space - rest[i] > waste:
+                return
+            for copies in range(min(free[lengths[i]], space // lengths[i]), 0, -1):
+                extend(space - copies * lengths[i], i + 1, filling + [lengths[i]] * copies)
+
+    extend(capacity - longest, 0, [])
+    return sorted(found)
+
+
+def complete(histogram: dict[int, int], capacity: int, target: int, steps: int = PLAN_STEPS) -> Plan | None:
+    """A plan of at most ``target`` sequences by bin completion, or None if none is found.
+
+    Fills one sequence after the other around the longest piece left and goes back to the next
+    filling as soon as the waste so far exceeds what ``target`` sequences may waste.
+    """
+    counts = Counter(histogram)
+    spare = target * capacity - sum(x * n for x, n in counts.items())
+    budget = [steps]
+
+    def options() -> Iterator[tuple[list[int], int, int]]:
+        for waste, filling in _undominated(capacity, counts, spare, budget):
+            times = min(counts[x] // n for x, n in Counter(filling).items())
+            times = min(times, spare // waste) if waste else times
+            for n in sorted({times, 1}, reverse=True):
+                yield filling, n, waste * n
+
+    def take(filling: list[int], times: int) -> None:
+        for length in filling:
+            counts[length] -= times
+
+    taken: list[tuple[list[int], int, int]] = []
+    open_choices = [options()] if spare >= 0 else []
+    while open_choices and budget[0] > 0:
+        choice = next(open_choices[-1], None)
+        if choice is None:
+            open_choices.pop()
+            if taken:
+                filling, times, waste = taken.pop()
+                take(filling, -times)
+                spare += waste
+            continue
+        taken.append(choice)
+        take(*choice[:2])
+        spare -= choice[2]
+        if not any(counts.values()):
+            return [(filling, times) for filling, times, _ in taken]
+        open_choices.append(options())
+    return None
+
+
+def plan(histogram: dict[int, int], capacity: int = SEQUENCE) -> Plan:
     """Fillings and how many sequences use each, so that every piece is in exactly one."""
+    size = lambda fillings: sum(times for _, times in fillings)
+    best = fullest_first(histogram, capacity)
+    tokens = sum(length * n for length, n in histogram.items())
+    fewest = max(-(-tokens // capacity), sum(n for length, n in histogram.items() if 2 * length > capacity))
+    if size(best) > fewest:
+        best = min(best, best_fit(histogram, capacity), key=size)
+    while size(best) > fewest:
+        better = complete(histogram, capacity, size(best) - 1)
+        if better is None:
+            break
+        best = better
+    return best
+
+
+def fullest_first(histogram: dict[int, int], capacity: int) -> Plan:
+    """The fullest filling around the longest piece left, again and again."""
     counts = {length: n for length, n in histogram.items() if n > 0}
     lengths, fillings = sorted(counts, reverse=True), []
     while lengths:

@@ -97,6 +97,33 @@ def test_fillings_are_as_good_as_trying_all():
         assert sum(packing.best_filling(60, sorted(counts, reverse=True), counts)) == max(sums)
 
 
+def test_plans_need_as_few_sequences_as_possible():
+    """Against all ways to fill sequences one after the other."""
+
+    def fewest(sizes: list[int], capacity: int) -> int:
+        best = {0: (1, 0)}  # pieces placed: sequences, tokens in the last one
+        for placed in range(1 << len(sizes)):
+            for i, size in enumerate(sizes):
+                if not placed >> i & 1:
+                    n, used = best[placed]
+                    after = (n, used + size) if used + size <= capacity else (n + 1, size)
+                    best[placed | 1 << i] = min(best.get(placed | 1 << i, after), after)
+        return best[(1 << len(sizes)) - 1][0]
+
+    rng = random.Random(3)
+    cases = [([4, 6, 7, 7, 7, 8, 9, 10], 20)]
+    cases += [([rng.randint(low, 14) for _ in range(10)], rng.randint(20, 30)) for low in (1, 4, 6) for _ in range(40)]
+    for sizes, capacity in cases:
+        histogram = dict(packing.Counter(sizes))
+        for found in (packing.plan(histogram, capacity), packing.best_fit(histogram, capacity)):
+            assert sorted(x for filling, times in found for x in filling * times) == sorted(sizes)
+            assert all(sum(filling) <= capacity for filling, _ in found)
+        assert sum(times for _, times in packing.plan(histogram, capacity)) == fewest(sizes, capacity), (sizes, capacity)
+    many = packing.plan({x: 1000 * n for x, n in packing.Counter(cases[0][0]).items()}, 20)
+    assert sum(times for _, times in many) <= 3000
+    assert packing.plan({}) == []
+
+
 def test_token_counts_match_the_library(docs, texts, none):
     import sentencepiece
 
@@ -129,6 +156,17 @@ def test_fingerprints_estimate_containment(spark, docs, none):
     assert fingerprints.add_fingerprint(none, "text", "a").count() == 0
 
 
+def test_merged_fingerprints_stand_for_both_texts(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short = words("a", 4000), words("b", 24)
+    rows = [(long, short, words("a", 1000)), (short, long, words("a", 1000)), (long, "", words("a", 1000)), ("", short, short)]
+    table = spark.createDataFrame(rows, "x string, y string, part string")
+    for name in ("x", "y", "part"):
+        table = fingerprints.add_fingerprint(table, name, f"own_{name}")
+    table = table.withColumn("both", fingerprints.merged("own_x", "own_y"))
+    assert all(r[0] > 0.95 for r in table.select(fingerprints.likeness("both", "own_part")).collect())
+
+
 def test_quality_statistics_and_held_out_accuracy(spark, docs, texts, none):
     junk = lambda t: " ".join(w + "***" for w in (t or "").split())
     rows = [(2 * i + k, junk(t) if k else t, 1 - k) for i, t in enumerate(texts[10:130]) for k in (0, 1)]
