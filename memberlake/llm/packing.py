@@ -29,9 +29,9 @@ SEQUENCE = 2048
 #: Fillings tried around one longest piece before the best found so far is taken.
 SEARCH_STEPS = 20_000
 
-#: Fillings tried in search of a plan with one sequence less before the plan at hand is kept.  Packing
-#: has no fast exact way; the limit costs padding at most, never a piece.
-PLAN_STEPS = 200_000
+#: Lengths looked at in search of a plan with fewer sequences before the plan at hand is kept (some
+#: seconds).  Packing has no fast exact way; the limit costs padding at most, never a piece.
+PLAN_STEPS = 2_000_000
 
 #: Fillings, each with the number of sequences that use it.
 Plan = list[tuple[list[int], int]]
@@ -153,6 +153,7 @@ def _undominated(capacity: int, counts: Counter, waste: int, steps: list[int]) -
     Left out are those in which pieces can give way to one other piece that takes their space or more.
     """
     lengths = sorted((x for x in counts if counts[x]), reverse=True)
+    steps[0] -= len(lengths)
     longest, found = lengths[0], []
     free = counts - Counter([longest])
     rest = [0] * (len(lengths) + 1)
@@ -160,6 +161,7 @@ def _undominated(capacity: int, counts: Counter, waste: int, steps: list[int]) -
         rest[i] = rest[i + 1] + lengths[i] * free[lengths[i]]
 
     def dominated(space: int, filling: list[int]) -> bool:
+        steps[0] -= len(lengths)
         sums = 1  # bit s is set if some of the pieces add up to s
         for length in filling:
             sums |= sums << length
@@ -171,10 +173,10 @@ def _undominated(capacity: int, counts: Counter, waste: int, steps: list[int]) -
         return False
 
     def extend(space: int, start: int, filling: list[int]) -> None:
-        steps[0] -= 1
         if space <= waste and not dominated(space, filling):
             found.append((space, [longest, *filling]))
         for i in range(start, len(lengths)):
+            steps[0] -= 1
             if steps[0] <= 0 or space - rest[i] > waste:
                 return
             for copies in range(min(free[lengths[i]], space // lengths[i]), 0, -1):
@@ -225,12 +227,28 @@ def complete(histogram: dict[int, int], capacity: int, target: int, steps: int =
     return None
 
 
+def fewest_sequences(histogram: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can do without.
+
+    Pieces over half of ``capacity`` need one each.  Of the others, those of at least ``least`` tokens
+    only fit beside pieces that leave so much room; what doesn't fit there needs more sequences.
+    """
+    length = np.arange(capacity + 1)
+    n = np.array([histogram.get(x, 0) for x in range(capacity + 1)], np.int64)
+    tokens, half = np.cumsum(n * length), capacity // 2
+    large, room = n[half + 1 :].sum(), np.cumsum((n * (capacity - length))[half + 1 :])
+    bounds = [0]
+    for least in range(1, half + 1):
+        beside = room[capacity - least - half - 1] if capacity - least > half else 0
+        bounds.append(-(-int(tokens[half] - tokens[least - 1] - beside) // capacity))
+    return int(large) + max(bounds)
+
+
 def plan(histogram: dict[int, int], capacity: int = SEQUENCE) -> Plan:
     """Fillings and how many sequences use each, so that every piece is in exactly one."""
     size = lambda fillings: sum(times for _, times in fillings)
     best = fullest_first(histogram, capacity)
-    tokens = sum(length * n for length, n in histogram.items())
-    fewest = max(-(-tokens // capacity), sum(n for length, n in histogram.items() if 2 * length > capacity))
+    fewest = fewest_sequences(histogram, capacity)
     if size(best) > fewest:
         best = min(best, best_fit(histogram, capacity), key=size)
     while size(best) > fewest:

@@ -118,7 +118,9 @@ def test_plans_need_as_few_sequences_as_possible():
         for found in (packing.plan(histogram, capacity), packing.best_fit(histogram, capacity)):
             assert sorted(x for filling, times in found for x in filling * times) == sorted(sizes)
             assert all(sum(filling) <= capacity for filling, _ in found)
-        assert sum(times for _, times in packing.plan(histogram, capacity)) == fewest(sizes, capacity), (sizes, capacity)
+        needed = fewest(sizes, capacity)
+        assert sum(times for _, times in packing.plan(histogram, capacity)) == needed, (sizes, capacity)
+        assert -(-sum(sizes) // capacity) <= packing.fewest_sequences(histogram, capacity) <= needed
     many = packing.plan({x: 1000 * n for x, n in packing.Counter(cases[0][0]).items()}, 20)
     assert sum(times for _, times in many) <= 3000
     assert packing.plan({}) == []
