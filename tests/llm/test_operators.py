@@ -15,7 +15,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from memberlake.llm import byte_pairs, fingerprints, html_text, language_model, near_duplicates, packing, passages, pseudonyms, quality, token_counts
+from memberlake.llm import byte_pairs, components, fingerprints, html_text, language_model, near_duplicates, packing, passages, pseudonyms, quality, token_counts
 from tests.conftest import data_dir
 
 ODD = [None, "", "   ", "\n\n", "a", "Ünï  cödé　wide space 日本 👍\r\n", "x" * 30_000, "<|endoftext|></s> it's ", "same text twice", "same text twice"]
@@ -277,6 +277,14 @@ def test_repeated_passages_are_found_inside_other_texts(spark, docs, texts, none
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_groups_of_a_band_carry_further_columns(spark):
+    """The smallest id and its own row are in the group, each with a document that holds it."""
+    rows = [(5, 50, [1, 2]), (5, 40, [1, 2]), (7, 70, [2, 3]), (9, 90, [4])]
+    bands = spark.createDataFrame(rows, "id long, doc long, bands array<long>")
+    for few in (True, False):
+        assert {tuple(r) for r in components.band_groups(bands, few).select("first", "id", "doc").collect()} == {(5, 5, 40), (5, 7, 70)}
+
+
 def test_repeated_passages_are_found_without_sentence_ends(spark):
     """Exact copies of 51 words, and copies of 90 with one word changed, inside other words."""
     rng = random.Random(8)
