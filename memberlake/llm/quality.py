@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from memberlake.llm.storage import stored
-from memberlake.llm.textblocks import Block, blocks, find_words, hash_spans, mix, row_slices, rows_of, shingles
+from memberlake.llm.textblocks import SMALL_BLOCK, Block, blocks, find_words, hash_spans, mix, row_slices, rows_of, shingles
 
 #: Hash buckets for word n-grams and again as many for character n-grams.
 BUCKETS = 1 << 14
@@ -78,50 +79,52 @@ def _sparse(block: Block) -> Iterator[tuple[list[int], list[float]]]:
         yield buckets[order[a:b]].tolist(), shares[order[a:b]].tolist()
 
 
-def train(labelled: DataFrame, sample: int = LABELLED) -> Model | None:
-    """Fits on ``labelled`` (doc_id, text, quality 0 or 1), or gives None without both labels.
+def feature_vectors(texts: DataFrame) -> DataFrame:
+    """``quality``, ``part`` and the ``features`` of each text as a sparse vector.
 
-    At most ``sample`` rows are used, those with the lowest hashes of their id; four fifths train
-    the model and the rest calibrate it.
+    The vectors are stored in their own layout and read as such, so that training needs no Python
+    process beside the one that splits the texts.
     """
+    schema, layout = (StructType().add("quality", DoubleType()).add("part", IntegerType()).add("features", x) for x in (VectorUDT(), VectorUDT.sqlType()))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), SMALL_BLOCK):
+                n = block.last - block.first
                 indices, values = zip(*_sparse(block))
-                kept = [batch.column(x).slice(block.first, block.last - block.first) for x in ("quality", "_part")]
-                yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(indices, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))], ["quality", "part", "indices", "shares"]
-                )
+                parts = [pa.array([0] * n, pa.int8()), pa.array([2 * BUCKETS] * n, pa.int32()), pa.array(indices, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))]
+                kept = [batch.column(x).slice(block.first, n) for x in ("quality", "part")]
+                yield pa.RecordBatch.from_arrays([*kept, pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"])], ["quality", "part", "features"])
+
+    return stored(texts.select("text", "quality", "part").mapInArrow(vectors, layout), "features", schema)
+
 
+def train(labelled: DataFrame, sample: int = LABELLED) -> Model | None:
+    """Fits on ``labelled`` (doc_id, text, quality 0 or 1), or gives None without both labels.
+
+    At most ``sample`` rows are used, those with the lowest hashes of their id; four fifths train
+    the model and the rest calibrate it.
+    """
     chosen = (
         labelled.where(F.col("quality").isin(0, 1) & F.col("text").isNotNull())
         .select("text", F.col("quality").cast("double"), F.xxhash64("doc_id").alias("_hash"))
         .orderBy("_hash", "quality", "text")
         .limit(sample)
-        .select("text", "quality", F.pmod("_hash", F.lit(5)).cast("int").alias("_part"))
-    )
-    vector = F.udf(lambda i, v: Vectors.sparse(2 * BUCKETS, i, v), VectorUDT())
-    rows = (
-        chosen.mapInArrow(vectors, "quality double, part int, indices array<int>, shares array<double>")
-        .select("quality", "part", vector("indices", "shares").alias("features"))
-        .persist()
+        .select("text", "quality", F.pmod("_hash", F.lit(5)).cast("int").alias("part"))
     )
-    try:
-        seen = {(r["quality"], r["part"] > 0) for r in rows.select("quality", "part").distinct().collect()}
-        if len({q for q, fit in seen if fit}) < 2:
-            return None
-        fitted = LogisticRegression(labelCol="quality", maxIter=40, regParam=0.01).fit(rows.where("part > 0"))
-        weights, intercept = fitted.coefficients.toArray(), float(fitted.intercept)
-        if len({q for q, fit in seen if not fit}) < 2:
-            return Model(weights, intercept, 1.0)
-        margin = F.udf(lambda x: Vectors.dense([float(x.dot(weights)) + intercept]), VectorUDT())
-        held = rows.where("part = 0").select("quality", margin("features").alias("margin"))
-        scale = LogisticRegression(labelCol="quality", featuresCol="margin", regParam=0.001).fit(held)
-        slope = float(scale.coefficients[0])
-        return Model(weights * slope, intercept * slope + float(scale.intercept), slope)
-    finally:
-        rows.unpersist()
+    rows = feature_vectors(chosen)
+    seen = {(r["quality"], r["part"] > 0) for r in rows.select("quality", "part").distinct().collect()}
+    if len({q for q, fit in seen if fit}) < 2:
+        return None
+    fitted = LogisticRegression(labelCol="quality", maxIter=40, regParam=0.01).fit(rows.where("part > 0"))
+    weights, intercept = fitted.coefficients.toArray(), float(fitted.intercept)
+    if len({q for q, fit in seen if not fit}) < 2:
+        return Model(weights, intercept, 1.0)
+    margins = VectorSlicer(inputCol="rawPrediction", outputCol="margin", indices=[1])
+    held = margins.transform(fitted.transform(rows.where("part = 0"))).select("quality", "margin")
+    scale = LogisticRegression(labelCol="quality", featuresCol="margin", regParam=0.001).fit(held)
+    slope = float(scale.coefficients[0])
+    return Model(weights * slope, intercept * slope + float(scale.intercept), slope)
 
 
 def _base(block: Block) -> dict[str, np.ndarray]:
@@ -190,7 +193,7 @@ def assess(texts: DataFrame, model: Model | None, carry: list[str], text: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
+            for block in blocks(batch.column(0), SMALL_BLOCK):
                 n = block.last - block.first
                 base = _base(block)
                 chance = np.ones(n)

@@ -259,6 +259,17 @@ def test_page_text_without_the_end_of_the_head():
     assert html_text.main_text(f"<head><title>x</title>{_BODY}") == _BODY
 
 
+def test_quality_features_are_vectors_without_row_wise_functions(spark):
+    """Training reads stored vectors: shares of word and of character n-grams sum up to one each."""
+    made = spark.createDataFrame([("one two three", 1.0, 2), ("", 0.0, 0)], "text string, quality double, part int")
+    vectors = quality.feature_vectors(made)
+    plan = vectors._jdf.queryExecution().toString()
+    assert "Python" not in plan and "InArrow" not in plan
+    full, empty = vectors.orderBy(F.desc("quality")).collect()
+    assert (full.part, full.features.size, round(float(full.features.values.sum()), 9)) == (2, 2 * quality.BUCKETS, 2.0)
+    assert (empty.quality, len(empty.features.indices)) == (0.0, 0)
+
+
 def test_page_text_has_all_sibling_articles():
     one, two = ("".join(f"<p>{name} {i} {_BODY}</p>" for i in range(6)) for name in ("First", "Second"))
     text = html_text.main_text(f"<body><nav><a href=1>Home</a></nav><main><article>{one}</article><article>{two}</article></main>")
