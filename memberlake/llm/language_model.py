@@ -2,8 +2,9 @@
 
 The model is prediction by partial matching over bytes: the longest known context predicts the
 next byte, and a byte that never followed it is looked up under the next shorter context, without
-the bytes already ruled out there.  The trie is learnt from counts over all training documents.
-Beside it stands the usual baseline, one probability for each word.
+the bytes already ruled out there.  The trie holds every byte sequence of the training documents,
+however rare, as a table of counts spread over the cluster.  Frequent sequences are scored where the
+texts are, all others by a join.  Beside it stands the usual baseline, one probability for each word.
 """
 
 from __future__ import annotations
@@ -13,19 +14,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from memberlake.llm.storage import stored
 from memberlake.llm.textblocks import LOWER, SPACE, Block, blocks, find_words, hash_spans, row_slices
 
 #: Bytes of context.
 ORDER = 6
 
-#: A byte sequence is in the trie if it makes up this share of the training text.  At most
-#: 1 / SHARE sequences of each length can, so the trie's size is bounded for any corpus.
-SHARE = 2.0**-21
+#: Contexts of up to so many bytes are known to all tasks; longer ones are dealt out.
+TOP = 2
+
+#: Byte sequences that make up this share of the training text are scored on the spot, the others by a join.
+FREQUENT = 2.0**-25
+
+#: About so many sequences are dealt out together.
+GROUP_ITEMS = 1 << 19
 
 #: Words that make up this share of all words are counted on the spot, the others by a join.
-COMMON = 2.0**-18
+COMMON = 2.0**-22
 
 #: Taken off every count and given to bytes not seen in the context.
 DISCOUNT = 0.6
@@ -48,8 +55,7 @@ class Level(NamedTuple):
     keys: np.ndarray  # the next byte, then the context from its latest byte on
     counts: np.ndarray
     contexts: np.ndarray
-    totals: np.ndarray  # how often each context occurs
-    seen: np.ndarray  # its known next bytes, and the sum of their counts
+    seen: np.ndarray  # each context's known next bytes, and the sum of their counts
     mass: np.ndarray
     below: np.ndarray  # the sum of the same bytes' counts under the next shorter context
 
@@ -122,68 +128,99 @@ def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(low.data, words.starts, words.ends), words.rows
 
 
-def learn(texts: DataFrame, text: str = "text", share: float = SHARE) -> list[Level]:
-    """The trie of all ``texts``, from contexts of no bytes to ``ORDER`` bytes.
+def sequences(texts: DataFrame, text: str = "text") -> DataFrame:
+    """How often each byte follows each ``ORDER`` bytes (``item``, ``n``), over every position of every text."""
+    items = texts.select(text).mapInArrow(lambda x: _count(x, lambda b: symbols(b)[0]), "item bigint, n bigint")
+    return items.groupBy("item").agg(F.sum("n").alias("n"))
+
+
+def learn(texts: DataFrame, text: str = "text", counted: DataFrame | None = None) -> list[Level]:
+    """The top of the trie of all ``texts``: contexts of no bytes to ``TOP`` bytes.
+
+    ``counted`` are the ``sequences`` of the texts, if they are at hand.  ``extend`` adds the longer
+    contexts.  Without texts all levels are empty.
+    """
+    counted = sequences(texts, text) if counted is None else counted
+    short = counted.groupBy(F.shiftright("item", 8 * (ORDER - TOP)).alias("item")).agg(F.sum("n").alias("n")).toArrow()
+    return extend([], short.column("item").to_numpy().view(np.uint64), short.column("n").to_numpy(), TOP)
+
+
+def extend(levels: list[Level], items: np.ndarray, counts: np.ndarray, depth: int) -> list[Level]:
+    """``levels`` followed by those of longer contexts, up to ``depth`` bytes.
 
-    Counts cover every position of every text.  Without texts all levels are empty.
+    ``items`` are sequences of ``depth`` + 1 bytes: for each context of the first new level, all of them or none.
     """
-    texts = texts.select(F.coalesce(text, F.lit("")).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 1).alias("bytes"), F.count(F.lit(1)).alias("texts")).first()
-    least = (size["bytes"] or 0) * share
-    counted = texts.mapInArrow(lambda x: _count(x, lambda b: symbols(b)[0]), "item bigint, n bigint").groupBy("item").agg(F.sum("n").alias("n"))
-    kept = None
-    for length in range(ORDER + 1, 0, -1):
-        if length <= ORDER:  # shorter sequences are sums over longer ones
-            counted = counted.groupBy(F.shiftright("item", 8).alias("item")).agg(F.sum("n").alias("n"))
-        level = counted.where(F.col("n") >= least).select(F.lit(length).alias("length"), "item", "n")
-        kept = level if kept is None else kept.union(level)
-    table = kept.toArrow()
-    lengths, items, counts = (table.column(x).to_numpy() for x in ("length", "item", "n"))
-    levels: list[Level] = []
-    for length in range(1, ORDER + 2):
-        own = np.flatnonzero(lengths == length)
-        own = own[np.argsort(items[own])]
-        levels.append(_level(items[own].view(np.uint64), counts[own], levels, size["texts"], int(counts[lengths == 1].sum())))
+    levels = list(levels)
+    for length in range(len(levels), depth + 1):
+        keys, own = np.unique(items >> np.uint64(8 * (depth - length)), return_inverse=True)
+        levels.append(_level(keys, np.bincount(own, counts), levels))
     return levels
 
 
-def _level(keys: np.ndarray, counts: np.ndarray, shorter: list[Level], texts: int, total: int) -> Level:
-    depth = len(shorter)
-    contexts, own = np.unique(keys & np.uint64((1 << 8 * depth) - 1), return_inverse=True)
-    if not len(keys):
-        return Level(keys, counts, contexts, *(np.zeros(0) for _ in range(4)))
-    seen, mass = np.bincount(own), np.bincount(own, counts)
-    if not depth:
-        return Level(keys, counts, contexts, np.array([float(total)]), seen, mass, np.zeros(1))
-    above = shorter[-1]
-    # A context occurs as often as the sequence it is; that of the first byte, once in each text.
-    start = np.uint64(int.from_bytes(bytes([END]) * depth, "big"))
-    at = np.minimum(np.searchsorted(above.keys, contexts), len(above.keys) - 1)
-    totals = np.where(contexts == start, texts, np.where(above.keys[at] == contexts, above.counts[at], mass))
-    below = np.bincount(own, above.counts[np.searchsorted(above.keys, keys >> np.uint64(8))])
-    return Level(keys, counts, contexts, np.maximum(totals, mass), seen, mass, below)
-
-
-def direct(levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash table of full sequences and their log10 probability; the more frequent one wins a place."""
-    keys, values = np.zeros(1 << PLACES, np.uint64), np.zeros(1 << PLACES)
-    top = levels[-1]
-    if len(top.keys):
-        order = np.argsort(top.counts, kind="stable")
-        place = (top.keys[order] * _SPREAD) >> np.uint64(64 - PLACES)
-        keys[place] = top.keys[order]
-        values[place] = np.log10((top.counts - DISCOUNT) / top.totals[np.searchsorted(top.contexts, top.keys & np.uint64((1 << 8 * ORDER) - 1))])[order]
-    return keys, values
-
-
-def log_probability(grams: np.ndarray, levels: list[Level], table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """As ``code_length``, with most sequences found in the table at once."""
+def _level(keys: np.ndarray, counts: np.ndarray, shorter: list[Level]) -> Level:
+    contexts, own = np.unique(keys & np.uint64((1 << 8 * len(shorter)) - 1), return_inverse=True)
+    below = np.zeros(len(contexts))
+    if shorter:
+        below = np.bincount(own, shorter[-1].counts[np.searchsorted(shorter[-1].keys, keys >> np.uint64(8))])
+    return Level(keys, counts, contexts, np.bincount(own), np.bincount(own, counts), below)
+
+
+class Frequent(NamedTuple):
+    """Frequent sequences with their log10 probability, sorted, and most of them in a hash table too."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    table_keys: np.ndarray
+    table_values: np.ndarray
+
+
+def frequent_sequences(counted: DataFrame, least: float) -> Frequent:
+    """Those of the ``sequences`` that occur ``least`` times; the more frequent one wins a place in the table."""
+    context = F.col("item").bitwiseAND(F.lit((1 << 8 * ORDER) - 1))
+    chance = (F.col("n") - DISCOUNT) / F.sum("n").over(Window.partitionBy(context))
+    found = counted.select("item", "n", F.log10(chance).alias("value")).where(F.col("n") >= least).toArrow()
+    keys, counts, values = found.column("item").to_numpy().view(np.uint64), found.column("n").to_numpy(), found.column("value").to_numpy()
+    table_keys, table_values = np.full(1 << PLACES, ~np.uint64(0)), np.zeros(1 << PLACES)
+    order = np.argsort(counts, kind="stable")
+    place = (keys[order] * _SPREAD) >> np.uint64(64 - PLACES)
+    table_keys[place], table_values[place] = keys[order], values[order]
+    order = np.argsort(keys)
+    return Frequent(keys[order], values[order], table_keys, table_values)
+
+
+def look_up(grams: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of each position, 0 where its sequence isn't frequent, and these positions."""
     place = (grams * _SPREAD) >> np.uint64(64 - PLACES)
-    out = table[1][place]
-    other = np.flatnonzero(table[0][place] != grams)
-    other = other[np.argsort(grams[other])]  # neighbours in the trie are looked up together
-    out[other] = code_length(grams[other], levels)
-    return out
+    out = frequent.table_values[place]
+    other = np.flatnonzero(frequent.table_keys[place] != grams)
+    out[other] = 0.0
+    if not len(frequent.keys):
+        return out, other
+    other = other[np.argsort(grams[other])]  # neighbours are looked up together
+    at = np.minimum(np.searchsorted(frequent.keys, grams[other]), len(frequent.keys) - 1)
+    hit = frequent.keys[at] == grams[other]
+    out[other[hit]] = frequent.values[at[hit]]
+    return out, np.sort(other[~hit])
+
+
+def log_probabilities(wanted: DataFrame, counted: DataFrame, levels: list[Level], groups: int) -> DataFrame:
+    """The log10 probability (``value``) of each ``item`` in ``wanted``, known or not.
+
+    Sequences are dealt out by the latest bytes of their context, so that each group has all longer
+    contexts that its items may need; the shorter ones are in ``levels``.
+    """
+    shared = wanted.sparkSession.sparkContext.broadcast(levels)
+    latest = F.shiftright("item", 8 * (ORDER - TOP - 1)).bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1))
+    both = counted.select("item", "n").union(wanted.select("item", F.lit(0).cast("bigint")))
+
+    def values(group: pa.Table) -> pa.Table:
+        items, counts = group.column("item").to_numpy().view(np.uint64), group.column("n").to_numpy()
+        known = counts > 0
+        asked = items[~known]
+        value = code_length(asked, extend(shared.value, items[known], counts[known], ORDER))
+        return pa.table({"item": pa.array(asked.view(np.int64)), "value": pa.array(value)})
+
+    return both.withColumn("cell", F.pmod(F.xxhash64(latest), F.lit(groups))).groupBy("cell").applyInArrow(values, "item bigint, value double")
 
 
 def code_length(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
@@ -201,11 +238,11 @@ def code_length(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
         context = gram & np.uint64((1 << 8 * depth) - 1)
         here = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
         known = level.contexts[here] == context
-        room = np.where(known, level.totals[here] - ruled_out, 1.0)
+        room = np.where(known, level.mass[here] - ruled_out, 1.0)
         out[left[hit]] += np.log10((level.counts[at[hit]] - DISCOUNT) / room[hit])
         missed = ~hit
         gone = missed & known
-        escape = level.totals[here[gone]] - level.mass[here[gone]] + DISCOUNT * (level.seen[here[gone]] - n_out[gone])
+        escape = DISCOUNT * (level.seen[here[gone]] - n_out[gone])
         with np.errstate(divide="ignore", invalid="ignore"):
             chance = np.where(room[gone] > 0, escape / room[gone], 1.0)
         out[left[gone]] += np.log10(np.clip(chance, 1e-9, 1.0))
@@ -236,11 +273,13 @@ def score(texts: DataFrame, training: DataFrame, key: str = "doc_id", text: str
     common = counts.where(F.col("n") >= tokens * COMMON).toArrow()
     order = np.argsort(common.column("item").to_numpy().view(np.uint64))
     words = common.column("item").to_numpy().view(np.uint64)[order], common.column("n").to_numpy()[order]
-    levels = learn(training, text)
-    shared = texts.sparkSession.sparkContext.broadcast((levels, direct(levels), words))
+    counted = stored(sequences(training, text), "sequences")
+    levels = learn(training, text, counted)
+    frequent = frequent_sequences(counted, levels[0].mass.sum() * FREQUENT)
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, words))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, table, (frequent, times) = shared.value
+        sequence_values, (frequent, times) = shared.value
         for batch in batches:
             for block in blocks(batch.column(1)):
                 n = block.last - block.first
@@ -254,35 +293,40 @@ def score(texts: DataFrame, training: DataFrame, key: str = "doc_id", text: str
                 rare = hashes[~hit].view(np.int64)
                 edges = row_slices(rows[~hit], n)
                 grams, starts = symbols(block)
+                values, others = look_up(grams, sequence_values)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(block.first, n),
                         pa.array(n_tokens),
                         pa.array(np.bincount(rows[hit], minlength=n) + (ends > 0)),
                         pa.array(np.bincount(rows, weight, n) + np.log10(ends + 0.5)),
-                        pa.array(np.add.reduceat(log_probability(grams, levels, table), starts[:-1])),
+                        pa.array(np.add.reduceat(values, starts[:-1])),
                         pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(rare)),
+                        pa.ListArray.from_arrays(pa.array(np.searchsorted(others, starts), pa.int32()), pa.array(grams[others].view(np.int64))),
                     ],
-                    ["key", "n_tokens", "known", "base", "score", "rare"],
+                    ["key", "n_tokens", "known", "base", "score", "rare", "others"],
                 )
 
     kind = texts.schema[key].dataType.simpleString()
-    scored = (
-        texts.select(key, text)
-        .mapInArrow(scores, f"key {kind}, n_tokens bigint, known bigint, base double, score double, rare array<bigint>")
-        .withColumn("row", F.monotonically_increasing_id())
-        .checkpoint()
+    scored = texts.select(key, text).mapInArrow(
+        scores, f"key {kind}, n_tokens bigint, known bigint, base double, score double, rare array<bigint>, others array<bigint>"
     )
-    # Words outside the common ones are looked up in the full counts.
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    # Words outside the common ones are looked up in the full counts, and so are the other sequences.
     rare = scored.select("row", F.explode("rare").alias("item")).join(counts, "item", "left")
-    rest = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("weight"))
+    rare = rare.select("row", F.col("n").isNotNull().cast("bigint").alias("more"), F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("weight"), F.lit(0.0).alias("value"))
+    others = scored.select("row", F.explode("others").alias("item"))
+    items = counted.count() + (scored.agg(F.sum(F.size("others"))).first()[0] or 0)
+    values = log_probabilities(others.select("item").distinct(), counted, levels, 1 + items // GROUP_ITEMS)
+    others = others.join(values, "item").select("row", F.lit(0).cast("bigint").alias("more"), F.lit(0.0).alias("weight"), "value")
+    rest = rare.union(others).groupBy("row").agg(*(F.sum(x).alias(x) for x in ("more", "weight", "value")))
     return scored.join(rest, "row", "left").select(
         F.col("key").alias(key),
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("weight", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(room))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("value", F.lit(0.0))).alias("score"),
     )
 
 

@@ -6,7 +6,9 @@ All texts are made up for the tests; personal data and keys in them are invented
 from __future__ import annotations
 
 import base64
+import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -233,6 +235,42 @@ def test_language_model_is_a_distribution(docs, texts, none):
     assert language_model.score(none, none).count() == 0
 
 
+def _partial_matching(times, text, order=language_model.ORDER, discount=language_model.DISCOUNT):
+    """The log10 probability of ``text`` after training on the texts in ``times``, each as often as given."""
+    seen = collections.defaultdict(collections.Counter)
+    positions = lambda x: [(x[i - order : i], x[i : i + 1]) for i in range(order, len(x))]
+    plain = lambda x: b"\n" * order + b" ".join(x.lower().encode().split()) + b"\n"
+    for known, n in times.items():
+        for context, byte in positions(plain(known)):
+            for length in range(order + 1):
+                seen[context[order - length :]][byte] += n
+    total = 0.0
+    for context, byte in positions(plain(text)):
+        out = set()
+        for length in range(order, -1, -1):
+            left = {b: n for b, n in seen.get(context[order - length :], {}).items() if b not in out}
+            if byte in left:
+                total += math.log10((left[byte] - discount) / sum(left.values()))
+                break
+            if left:
+                total += math.log10(discount * len(left) / sum(left.values()))
+            out |= set(left)
+        else:
+            total -= math.log10(256)
+    return total
+
+
+def test_language_model_knows_rare_sequences_of_a_large_corpus(spark):
+    """A few sentences among 80 MB of others; a text's score is that of the model written out plainly."""
+    common = "The quick brown fox jumps over the lazy dog. " * 40
+    times = {common: 45_000, "Zebras graze quietly at dusk": 6, "A zebra grazed": 1, "": 2}
+    training = spark.createDataFrame(list(times.items()), "text string, n int").select("text", F.explode(F.sequence(F.lit(1), "n"))).repartition(8)
+    asked = [*times, "zebras grazed at the lazy dusk", "Qqq \0\0\0\0\0\0\0\0 日本", "the quick brown zebra"]
+    scores = language_model.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), training)
+    found = {r.doc_id: r.score for r in scores.collect()}
+    assert [found[i] for i in range(len(asked))] == pytest.approx([_partial_matching(times, x) for x in asked], rel=1e-9)
+
+
 def test_page_text_leaves_page_furniture_out():
     page = """<html><body><header><h1>Site</h1></header><nav><a href=1>Home</a></nav><main><div class="cookie-notice">We use</div>
     <article><header><h1>Title</h1></header><p>Body <b>bo</b>ld &amp; more<p>next<script>x="</p>"</script></article>
