@@ -34,8 +34,9 @@ def former_members(cancellations: DataFrame, signups: DataFrame, left_by: dt.dat
 def _erase(lake: Lake, stored: DataFrame, gone: DataFrame, layer: str, table: str, part: str | None = None, layout=()) -> tuple[int, int]:
     """Rewrites a table without the members in ``gone``; returns the rows erased and those left.
 
-    With ``part`` given, only that column's partitions with rows to erase are rewritten.  The rows to
-    keep are staged first, as no plan may overwrite what it reads, and the stage is emptied afterwards.
+    With ``part`` given, only that column's partitions with rows to erase are rewritten, in one pass.  Other
+    tables are replaced whole: the rows to keep are staged first, as such a write may not overwrite
+    what it reads, and the stage is emptied afterwards.
     """
     erased_id = stored["member_id"] == gone["erased_id"]
     found = stored.join(gone, erased_id, "left_semi")
@@ -43,19 +44,17 @@ def _erase(lake: Lake, stored: DataFrame, gone: DataFrame, layer: str, table: st
     erased, total = sum(hits.values()), stored.count()
     if erased:
         lake.commit(layer, table, 0, success=False)
-        touched = stored
         if part:
             dated = [value for value in hits if value is not None]
             touched = stored.where(F.col(part).isin(dated) | (F.col(part).isNull() & F.lit(None in hits)))
-        kept = touched.join(gone, erased_id, "left_anti")
-        stage = f"{lake.root}/_staging/{layer}/{table}"
-        lake.write(kept, layer, table, path=stage, count=False)
-        staged = lake.read_path(stage, schema=kept.schema)
-        if part:
-            lake.replace_partitions(staged, lake.path(layer, table), part, [None if value is None else str(value) for value in hits])
+            kept = touched.join(gone, erased_id, "left_anti")
+            lake.replace_partitions(kept, lake.path(layer, table), part, [None if value is None else str(value) for value in hits])
         else:
-            lake.write(staged, layer, table, partition_by=layout, count=False)
-        lake.write(lake.spark.createDataFrame([], kept.schema), layer, table, path=stage, count=False)
+            kept = stored.join(gone, erased_id, "left_anti")
+            stage = f"{lake.root}/_staging/{layer}/{table}"
+            lake.write(kept, layer, table, path=stage, count=False)
+            lake.write(lake.read_path(stage, schema=kept.schema), layer, table, partition_by=layout, count=False)
+            lake.write(lake.spark.createDataFrame([], kept.schema), layer, table, path=stage, count=False)
         lake.commit(layer, table, total - erased)
     return erased, total - erased
 

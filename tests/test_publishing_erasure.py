@@ -93,3 +93,16 @@ def test_rows_without_a_day_or_member(spark, odd, lake_dir):
     read = lambda: run.lake.read("bronze", "cancellations", schema=stored.schema)
     assert erasure._erase(run.lake, read(), gone, "bronze", "cancellations", part="timestamp") == (2, 2)
     assert {r.cancel_id for r in read().collect()} == {2, 3}
+
+
+def test_partitions_are_rewritten_in_one_pass(spark, odd, lake_dir):
+    """Tables laid out by day need no second copy of the rows to keep; days left empty stay readable."""
+    run = Run(spark, odd, lake_dir)
+    rows = [(1, 5, DAY("2025-06-01")), (2, 6, DAY("2025-06-01")), (3, 5, DAY("2025-06-02")), (4, 6, DAY("2025-06-03"))]
+    stored = spark.createDataFrame(rows, "cancel_id bigint, member_id bigint, timestamp date")
+    run.lake.write(stored, "bronze", "cancellations", partition_by=("timestamp",))
+    gone = record_erased(run.lake, spark.createDataFrame([(5,)], "member_id bigint"))
+    read = lambda: run.lake.read("bronze", "cancellations", schema=stored.schema)
+    assert erasure._erase(run.lake, read(), gone, "bronze", "cancellations", part="timestamp") == (2, 2)
+    assert {tuple(r) for r in read().collect()} == {rows[1], rows[3]}
+    assert not run.lake.exists(f"{lake_dir}/_staging/bronze/cancellations")
