@@ -28,6 +28,9 @@ BUCKETS = 1 << 14
 #: Labelled documents used for training and calibration, at most.
 LABELLED = 6_000
 
+#: Tasks among which the labelled documents are dealt, so that no task holds the vectors of all.
+LABELLED_PARTS = 24
+
 #: Documents are kept from this probability of good quality on.
 KEEP = 0.5
 
@@ -83,7 +86,8 @@ def feature_vectors(texts: DataFrame) -> DataFrame:
     """``quality``, ``part`` and the ``features`` of each text as a sparse vector.
 
     The vectors are stored in their own layout and read as such, so that training needs no Python
-    process beside the one that splits the texts.
+    process beside the one that splits the texts.  They take many times the room of the texts, which
+    are therefore dealt among several tasks first.
     """
     schema, layout = (StructType().add("quality", DoubleType()).add("part", IntegerType()).add("features", x) for x in (VectorUDT(), VectorUDT.sqlType()))
 
@@ -96,7 +100,8 @@ def feature_vectors(texts: DataFrame) -> DataFrame:
                 kept = [batch.column(x).slice(block.first, n) for x in ("quality", "part")]
                 yield pa.RecordBatch.from_arrays([*kept, pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"])], ["quality", "part", "features"])
 
-    return stored(texts.select("text", "quality", "part").mapInArrow(vectors, layout), "features", schema)
+    dealt = texts.select("text", "quality", "part").repartition(LABELLED_PARTS)
+    return stored(dealt.mapInArrow(vectors, layout), "features", schema)
 
 
 def train(labelled: DataFrame, sample: int = LABELLED) -> Model | None:
@@ -190,6 +195,8 @@ def assess(texts: DataFrame, model: Model | None, carry: list[str], text: str =
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     carry = [x for x in carry if x not in {*counts, "base_failed", "kept", "quality"}]
+    others = [x for x in carry if x != text]  # a carried text is sent to Python once, not twice
+    places = [others.index(x) + 1 if x != text else 0 for x in carry]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,12 +212,12 @@ def assess(texts: DataFrame, model: Model | None, carry: list[str], text: str =
                     chance = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
                 failed = (base["n_words"] < MIN_WORDS) | (100 * base["n_repeat_words"] > MAX_REPEATED_PERCENT * base["n_words"])
                 found = [*(base[x].astype(np.int64) for x in counts), failed, ~failed & (chance >= keep), chance]
-                kept = [batch.column(i + 1).slice(block.first, n) for i in range(len(carry))]
+                kept = [batch.column(i).slice(block.first, n) for i in places]
                 yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, found)], [*carry, *counts, "base_failed", "kept", "quality"])
 
     added = StructType.fromDDL(", ".join(f"{x} bigint" for x in counts) + ", base_failed boolean, kept boolean, quality double")
     schema = StructType([*(texts.schema[x] for x in carry), *added.fields])
-    return texts.select(F.col(text).alias("_text"), *carry).mapInArrow(score, schema)
+    return texts.select(F.col(text).alias("_text"), *others).mapInArrow(score, schema)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, sample: int = LABELLED) -> DataFrame:

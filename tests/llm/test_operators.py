@@ -308,6 +308,20 @@ def test_quality_features_are_vectors_without_row_wise_functions(spark):
     assert (empty.quality, len(empty.features.indices)) == (0.0, 0)
 
 
+def test_quality_features_are_dealt_among_tasks(spark):
+    """The vectors are far larger than the texts, so no task may make or read those of all texts."""
+    made = spark.range(480).coalesce(1).selectExpr("concat('text ', id) as text", "double(id % 2) as quality", "int(id % 5) as part")
+    files = quality.feature_vectors(made).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 480 and max(r["count"] for r in files) <= 60
+
+
+def test_quality_sends_a_carried_text_once(spark):
+    rows = [("a b", 1, "x"), (None, 2, "y"), ("", 3, None)]
+    judged = quality.assess(spark.createDataFrame(rows, "text string, doc_id long, lang string"), None, carry=["doc_id", "text", "lang"])
+    assert sorted((r.doc_id, r.text, r.lang, r.n_words) for r in judged.collect()) == [(1, "a b", "x", 2), (2, None, "y", 0), (3, "", None, 0)]
+    assert judged._jdf.queryExecution().analyzed().children().head().output().size() == 3
+
+
 def test_page_text_has_all_sibling_articles():
     one, two = ("".join(f"<p>{name} {i} {_BODY}</p>" for i in range(6)) for name in ("First", "Second"))
     text = html_text.main_text(f"<body><nav><a href=1>Home</a></nav><main><article>{one}</article><article>{two}</article></main>")
