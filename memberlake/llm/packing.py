@@ -38,7 +38,7 @@ Plan = list[tuple[list[int], int]]
 
 
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> pieces.Pieces:
+def _pieces(path: str) -> pieces.TokenPieces:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
@@ -49,9 +49,10 @@ def _pieces(path: str) -> pieces.Pieces:
         sizes[number] = len(token.encode()) if token in added else len(token)
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # One by one, since an encoding takes some hundred bytes for each token until its ids are taken.
+        return [np.array(tokenizer.encode(x, add_special_tokens=False).ids, np.uint32) for x in texts]
 
-    return pieces.Pieces(pieces.before_white_space, lambda texts: pieces.encode_joined(texts, encode, sizes))
+    return pieces.TokenPieces(pieces.before_white_space, lambda texts: pieces.encode_joined(texts, encode, sizes))
 
 
 def token_pieces(
@@ -69,16 +70,9 @@ def token_pieces(
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for block in blocks(batch.column(1)):
-                values, which, rows = known.of(block)
-                bounds = np.searchsorted(rows, np.arange(block.last - block.first + 1)).tolist()
-                lengths = np.array([len(x) for x in values], np.int64)
-                begins = np.cumsum(lengths) - lengths
-                ids = np.concatenate(values) if values else np.zeros(0, np.uint32)
-                out = np.cumsum(lengths[which]) if len(which) else np.zeros(0, np.int64)
-                ids = ids[np.repeat(begins[which] - out + lengths[which], lengths[which]) + np.arange(out[-1])] if len(which) else ids
-                at = np.concatenate(([0], out))
-                for i, (first, last) in enumerate(zip(bounds, bounds[1:])):
-                    own = np.append(ids[at[first] : at[last]], np.uint32(end)).astype("<u4")
+                ids, at = known.of(block)
+                for i, (first, last) in enumerate(zip(at, at[1:])):
+                    own = np.append(ids[first:last], np.uint32(end)).astype("<u4")
                     edges = [0, *range(len(own) % capacity or capacity, len(own) + 1, capacity)]
                     for j, (a, b) in enumerate(zip(edges, edges[1:])) if len(own) > capacity else [(0, (0, len(own)))]:
                         row.append(block.first + i)

@@ -85,7 +85,7 @@ def encode_joined(texts: list[str], encode: Callable[[list[str]], list[np.ndarra
         cuts = np.searchsorted(reached, ends)
         if cuts[-1] < len(reached) and (reached[cuts] == ends).all() and cuts[-1] == len(reached) - 1:
             for i, own in zip(group, np.split(ids, cuts[:-1] + 1)):
-                found[i] = own.copy()
+                found[i] = own
     alone = [i for i, ids in enumerate(found) if ids is None]
     for i, ids in zip(alone, encode([texts[i] for i in alone])):
         found[i] = ids
@@ -114,3 +114,46 @@ class Pieces:
             for i, key, value in zip(new, keys[new].tolist(), self.encode(texts)):
                 values[i] = self.known[key] = value
         return values, which, rows_of(block, np.minimum(starts, len(block.data) - 1))
+
+
+class TokenPieces:
+    """Token ids of text pieces, each computed once by ``encode`` (a list of texts to a list of arrays).
+
+    All ids stand in one array and the pieces in others, sorted by hash.  Hundreds of thousands of
+    small objects would take some ten times the room, and a worker keeps them for as long as it lives.
+    """
+
+    def __init__(self, cut: Callable, encode: Callable[[list[str]], list[np.ndarray]]):
+        self.cut, self.encode = cut, encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.begins, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a whole block, and where those of each row start (one more entry ends the last)."""
+        n = block.last - block.first
+        if not len(block.data):
+            return self.ids[:0], np.zeros(n + 1, np.int64)
+        starts, ends = self.cut(block)
+        keys, first, which = np.unique(hash_spans(block.data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.keys) > REMEMBERED:
+            self._forget()
+        at = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != keys[inside]
+        if new.any():
+            raw = block.data.tobytes()
+            found = self.encode([raw[s:e].decode("utf-8") for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            lengths = np.array([len(x) for x in found], np.int64)
+            self.begins = np.insert(self.begins, at[new], len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, at[new], lengths)
+            self.keys = np.insert(self.keys, at[new], keys[new])
+            self.ids = np.concatenate((self.ids, *found))
+            at = np.searchsorted(self.keys, keys)
+        begins, lengths = self.begins[at][which], self.lengths[at][which]
+        reached = np.concatenate(([0], np.cumsum(lengths)))
+        ids = self.ids[np.repeat(begins - reached[:-1], lengths) + np.arange(reached[-1])]
+        return ids, reached[np.searchsorted(starts, block.offsets)]
